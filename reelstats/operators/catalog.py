@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.functions import nullif_empty
+from reelstats.functions import col_of, nullif_empty
 from reelstats.schemas import GENRES
 
 # A release year: '(' + four ASCII digits + ')'.
 YEAR_PATTERN = r"\(([0-9]{4})\)"
 
 
-def title_part(raw_title: str = "raw_title") -> F.Column:
+def title_part(raw_title: str | F.Column = "raw_title") -> F.Column:
     """Text before the first '(dddd)', trailing space kept; the whole title without one."""
-    return F.get(F.split(F.col(raw_title), r"\([0-9]{4}\)", 2), 0)
+    return F.get(F.split(col_of(raw_title), r"\([0-9]{4}\)", 2), 0)
 
 
-def year_part(raw_title: str = "raw_title") -> F.Column:
-    return nullif_empty(F.regexp_extract(F.col(raw_title), YEAR_PATTERN, 1)).cast("int")
+def year_part(raw_title: str | F.Column = "raw_title") -> F.Column:
+    return nullif_empty(F.regexp_extract(col_of(raw_title), YEAR_PATTERN, 1)).cast("int")
 
 
 def clean_movies(movies: DataFrame) -> DataFrame:
