@@ -43,25 +43,25 @@ _TAG_OK = ("len(p) = 4 AND " + _INT.format(x="p[1]") + " AND " + _INT.format(x="
 
 INGEST_RATINGS_SQL = f"""
 WITH {_LINES.format(kind='ratings')}
-SELECT file_name, line_no, CAST(p[1] AS BIGINT) AS user_id, CAST(p[2] AS BIGINT) AS movie_id,
-       CAST(p[3] AS DOUBLE) AS rating, CAST(p[4] AS BIGINT) AS ts
+SELECT file_name, line_no, TRY_CAST(p[1] AS BIGINT) AS user_id, TRY_CAST(p[2] AS BIGINT) AS movie_id,
+       TRY_CAST(p[3] AS DOUBLE) AS rating, TRY_CAST(p[4] AS BIGINT) AS ts
 FROM f WHERE {_RATING_OK}
 """
 
 INGEST_TAGS_SQL = f"""
 WITH {_LINES.format(kind='tags')}
-SELECT file_name, line_no, CAST(p[1] AS BIGINT) AS user_id, CAST(p[2] AS BIGINT) AS movie_id,
-       NULLIF(p[3], '') AS tag, CAST(p[4] AS BIGINT) AS ts
+SELECT file_name, line_no, TRY_CAST(p[1] AS BIGINT) AS user_id, TRY_CAST(p[2] AS BIGINT) AS movie_id,
+       NULLIF(p[3], '') AS tag, TRY_CAST(p[4] AS BIGINT) AS ts
 FROM f WHERE {_TAG_OK}
 """
 
 INGEST_DELIMITED_SQL = f"""
 WITH {_LINES.format(kind='ratings')}
 SELECT file_name, line_no,
-       CASE WHEN {_RATING_OK} THEN CAST(p[1] AS BIGINT) END AS user_id,
-       CASE WHEN {_RATING_OK} THEN CAST(p[2] AS BIGINT) END AS movie_id,
-       CASE WHEN {_RATING_OK} THEN CAST(p[3] AS DOUBLE) END AS rating,
-       CASE WHEN {_RATING_OK} THEN CAST(p[4] AS BIGINT) END AS ts,
+       CASE WHEN {_RATING_OK} THEN TRY_CAST(p[1] AS BIGINT) END AS user_id,
+       CASE WHEN {_RATING_OK} THEN TRY_CAST(p[2] AS BIGINT) END AS movie_id,
+       CASE WHEN {_RATING_OK} THEN TRY_CAST(p[3] AS DOUBLE) END AS rating,
+       CASE WHEN {_RATING_OK} THEN TRY_CAST(p[4] AS BIGINT) END AS ts,
        CASE WHEN NOT ({_RATING_OK}) THEN v END AS corrupt_record
 FROM f
 """
@@ -73,7 +73,7 @@ mv AS (SELECT *, len(q) >= 2 AND """ + _INT.format(x="q[1]") + """ AS ok FROM m)
 
 INGEST_MOVIES_SQL = f"""
 WITH {_LINES.format(kind='movies')}, {_MOVIE_FIELDS}
-SELECT file_name, line_no, CAST(q[1] AS BIGINT) AS movie_id, NULLIF(q[2], '') AS raw_title,
+SELECT file_name, line_no, TRY_CAST(q[1] AS BIGINT) AS movie_id, NULLIF(q[2], '') AS raw_title,
        CASE WHEN len(q) >= 3 THEN NULLIF(q[-1], '') END AS genres
 FROM mv WHERE ok
 """
@@ -82,7 +82,7 @@ NORMALIZE_DELIMITERS_SQL = "SELECT line_id, replace(value, '::', chr(9)) AS valu
 
 SCAN_WITH_CLEANER_SQL = rf"""
 WITH {_LINES.format(kind='movies')}, {_MOVIE_FIELDS}
-SELECT line_id, CASE WHEN ok THEN concat_ws(chr(9), CAST(CAST(q[1] AS BIGINT) AS VARCHAR),
+SELECT line_id, CASE WHEN ok THEN concat_ws(chr(9), CAST(TRY_CAST(q[1] AS BIGINT) AS VARCHAR),
           coalesce(regexp_split_to_array(NULLIF(q[2], ''), '\([0-9]{{4}}\)')[1], ''),
           coalesce(regexp_extract(NULLIF(q[2], ''), '\(([0-9]{{4}})\)', 1), ''),
           coalesce(CASE WHEN len(q) >= 3 THEN NULLIF(q[-1], '') END, ''))
@@ -215,14 +215,14 @@ def top_rated_from_files(spark: SparkSession, ratings_paths: str | Sequence[str]
     Returns the report and the number of invalid lines skipped.  Lines are scanned in
     parallel splits and parsed with the ingest rules (no line numbers: a BOM can only be
     removed at the start of a file, which the scan does)."""
-    ratings = D.parse_delimited(D.clean_lines(scan_lines(spark, ratings_paths)), RATINGS_DDL)
+    ratings, bad_ratings = D.parse_valid(D.clean_lines(scan_lines(spark, ratings_paths)), RATINGS_DDL)
     movies = D.parse_movies(scan_lines(spark, movies_paths).withColumn(
         "file_name", F.concat(F.lit("movies/"), F.col("file_name"))))
-    best = R.top_n(R.mean_rating(ratings.where(F.col("_valid"))), n).persist(StorageLevel.MEMORY_AND_DISK)
+    best = R.top_n(R.mean_rating(ratings), n).persist(StorageLevel.MEMORY_AND_DISK)
     catalog = movies.where(F.col("_valid")).select("movie_id", "raw_title", "genres")
     report = (R.join_catalog(best, catalog, small_scores=True)
               .select("movie_id", "mean_rating", "raw_title", "genres")
               .orderBy(F.desc("mean_rating"), F.asc("movie_id")))
     write_tsv(report, out_dir, ["mean_rating", "raw_title", "genres"], single_file=True)
-    skipped = (ratings.where(~F.col("_valid")).count() + movies.where(~F.col("_valid")).count())
+    skipped = bad_ratings.count() + movies.where(~F.col("_valid")).count()
     return report, skipped
