@@ -14,14 +14,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def committed_versions(spark: SparkSession, table: str) -> list[str]:
-    fs, root = _fs(spark, table)
+    fs, root = hadoop_fs(spark, table)
     if not fs.exists(root):
         return []
     jvm = spark.sparkContext._jvm
