@@ -5,12 +5,13 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from reelstats.functions.values import col_of
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _nfc(values: pd.Series) -> pd.Series:
     return values.str.normalize("NFC")
 
