@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.functions import floor_ms, utc_date
+from reelstats.functions import floor_ms, snapshot_row_key, utc_date
 from reelstats.operators.messages import BATCH_MS, drop_blocked
 from reelstats.operators.snapshots import snapshot_rows
 from reelstats.sources.snapshots import write_batch
@@ -22,13 +23,31 @@ def _quarantine(batch: DataFrame, batch_id: int, path: str) -> None:
     write_partitions(bad, path, ["batch_id"])
 
 
+def run_start_ms(spark: SparkSession, runs: str, run_id: str, means: DataFrame) -> int:
+    """The start time of a run: recorded by its first batch (the batch's earliest
+    snapshot time) in the small ``runs`` table, and read back by every later batch."""
+    try:
+        row = spark.read.parquet(runs).where(F.col("run_id") == run_id).first()
+    except AnalysisException:
+        row = None
+    if row is not None:
+        return int(row.start_ms)
+    start = means.agg(F.min("_batch_ms")).first()[0]
+    first = spark.createDataFrame([(run_id, int(start))], "run_id STRING, start_ms BIGINT")
+    write_partitions(first, runs, ["run_id"])
+    return int(start)
+
+
 def hot_movies_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str, run_id: str,
-                     batch_time: str = "arrival") -> None:
+                     batch_time: str = "arrival", key_time: str = "batch") -> None:
     """One micro-batch: per-film mean within the batch, written as snapshot rows.
 
     ``batch_time="arrival"`` (replay) assigns messages to the epoch-aligned 3-second
     interval of their timestamp; ``"trigger"`` uses the batch's own time, captured as a
-    column before ``foreachBatch`` so a retried batch reuses it."""
+    column before ``foreachBatch`` so a retried batch reuses it.  ``key_time="batch"``
+    keys rows by their batch time, keeping every batch's row; ``"run"`` keys every write
+    of a run by the run's start time, so a film's newer batch overwrites its row (read
+    the table through ``current_state``) and films absent from a batch keep theirs."""
     batch = batch.persist()
     try:
         _quarantine(batch, batch_id, quarantine)
@@ -39,17 +58,23 @@ def hot_movies_batch(batch: DataFrame, batch_id: int, table: str, quarantine: st
         decoded = decode_messages(batch.withColumn("_batch_ms", start_ms), keep=("_batch_ms",))
         means = (valid_rating_messages(decoded).groupBy("_batch_ms", "movie_id")
                  .agg(F.avg("rating").alias("mean_rating")))
-        rows = (snapshot_rows(means, ms="_batch_ms")
+        rows = snapshot_rows(means, ms="_batch_ms")
+        if key_time == "run":
+            means = means.persist()
+            start = run_start_ms(batch.sparkSession, table.rstrip("/") + "_runs", run_id, means)
+            rows = snapshot_rows(means, ms="_batch_ms").withColumn("row_key", snapshot_row_key(F.lit(start), "movie_id"))
+        rows = (rows
                 .withColumn("snapshot_date", utc_date(F.floor(F.col("snapshot_ms") / 1000)))
                 .withColumn("run_id", F.lit(run_id)).withColumn("batch_id", F.lit(batch_id).cast("long")))
         write_batch(rows, table)
+        means.unpersist()
     finally:
         batch.unpersist()
 
 
 def hot_movies_stream(spark: SparkSession, source: str, table: str, checkpoint: str, fmt: str = "parquet",
                       batch_time: str = "arrival", run_id: str | None = None, options: dict | None = None,
-                      max_per_trigger: int | None = None) -> None:
+                      max_per_trigger: int | None = None, key_time: str = "batch") -> None:
     """Consume the topic from the earliest offset and write each micro-batch's per-film
     means to the snapshot table (partitioned by snapshot_date, run_id, batch_id).
     Undecodable messages go to ``<table>_quarantine`` with partition and offset."""
@@ -59,7 +84,7 @@ def hot_movies_stream(spark: SparkSession, source: str, table: str, checkpoint:
         stream = stream.withColumn("_trigger_time", F.current_timestamp())
     quarantine = table.rstrip("/") + "_quarantine"
     writer = stream.writeStream.foreachBatch(
-        lambda df, bid: hot_movies_batch(df, bid, table, quarantine, run_id, batch_time))
+        lambda df, bid: hot_movies_batch(df, bid, table, quarantine, run_id, batch_time, key_time))
     drain(writer, checkpoint)
 
 
