@@ -7,6 +7,7 @@ share of the log costs one partial row per task, not a hot reducer.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,11 +79,15 @@ def top_rated_report(ratings: DataFrame, movies: DataFrame, n: int = 10) -> Data
             .orderBy(F.desc("mean_rating"), F.asc("movie_id")))
 
 
-def add_competition_rank(report: DataFrame, score: str = "mean_rating", key: str = "movie_id") -> DataFrame:
-    """rank = 1 + number of distinct films with a strictly higher score.  Meant for a
-    report of bounded size (a top-N list), so the un-partitioned window is small."""
-    films = report.select(key, score).distinct()
-    ranked = films.withColumn("rank", F.rank().over(Window.orderBy(F.desc(score))).cast("int")).drop(score)
-    return (report.join(F.broadcast(ranked), key)
-            .select("rank", *report.columns)
-            .orderBy("rank", key))
+def ranked_top_rated_report(ratings: DataFrame, movies: DataFrame, n: int = 10) -> DataFrame:
+    """The top-rated report with rank = 1 + the number of distinct reported films with a
+    strictly higher mean (ties share a rank; repeated catalog rows share their film's).
+    The n-row top list is kept in executor storage, so the log is aggregated once; ranks
+    are computed over the winners present in the catalog, a bounded set of at most n."""
+    best = top_n(mean_rating(ratings), n).persist(StorageLevel.MEMORY_AND_DISK)
+    catalog = movies.select("movie_id", "raw_title", "genres")
+    listed = F.broadcast(best).join(catalog.select("movie_id"), "movie_id", "left_semi")
+    ranks = listed.withColumn("rank", F.rank().over(Window.orderBy(F.desc("mean_rating"))).cast("int"))
+    return (F.broadcast(ranks).join(catalog, "movie_id")
+            .select("rank", "movie_id", "mean_rating", "raw_title", "genres")
+            .orderBy("rank", "movie_id"))

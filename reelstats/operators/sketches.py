@@ -59,15 +59,15 @@ def heavy_hitters(ratings: DataFrame, share: float = 0.01, error: float = 0.0005
     film's counters over all tasks gives a lower bound within error * T of its true
     count (T = all valid rows).  Films whose merged estimate reaches (share - error) * T
     are returned; every film at or above ``share`` is among them, and none below
-    share - 2 * error can be."""
+    share - 2 * error can be.  The merged summary (at most k rows per task) is
+    checkpointed, so the rating log is read once and T comes from the summary itself."""
     counters = int(-(-1 // error))
     summary = (valid_ratings(ratings).select("movie_id")
-               .mapInPandas(_misra_gries(counters), _SUMMARY))
-    merged = summary.groupBy("movie_id").agg(F.sum("count").alias("est_count"))
-    total = merged.where(F.col("movie_id").isNull()).select(F.lit(1).alias("_k"), F.col("est_count").alias("_total"))
-    films = merged.where(F.col("movie_id").isNotNull()).withColumn("_k", F.lit(1))
-    return (films.join(F.broadcast(total), "_k")
-            .where(F.col("est_count") >= F.lit(share - error) * F.col("_total"))
+               .mapInPandas(_misra_gries(counters), _SUMMARY)
+               .groupBy("movie_id").agg(F.sum("count").alias("est_count"))).checkpoint()
+    total = summary.where(F.col("movie_id").isNull()).first()
+    threshold = (share - error) * (total.est_count if total is not None else 0)
+    return (summary.where(F.col("movie_id").isNotNull() & (F.col("est_count") >= F.lit(threshold)))
             .select("movie_id", F.col("est_count").cast("long").alias("est_count")))
 
 

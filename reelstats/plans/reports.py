@@ -93,8 +93,8 @@ def top_rated_movies(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def ranked_report(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The top-rated report with a competition rank (tied means share a rank)."""
-    report = R.top_rated_report(read_table(spark, tables_dir, "ratings"), read_table(spark, tables_dir, "movies"), n)
-    return R.add_competition_rank(report)
+    return R.ranked_top_rated_report(read_table(spark, tables_dir, "ratings").select("movie_id", "rating"),
+                                     read_table(spark, tables_dir, "movies"), n)
 
 
 def mean_rating(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
