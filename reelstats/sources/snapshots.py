@@ -52,9 +52,17 @@ def read_snapshots(spark: SparkSession, table: str) -> DataFrame:
     return out
 
 
-def compact_day(spark: SparkSession, snapshots: DataFrame, table: str, day: dt.date, files: int = 1) -> str:
-    """Write one day's current rows (retried copies collapsed) as a few files.  A crash
-    before the commit leaves no visible version; rerunning writes the same rows again."""
-    rows = current_state(snapshots.where(F.col("snapshot_date") == F.lit(day)))
+ROWS_PER_FILE = 4_000_000
+
+
+def compact_day(spark: SparkSession, snapshots: DataFrame, table: str, day: dt.date, files: int | None = None) -> str:
+    """Write one day's current rows (retried copies collapsed) as a few files, about
+    ``ROWS_PER_FILE`` rows each unless ``files`` is given.  The collapse stays parallel;
+    only the final write is narrowed.  A crash before the commit leaves no visible
+    version; rerunning writes the same rows again."""
+    day_rows = snapshots.where(F.col("snapshot_date") == F.lit(day))
+    if files is None:
+        files = max(1, -(-day_rows.count() // ROWS_PER_FILE))
+    rows = current_state(day_rows)
     target = f"{table.rstrip('/')}/{COMPACTED}/snapshot_date={day.isoformat()}"
-    return write_version(rows.drop("snapshot_date").coalesce(files), target)
+    return write_version(rows.drop("snapshot_date").repartition(files), target)
