@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.functions import is_finite, is_valid_rating, utc_year, valid_ratings
+from reelstats.functions import is_finite, is_valid_rating, utc_date, utc_year, valid_ratings
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "ts"]
 
@@ -26,6 +26,14 @@ def ratings_by_year(ratings: DataFrame) -> DataFrame:
                  F.avg("rating").alias("mean_rating")))
 
 
+def movie_rating_trend(ratings: DataFrame) -> DataFrame:
+    """Valid ratings and mean rating per film and UTC calendar month ('yyyy-MM') of ts."""
+    month = F.date_format(utc_date("ts"), "yyyy-MM")
+    return (valid_ratings(ratings).where(F.col("ts").isNotNull())
+            .groupBy("movie_id", month.alias("month"))
+            .agg(F.count(F.lit(1)).alias("rating_count"), F.avg("rating").alias("mean_rating")))
+
+
 def user_activity_stats(ratings: DataFrame) -> DataFrame:
     return (valid_ratings(ratings).groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("rating_count"),

@@ -64,6 +64,11 @@ RATINGS_YEARLY_TABLE_SQL = """
 SELECT user_id, movie_id, rating, ts, CAST(year(epoch_ms(ts * 1000)) AS INT) AS year FROM ratings
 """
 
+MOVIE_RATING_TREND_SQL = f"""
+SELECT movie_id, strftime(epoch_ms(ts * 1000), '%Y-%m') AS month, count(*) AS rating_count, avg(rating) AS mean_rating
+FROM ratings WHERE {VALID} AND ts IS NOT NULL GROUP BY ALL
+"""
+
 ORPHAN_RATINGS_SQL = """
 SELECT movie_id, count(*) AS row_count,
        count(*) FILTER (WHERE rating IS NOT NULL AND NOT isnan(rating) AND NOT isinf(rating)) AS valid_count
@@ -84,6 +89,11 @@ def ratings_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.ratings_by_year(_ratings(spark, tables_dir))
 
 
+def movie_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each film's reception moves: ratings and mean per film and month."""
+    return P.movie_rating_trend(_ratings(spark, tables_dir))
+
+
 def user_activity_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.user_activity_stats(_ratings(spark, tables_dir))
 

@@ -65,6 +65,8 @@ CASES = [
     (streams, "archive_messages", "ARCHIVE_MESSAGES_SQL", False),
     (streams, "stream_running_mean", "STREAM_RUNNING_MEAN_SQL", False),
     (models, "movie_pair_similarity", "MOVIE_PAIR_SIMILARITY_SQL", False),
+    (models, "similar_movies_top_k", "SIMILAR_MOVIES_TOP_K_SQL", False),
+    (profiles, "movie_rating_trend", "MOVIE_RATING_TREND_SQL", False),
 ]
 
 
