@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelstats.operators import messages as M
 from reelstats.session import read_table
 
-# Reference decoding: a UTF-8 JSON object; ids and ts integers, rating a number; else undecodable.
+# Decoding in SQL: a UTF-8 JSON object; ids and ts integers, rating a number; else undecodable.
 DECODED = """
 raw AS (SELECT *, TRY(decode(value)) AS txt FROM rating_messages),
 j AS (SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) THEN txt::JSON END AS js FROM raw),

@@ -27,7 +27,7 @@ def lines_df(spark, kind, values):
 
 
 def test_mean_of_four_ratings_of_one_film(spark):
-    # The reference's one computed expectation: ratings 2, 2, 3, 5 of film 195 average 3.0.
+    # Ratings 2, 2, 3, 5 of film 195 average 3.0.
     lines = lines_df(spark, "ratings", ["64272::195::2::998530022", "64235::195::2::998530069",
                                         "64245::195::3::998530102", "65275::195::5::998530113"])
     parsed = D.apply_policy(D.parse_ratings(lines), "drop")

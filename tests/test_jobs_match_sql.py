@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB running that SQL over the
+"""Every job that has an SQL statement of its result returns the same rows as DuckDB running that SQL over the
 same tables, on the regular sf0.01 tables and on a copy with nulls, repeats and repeated keys."""
 
 import os
