@@ -83,6 +83,15 @@ def read_topic_stream(spark: SparkSession, source: str, fmt: str = "parquet", op
     return reader.load(source)
 
 
+def publish_stream(messages: DataFrame, fmt: str, target: str, checkpoint: str, options: dict | None = None):
+    """Continuously publish a streaming DataFrame of encoded messages: to a Kafka topic
+    (``fmt="kafka"``, at-least-once) or to a topic-shaped table through the file sink
+    (exactly-once).  Returns the started query."""
+    writer = messages.writeStream.format(fmt).options(**(options or {})).option("checkpointLocation", checkpoint)
+    writer = writer.option("topic", target) if fmt == "kafka" else writer.option("path", target)
+    return writer.start()
+
+
 def publish(messages: DataFrame, fmt: str, target: str, options: dict | None = None) -> None:
     """Write encoded messages to a topic (``fmt="kafka"``) or to a topic-shaped table."""
     writer = messages.write.format(fmt).options(**(options or {}))

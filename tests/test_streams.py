@@ -104,3 +104,39 @@ def test_run_keyed_mode_keeps_one_row_per_film_per_run(spark, scratch):
         if key_time == "run":
             assert sorted((r.movie_id, r.mean_rating) for r in state) == [(7, 4.0), (195, 4.0)]
             assert {r.row_key for r in state} == {f"{T0:015d}-01-7", f"{T0:015d}-01-195"}
+
+
+def test_event_time_windows_close_after_the_watermark_and_drop_late_events(spark, scratch):
+    topic, table, ckpt = f"{scratch}/topic", f"{scratch}/windows", f"{scratch}/ckpt"
+    t = T0 // 1000 // 60 * 60  # a whole minute, in seconds
+
+    def land(name, events, first_offset):
+        rows = [("ratings", 0, first_offset + i, (t + 3600) * 1000, None,
+                 f'{{"movie_id":{m},"rating":{r},"ts":{t + minute * 60}}}'.encode())
+                for i, (minute, m, r) in enumerate(events)]
+        df = spark.createDataFrame(rows, "topic STRING, partition INT, offset BIGINT, ms BIGINT, key BINARY, value BINARY")
+        df.select("topic", "partition", "offset", F.timestamp_millis("ms").alias("timestamp"), "key", "value") \
+            .coalesce(1).write.parquet(f"{topic}/{name}")
+
+    land("b0", [(0, 5, 4.0), (0, 5, 2.0), (20, 5, 5.0)], 0)
+    TJ.event_time_window_means(spark, f"{topic}/*", table, ckpt)
+    land("b1", [(1, 5, 1.0), (15, 5, 3.0)], 10)  # minute 1 is behind the 10-minute watermark
+    TJ.event_time_window_means(spark, f"{topic}/*", table, ckpt)
+    land("b2", [(40, 6, 1.0)], 20)  # moves the watermark to minute 30
+    TJ.event_time_window_means(spark, f"{topic}/*", table, ckpt)
+    got = sorted(((r.window_start.timestamp() - t) / 60, r.movie_id, r.rating_count, r.mean_rating)
+                 for r in spark.read.parquet(table).collect())
+    assert got == [(0.0, 5, 2, 3.0), (15.0, 5, 1, 3.0), (20.0, 5, 1, 5.0)]
+
+
+def test_streaming_publish_writes_each_message_once(spark, scratch):
+    from reelstats.sources.topic import decode_published, encode_messages, publish_stream
+    src, target, ckpt = f"{scratch}/rows", f"{scratch}/topic", f"{scratch}/ckpt"
+    spark.createDataFrame([(1, 2, 3.5, 4), (1, 2, 3.5, 4), (5, None, float("nan"), 6)],
+                          "user_id BIGINT, movie_id BIGINT, rating DOUBLE, ts BIGINT").write.parquet(src)
+    stream = spark.readStream.schema("user_id BIGINT, movie_id BIGINT, rating DOUBLE, ts BIGINT").parquet(src)
+    query = publish_stream(encode_messages(stream), "parquet", target, ckpt)
+    query.processAllAvailable()
+    query.stop()
+    rows = decode_published(spark.read.parquet(target)).collect()
+    assert sorted((r.user_id, r.movie_id) for r in rows) == [(1, 2), (1, 2), (5, None)]
