@@ -6,7 +6,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.plans.messages import DECODED, STREAM_RUNNING_MEAN_SQL, STREAM_SUBSCRIBE_SQL
+from pyspark.sql import functions as F
+
+from reelstats.plans.messages import (DECODED, STREAM_BATCH_MEAN_SQL, STREAM_BLOCKLIST_FILTER_SQL,
+                                      STREAM_DEDUPE_MESSAGES_SQL, STREAM_RUNNING_MEAN_SQL, STREAM_SUBSCRIBE_SQL)
 from reelstats.session import read_table, work_area
 from reelstats.sources.topic import encode_messages, publish
 from reelstats.streaming import topic_jobs as TJ
@@ -27,7 +30,8 @@ SELECT partition, "offset", timestamp, CAST(timestamp AS DATE) AS message_date,
 """
 
 
-__all__ = ["STREAM_RUNNING_MEAN_SQL", "STREAM_SUBSCRIBE_SQL", "HOT_MOVIES_STREAM_SQL", "ARCHIVE_MESSAGES_SQL"]
+__all__ = ["STREAM_RUNNING_MEAN_SQL", "STREAM_SUBSCRIBE_SQL", "HOT_MOVIES_STREAM_SQL", "ARCHIVE_MESSAGES_SQL",
+           "STREAM_BATCH_MEAN_SQL", "STREAM_BLOCKLIST_FILTER_SQL", "STREAM_DEDUPE_MESSAGES_SQL"]
 
 
 def topic_source(tables_dir: str, name: str = "rating_messages") -> str:
@@ -76,3 +80,24 @@ def stream_publish(spark: SparkSession, tables_dir: str, target: str | None = No
     target = target or work_area(spark, "published_topic")
     publish(encode_messages(read_table(spark, tables_dir, "ratings")), fmt, target)
     return spark.read.format(fmt).load(target).select("key", "value")
+
+
+def stream_batch_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    area = work_area(spark, "batch_means")
+    TJ.batch_mean_stream(spark, topic_source(tables_dir), f"{area}/means", f"{area}/checkpoint")
+    return spark.read.parquet(f"{area}/means").select(
+        F.timestamp_millis("batch_start_ms").alias("batch_start"), "movie_id", "rating_sum", "rating_count",
+        "mean_rating")
+
+
+def stream_blocklist_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    area = work_area(spark, "blocklist_filter")
+    TJ.blocklist_filtered_stream(spark, topic_source(tables_dir), read_table(spark, tables_dir, "blocklist"),
+                                 f"{area}/kept", f"{area}/checkpoint")
+    return spark.read.parquet(f"{area}/kept")
+
+
+def stream_dedupe_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    area = work_area(spark, "first_deliveries")
+    TJ.dedupe_stream(spark, topic_source(tables_dir), f"{area}/firsts", f"{area}/checkpoint")
+    return TJ.read_first_deliveries(spark, f"{area}/firsts")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.functions import floor_ms, snapshot_row_key, utc_date
-from reelstats.operators.messages import BATCH_MS, drop_blocked
+from reelstats.operators.messages import BATCH_MS, batch_means, drop_blocked, first_deliveries
 from reelstats.operators.snapshots import snapshot_rows
 from reelstats.sources.snapshots import write_batch
 from reelstats.sources.tables import write_partitions
@@ -169,3 +169,35 @@ def blocklist_filtered_stream(spark: SparkSession, source: str, blocklist: DataF
     decoded = decode_messages(read_topic_stream(spark, source, fmt, options)).where("decodable")
     kept = drop_blocked(decoded, blocklist).select("partition", "offset", "user_id", "movie_id", "rating", "ts")
     drain(kept.writeStream.format("parquet").option("path", table), checkpoint)
+
+
+def batch_mean_stream(spark: SparkSession, source: str, table: str, checkpoint: str, fmt: str = "parquet",
+                      options: dict | None = None, max_per_trigger: int | None = None) -> None:
+    """Per-film (sum, count, mean) within each 3-second batch of arrival time, appended per
+    micro-batch; nothing is carried from one batch to the next."""
+    stream = read_topic_stream(spark, source, fmt, options, max_per_trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        means = batch_means(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        write_partitions(means, table, ["batch_id"])
+
+    drain(stream.writeStream.foreachBatch(write), checkpoint)
+
+
+def dedupe_stream(spark: SparkSession, source: str, table: str, checkpoint: str, fmt: str = "parquet",
+                  options: dict | None = None, max_per_trigger: int | None = None) -> None:
+    """Earliest delivery (timestamp, partition, offset) of every distinct message value.
+    Each micro-batch writes its own per-value minimum (a partial aggregate, so a value
+    redelivered many times costs one row per task); :func:`read_first_deliveries` takes
+    the minimum over batches, so the result does not depend on batch boundaries."""
+    stream = read_topic_stream(spark, source, fmt, options, max_per_trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        firsts = first_deliveries(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        write_partitions(firsts, table, ["batch_id"])
+
+    drain(stream.writeStream.foreachBatch(write), checkpoint)
+
+
+def read_first_deliveries(spark: SparkSession, table: str) -> DataFrame:
+    return first_deliveries(spark.read.parquet(table).drop("batch_id"))

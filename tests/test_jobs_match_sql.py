@@ -64,6 +64,9 @@ CASES = [
     (streams, "stream_subscribe", "STREAM_SUBSCRIBE_SQL", False),
     (streams, "archive_messages", "ARCHIVE_MESSAGES_SQL", False),
     (streams, "stream_running_mean", "STREAM_RUNNING_MEAN_SQL", False),
+    (streams, "stream_batch_mean", "STREAM_BATCH_MEAN_SQL", False),
+    (streams, "stream_blocklist_filter", "STREAM_BLOCKLIST_FILTER_SQL", False),
+    (streams, "stream_dedupe_messages", "STREAM_DEDUPE_MESSAGES_SQL", False),
     (models, "movie_pair_similarity", "MOVIE_PAIR_SIMILARITY_SQL", False),
     (models, "similar_movies_top_k", "SIMILAR_MOVIES_TOP_K_SQL", False),
     (profiles, "movie_rating_trend", "MOVIE_RATING_TREND_SQL", False),

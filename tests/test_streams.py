@@ -140,3 +140,12 @@ def test_streaming_publish_writes_each_message_once(spark, scratch):
     query.stop()
     rows = decode_published(spark.read.parquet(target)).collect()
     assert sorted((r.user_id, r.movie_id) for r in rows) == [(1, 2), (1, 2), (5, None)]
+
+
+def test_dedupe_keeps_the_earliest_copy_whatever_the_batches(spark, scratch):
+    topic, table, ckpt = f"{scratch}/topic", f"{scratch}/firsts", f"{scratch}/ckpt"
+    land_topic_file(spark, topic, "b0", [(T0 + 5000, 1, 4.0), (T0 + 100, 2, 3.0)], first_offset=0)
+    land_topic_file(spark, topic, "b1", [(T0 + 1000, 1, 4.0), (T0 + 9000, 2, 3.0)], first_offset=10)
+    TJ.dedupe_stream(spark, f"{topic}/*", table, ckpt, max_per_trigger=1)
+    got = sorted((r.offset, r.timestamp.timestamp()) for r in TJ.read_first_deliveries(spark, table).collect())
+    assert got == [(1, (T0 + 100) / 1000), (10, (T0 + 1000) / 1000)]
