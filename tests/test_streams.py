@@ -149,3 +149,17 @@ def test_dedupe_keeps_the_earliest_copy_whatever_the_batches(spark, scratch):
     TJ.dedupe_stream(spark, f"{topic}/*", table, ckpt, max_per_trigger=1)
     got = sorted((r.offset, r.timestamp.timestamp()) for r in TJ.read_first_deliveries(spark, table).collect())
     assert got == [(1, (T0 + 100) / 1000), (10, (T0 + 1000) / 1000)]
+
+
+def test_trigger_time_mode_gives_one_batch_time_per_micro_batch(spark, scratch):
+    topic, table, ckpt = f"{scratch}/topic", f"{scratch}/snapshots", f"{scratch}/ckpt"
+    land_topic_file(spark, topic, "b0", BATCH0)
+    land_topic_file(spark, topic, "b1", BATCH1, first_offset=10)
+    TJ.hot_movies_stream(spark, f"{topic}/*", table, ckpt, batch_time="trigger", max_per_trigger=1)
+    rows = read_snapshots(spark, table).collect()
+    times = {}
+    for r in rows:
+        times.setdefault(r.batch_id, set()).add(r.snapshot_ms)
+        assert r.row_key == f"{r.snapshot_ms:015d}-01-{r.movie_id}"
+    assert sorted(times) == [0, 1] and all(len(v) == 1 for v in times.values())
+    assert sorted((r.batch_id, r.movie_id, r.mean_rating) for r in rows) == [(0, 7, 4.0), (0, 195, 2.0), (1, 195, 4.0)]
