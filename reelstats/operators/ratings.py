@@ -61,11 +61,21 @@ def top_n_distinct_scores(scores: DataFrame, n: int, score: str = "mean_rating",
     return one_per_score.orderBy(F.desc(score)).limit(n).select(key, score)
 
 
-def join_catalog(scores: DataFrame, movies: DataFrame, small_scores: bool = False) -> DataFrame:
+# Largest top-N list broadcast to the catalog join; a longer list is joined by the planner.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int | None) -> DataFrame:
+    """Broadcast ``df`` when its row count is known to be at most ``MAX_BROADCAST_ROWS``
+    (``max_rows`` is that bound, e.g. the N of a top-N); otherwise leave the choice to the
+    planner and AQE, which broadcast only below the measured-size threshold."""
+    return F.broadcast(df) if max_rows is not None and max_rows <= MAX_BROADCAST_ROWS else df
+
+
+def join_catalog(scores: DataFrame, movies: DataFrame, max_score_rows: int | None = None) -> DataFrame:
     """Inner equi-join of scores to the raw catalog.  Unmatched rows drop, repeated catalog
-    ids multiply.  ``small_scores`` marks a score side of proven small size (a top-N list),
-    which is broadcast; otherwise the planner and AQE choose from runtime sizes."""
-    side = F.broadcast(scores) if small_scores else scores
+    ids multiply.  ``max_score_rows`` is a proven bound on the score side (a top-N list)."""
+    side = bounded_broadcast(scores, max_score_rows)
     return side.join(movies.select("movie_id", "raw_title", "genres"), "movie_id", "inner")
 
 
@@ -74,7 +84,7 @@ def top_rated_report(ratings: DataFrame, movies: DataFrame, n: int = 10) -> Data
     winners.  The limit comes before the join, so a winner missing from the catalog
     shortens the report."""
     best = top_n(mean_rating(ratings), n)
-    return (join_catalog(best, movies, small_scores=True)
+    return (join_catalog(best, movies, max_score_rows=n)
             .select("movie_id", "mean_rating", "raw_title", "genres")
             .orderBy(F.desc("mean_rating"), F.asc("movie_id")))
 
@@ -86,8 +96,8 @@ def ranked_top_rated_report(ratings: DataFrame, movies: DataFrame, n: int = 10)
     are computed over the winners present in the catalog, a bounded set of at most n."""
     best = top_n(mean_rating(ratings), n).persist(StorageLevel.MEMORY_AND_DISK)
     catalog = movies.select("movie_id", "raw_title", "genres")
-    listed = F.broadcast(best).join(catalog.select("movie_id"), "movie_id", "left_semi")
+    listed = bounded_broadcast(best, n).join(catalog.select("movie_id"), "movie_id", "left_semi")
     ranks = listed.withColumn("rank", F.rank().over(Window.orderBy(F.desc("mean_rating"))).cast("int"))
-    return (F.broadcast(ranks).join(catalog, "movie_id")
+    return (bounded_broadcast(ranks, n).join(catalog, "movie_id")
             .select("rank", "movie_id", "mean_rating", "raw_title", "genres")
             .orderBy("rank", "movie_id"))

@@ -220,7 +220,7 @@ def top_rated_from_files(spark: SparkSession, ratings_paths: str | Sequence[str]
         "file_name", F.concat(F.lit("movies/"), F.col("file_name"))))
     best = R.top_n(R.mean_rating(ratings), n).persist(StorageLevel.MEMORY_AND_DISK)
     catalog = movies.where(F.col("_valid")).select("movie_id", "raw_title", "genres")
-    report = (R.join_catalog(best, catalog, small_scores=True)
+    report = (R.join_catalog(best, catalog, max_score_rows=n)
               .select("movie_id", "mean_rating", "raw_title", "genres")
               .orderBy(F.desc("mean_rating"), F.asc("movie_id")))
     write_tsv(report, out_dir, ["mean_rating", "raw_title", "genres"], single_file=True)

@@ -83,7 +83,7 @@ def top_rated_movies(spark: SparkSession, tables_dir: str, out_dir: str | None =
     ratings = read_table(spark, tables_dir, "ratings").select("movie_id", "rating")
     movies = read_table(spark, tables_dir, "movies")
     best = R.top_n(R.mean_rating(ratings), n).persist(StorageLevel.MEMORY_AND_DISK)
-    report = (R.join_catalog(best, movies, small_scores=True)
+    report = (R.join_catalog(best, movies, max_score_rows=n)
               .select("movie_id", "mean_rating", "raw_title", "genres")
               .orderBy(F.desc("mean_rating"), F.asc("movie_id")))
     write_tsv(report, out_dir or work_area(spark, "top_rated_movies"),
