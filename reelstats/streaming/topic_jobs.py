@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions import floor_ms, snapshot_row_key, utc_date
@@ -201,3 +201,29 @@ def dedupe_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
 
 def read_first_deliveries(spark: SparkSession, table: str) -> DataFrame:
     return first_deliveries(spark.read.parquet(table).drop("batch_id"))
+
+
+def windowed_top_n_stream(spark: SparkSession, source: str, blocklist: DataFrame, table: str, checkpoint: str,
+                          length: str = "10 minutes", watermark: str = "1 minute", n: int = 3, fmt: str = "parquet",
+                          options: dict | None = None, max_per_trigger: int | None = None) -> None:
+    """Most-rated films per tumbling arrival-time window, blocked users removed.
+
+    Counts per (window, film) are kept in the state store and emitted in append mode once
+    the watermark passes the window's end, so every film of a window arrives in the same
+    micro-batch, where the window is ranked.  Windows still open when the stream stops
+    are not reported."""
+    decoded = valid_rating_messages(decode_messages(read_topic_stream(spark, source, fmt, options, max_per_trigger),
+                                                    keep=("timestamp",)))
+    counts = (drop_blocked(decoded, blocklist).withWatermark("timestamp", watermark)
+              .groupBy(F.window("timestamp", length).alias("w"), "movie_id")
+              .agg(F.count(F.lit(1)).alias("message_count"), F.avg("rating").alias("mean_rating")))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        w = Window.partitionBy("window_start").orderBy(F.desc("message_count"), F.asc("movie_id"))
+        ranked = (batch.select(F.col("w.start").alias("window_start"), "movie_id", "message_count", "mean_rating")
+                  .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+                  .select("window_start", F.col("rank").cast("int"), "movie_id", "message_count", "mean_rating",
+                          F.lit(batch_id).cast("long").alias("batch_id")))
+        write_partitions(ranked, table, ["batch_id"])
+
+    drain(counts.writeStream.outputMode("append").foreachBatch(write), checkpoint)

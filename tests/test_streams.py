@@ -163,3 +163,24 @@ def test_trigger_time_mode_gives_one_batch_time_per_micro_batch(spark, scratch):
         assert r.row_key == f"{r.snapshot_ms:015d}-01-{r.movie_id}"
     assert sorted(times) == [0, 1] and all(len(v) == 1 for v in times.values())
     assert sorted((r.batch_id, r.movie_id, r.mean_rating) for r in rows) == [(0, 7, 4.0), (0, 195, 2.0), (1, 195, 4.0)]
+
+
+def test_windowed_top_n_ranks_each_closed_window_without_blocked_users(spark, scratch):
+    topic, table, ckpt = f"{scratch}/topic", f"{scratch}/top", f"{scratch}/ckpt"
+    w0 = T0 // 600_000 * 600_000 + 600_000  # start of a 10-minute window
+
+    def land(name, rows, first):
+        data = [("ratings", 0, first + i, ms, None, f'{{"user_id":{u},"movie_id":{m},"rating":{r}}}'.encode())
+                for i, (ms, u, m, r) in enumerate(rows)]
+        df = spark.createDataFrame(data, "topic STRING, partition INT, offset BIGINT, ms BIGINT, key BINARY, value BINARY")
+        df.select("topic", "partition", "offset", F.timestamp_millis("ms").alias("timestamp"), "key", "value") \
+            .coalesce(1).write.parquet(f"{topic}/{name}")
+
+    land("b0", [(w0 + 1000, 1, 10, 4.0), (w0 + 2000, 2, 10, 2.0), (w0 + 3000, 3, 11, 5.0), (w0 + 4000, 4, 12, 1.0),
+                (w0 + 5000, 5, 12, 3.0), (w0 + 6000, 9, 13, 5.0), (w0 + 7000, 9, 13, 5.0), (w0 + 8000, 9, 13, 5.0)], 0)
+    land("b1", [(w0 + 1_300_000, 1, 10, 1.0)], 10)  # 21 minutes later: closes the first window
+    blocklist = spark.createDataFrame([(9, "spam")], "user_id BIGINT, reason STRING")
+    TJ.windowed_top_n_stream(spark, f"{topic}/*", blocklist, table, ckpt, max_per_trigger=1)
+    got = sorted((r.window_start.timestamp() * 1000 - w0, r.rank, r.movie_id, r.message_count, r.mean_rating)
+                 for r in spark.read.parquet(table).collect())
+    assert got == [(0, 1, 10, 2, 3.0), (0, 2, 12, 2, 2.0), (0, 3, 11, 1, 5.0)]
