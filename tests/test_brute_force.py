@@ -27,6 +27,7 @@ def python_rating_line(line):
 
 
 def random_line(rnd):
+    """A made-up log line assembled from valid and broken field texts."""
     pieces = ["1", "42", "-7", "+3", "3.5", "4,5", "NaN", "1e3", " 2", "x", "", ":", "99999999999999999999",
               "0.5", "5.", ".5", "é", "::"]
     return "::".join(rnd.choice(pieces) for _ in range(rnd.choice([1, 2, 3, 4, 4, 4, 4, 5])))
@@ -75,6 +76,7 @@ def python_decode(raw):
 
 
 def random_message(rnd):
+    """A made-up message value: JSON objects, some truncated, padded, wrapped or with a bad byte."""
     values = ["1", "-3", "2.5", "1e3", '"4"', "true", "null", "NaN", "[1]", "{}", "99999999999999999999", "0"]
     members = [f'"{k}": {rnd.choice(values)}' for k in rnd.sample(["user_id", "movie_id", "rating", "ts", "x"],
                                                                   rnd.randrange(0, 5))]

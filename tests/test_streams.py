@@ -16,7 +16,8 @@ T0 = 1_700_000_001_000  # a multiple of 3000 ms
 
 
 def land_topic_file(spark, folder, name, messages, first_offset=0):
-    """Write one file of (ms, movie, rating) messages with Kafka's columns."""
+    """Write one file of (ms, movie, rating) messages with Kafka's columns.  The messages
+    are made up for the tests; a message without a film becomes the junk value b"junk"."""
     rows = [("ratings", 0, first_offset + i, ms, None, f'{{"movie_id":{m},"rating":{r}}}'.encode() if m else b"junk")
             for i, (ms, m, r) in enumerate(messages)]
     df = spark.createDataFrame(rows, "topic STRING, partition INT, offset BIGINT, ms BIGINT, key BINARY, value BINARY")
