@@ -46,13 +46,29 @@ def latest_per_movie(snapshots: DataFrame) -> DataFrame:
             .select("movie_id", "w.snapshot_ms", "w.mean_rating", "w.run_id"))
 
 
-def mean_changes(snapshots: DataFrame) -> DataFrame:
+def mean_changes(snapshots: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
     """Change of each film's stored mean from one snapshot to the next (NaN propagates).
-    The window is partitioned by film; a film's history is one row per batch it was in."""
-    rows = collapse_copies(snapshots).select("movie_id", "snapshot_ms", "mean_rating")
-    w = Window.partitionBy("movie_id").orderBy("snapshot_ms")
-    return (rows.withColumn("prev_snapshot_ms", F.lag("snapshot_ms").over(w))
-            .withColumn("prev_mean_rating", F.lag("mean_rating").over(w))
+
+    A film's history is never sorted in one task: snapshots are ordered within (film,
+    time bucket) groups, and the first snapshot of a bucket takes as predecessor the last
+    snapshot of the film's nearest earlier non-empty bucket.  The predecessor lookup runs
+    over one row per (film, bucket), so every group is bounded by the batches in a bucket."""
+    rows = (collapse_copies(snapshots).select("movie_id", "snapshot_ms", "mean_rating")
+            .withColumn("_bucket", F.floor(F.col("snapshot_ms") / F.lit(bucket_ms))))
+    within = Window.partitionBy("movie_id", "_bucket").orderBy("snapshot_ms")
+    ordered = (rows.withColumn("_prev_ms", F.lag("snapshot_ms").over(within))
+               .withColumn("_prev_mean", F.lag("mean_rating").over(within)))
+    tails = (rows.groupBy("movie_id", "_bucket")
+             .agg(F.max_by(F.struct("snapshot_ms", "mean_rating"), F.col("snapshot_ms")).alias("_tail")))
+    before = tails.select("movie_id", "_bucket",
+                          F.lag("_tail").over(Window.partitionBy("movie_id").orderBy("_bucket")).alias("_before"))
+    first_in_bucket = F.col("_prev_ms").isNull()
+    return (ordered.join(before, ["movie_id", "_bucket"], "left")
+            .select("movie_id", "snapshot_ms", "mean_rating",
+                    F.when(first_in_bucket, F.col("_before.snapshot_ms")).otherwise(F.col("_prev_ms"))
+                    .alias("prev_snapshot_ms"),
+                    F.when(first_in_bucket, F.col("_before.mean_rating")).otherwise(F.col("_prev_mean"))
+                    .alias("prev_mean_rating"))
             .withColumn("change", F.col("mean_rating") - F.col("prev_mean_rating")))
 
 

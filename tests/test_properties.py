@@ -140,3 +140,11 @@ def test_als_predicts_held_out_ratings_of_a_low_rank_log(spark):
     rmse = math.sqrt(((pred.prediction - pred.rating) ** 2).mean())
     baseline = math.sqrt(((pred.rating - np.mean([r[2] for r in rows])) ** 2).mean())
     assert len(pred) > 100 and rmse < 0.5 * baseline
+
+
+def test_snapshot_changes_do_not_depend_on_the_bucket_size(spark, sf001):
+    from reelstats.operators.snapshots import mean_changes
+    snaps = read_table(spark, sf001, "hot_snapshots")
+    base = rows_of(mean_changes(snaps, bucket_ms=10**15))
+    assert rows_of(mean_changes(snaps, bucket_ms=7_000)) == base
+    assert rows_of(mean_changes(snaps, bucket_ms=3_600_000)) == base
