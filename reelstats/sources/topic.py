@@ -66,20 +66,24 @@ def decode_published(messages: DataFrame) -> DataFrame:
     return messages.select(*[parsed[f].alias(f) for f in MESSAGE_FIELDS])
 
 
+# Default size of one micro-batch when a backlog is read: Kafka offsets, or replayed files.
+MAX_OFFSETS_PER_TRIGGER = 20_000_000
+MAX_FILES_PER_TRIGGER = 1_000
+
+
 def read_topic_stream(spark: SparkSession, source: str, fmt: str = "parquet", options: dict | None = None,
                       max_per_trigger: int | None = None) -> DataFrame:
     """Stream the topic from its earliest offset.  ``fmt="kafka"`` subscribes to a broker
-    (``options`` carry ``kafka.bootstrap.servers`` and ``subscribe``); ``"parquet"`` replays
-    a folder or glob of files holding the Kafka source's columns."""
+    (``options`` carry ``kafka.bootstrap.servers``); ``"parquet"`` replays a folder or glob
+    of files holding the Kafka source's columns.  A backlog is read in micro-batches of at
+    most ``max_per_trigger`` offsets (Kafka) or files (replay)."""
     reader = spark.readStream
     if fmt == "kafka":
-        reader = reader.format("kafka").option("startingOffsets", "earliest").option("subscribe", source)
-        if max_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)
+        reader = (reader.format("kafka").option("startingOffsets", "earliest").option("subscribe", source)
+                  .option("maxOffsetsPerTrigger", max_per_trigger or MAX_OFFSETS_PER_TRIGGER))
         return reader.options(**(options or {})).load()
-    reader = reader.schema(TOPIC_SCHEMA).format(fmt).options(**(options or {}))
-    if max_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_per_trigger)
+    reader = (reader.schema(TOPIC_SCHEMA).format(fmt).options(**(options or {}))
+              .option("maxFilesPerTrigger", max_per_trigger or MAX_FILES_PER_TRIGGER))
     return reader.load(source)
 
 
