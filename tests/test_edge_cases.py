@@ -190,3 +190,11 @@ def test_strict_message_decoding(spark):
     assert [got[i][0] for i in range(len(values))] == [True, True, False, False, False, False, False, False, False,
                                                        False, False, False, True]
     assert got[0][1] == 2 and got[1][1] is None and got[12][1] == 2
+
+
+def test_cleaner_runs_inside_the_file_scan(spark, scratch):
+    from reelstats.plans.logs import movie_line_cleaner
+    with open(os.path.join(scratch, "movies.dat"), "wb") as f:
+        f.write("﻿7::Harbor (1998)::Drama\r\nx::Bad::Drama\n8::Plain\n".encode())
+    rows = sorted(r.value for r in scan_lines(spark, scratch, root=scratch, cleaner=movie_line_cleaner).collect())
+    assert rows == sorted(["7\tHarbor \t1998\tDrama", "x\tBad\tDrama", "8\tPlain\t\t"])
