@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.plans.messages import (DECODED, STREAM_BATCH_MEAN_SQL, STREAM_BLOCKLIST_FILTER_SQL,
-                                      STREAM_DEDUPE_MESSAGES_SQL, STREAM_RUNNING_MEAN_SQL, STREAM_SUBSCRIBE_SQL)
+                                      STREAM_DEDUPE_MESSAGES_SQL, STREAM_INSPECT_MESSAGES_SQL, STREAM_RUNNING_MEAN_SQL,
+                                      STREAM_SLIDING_HOT_MOVIES_SQL, STREAM_SUBSCRIBE_SQL)
 from reelstats.session import read_table, work_area
 from reelstats.sources.topic import encode_messages, publish
 from reelstats.streaming import topic_jobs as TJ
@@ -31,7 +32,8 @@ SELECT partition, "offset", timestamp, CAST(timestamp AS DATE) AS message_date,
 
 
 __all__ = ["STREAM_RUNNING_MEAN_SQL", "STREAM_SUBSCRIBE_SQL", "HOT_MOVIES_STREAM_SQL", "ARCHIVE_MESSAGES_SQL",
-           "STREAM_BATCH_MEAN_SQL", "STREAM_BLOCKLIST_FILTER_SQL", "STREAM_DEDUPE_MESSAGES_SQL"]
+           "STREAM_BATCH_MEAN_SQL", "STREAM_BLOCKLIST_FILTER_SQL", "STREAM_DEDUPE_MESSAGES_SQL",
+           "STREAM_INSPECT_MESSAGES_SQL", "STREAM_SLIDING_HOT_MOVIES_SQL"]
 
 
 def topic_source(tables_dir: str, name: str = "rating_messages") -> str:
@@ -101,3 +103,15 @@ def stream_dedupe_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     area = work_area(spark, "first_deliveries")
     TJ.dedupe_stream(spark, topic_source(tables_dir), f"{area}/firsts", f"{area}/checkpoint")
     return TJ.read_first_deliveries(spark, f"{area}/firsts")
+
+
+def stream_inspect_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    area = work_area(spark, "inspect")
+    TJ.inspect_stream(spark, topic_source(tables_dir), f"{area}/messages", f"{area}/checkpoint")
+    return spark.read.parquet(f"{area}/messages")
+
+
+def stream_sliding_hot_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    area = work_area(spark, "sliding_windows")
+    TJ.sliding_window_stream(spark, topic_source(tables_dir), f"{area}/windows", f"{area}/checkpoint")
+    return TJ.read_sliding_windows(spark, f"{area}/windows")

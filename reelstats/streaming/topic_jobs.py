@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions import floor_ms, snapshot_row_key, utc_date
-from reelstats.operators.messages import BATCH_MS, batch_means, drop_blocked, first_deliveries
+from reelstats.operators.messages import (BATCH_MS, batch_means, drop_blocked, first_deliveries, inspect_messages,
+                                          sliding_window_means)
 from reelstats.operators.snapshots import snapshot_rows
 from reelstats.sources.snapshots import write_batch
 from reelstats.sources.tables import write_partitions
@@ -227,3 +228,31 @@ def windowed_top_n_stream(spark: SparkSession, source: str, blocklist: DataFrame
         write_partitions(ranked, table, ["batch_id"])
 
     drain(counts.writeStream.outputMode("append").foreachBatch(write), checkpoint)
+
+
+def inspect_stream(spark: SparkSession, source: str, table: str, checkpoint: str, fmt: str = "parquet",
+                   options: dict | None = None, max_per_trigger: int | None = None) -> None:
+    """Offset, partition, key text and film id of every message, appended to ``table``."""
+    rows = inspect_messages(read_topic_stream(spark, source, fmt, options, max_per_trigger))
+    drain(rows.writeStream.format("parquet").option("path", table), checkpoint)
+
+
+def sliding_window_stream(spark: SparkSession, source: str, table: str, checkpoint: str, length: str = "5 minutes",
+                          slide: str = "1 minute", fmt: str = "parquet", options: dict | None = None,
+                          max_per_trigger: int | None = None) -> None:
+    """Volume and mean per film over sliding arrival-time windows.  The window counts live
+    in the state store; each micro-batch appends the windows it changed (update mode),
+    and :func:`read_sliding_windows` keeps each window's latest version."""
+    means = sliding_window_means(read_topic_stream(spark, source, fmt, options, max_per_trigger),
+                                 length, slide)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), table, ["batch_id"])
+
+    drain(means.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+
+
+def read_sliding_windows(spark: SparkSession, table: str) -> DataFrame:
+    latest = F.max_by(F.struct("message_count", "mean_rating"), F.col("batch_id")).alias("v")
+    return (spark.read.parquet(table).groupBy("window_start", "movie_id").agg(latest)
+            .select("window_start", "movie_id", "v.message_count", "v.mean_rating"))

@@ -67,6 +67,8 @@ CASES = [
     (streams, "stream_batch_mean", "STREAM_BATCH_MEAN_SQL", False),
     (streams, "stream_blocklist_filter", "STREAM_BLOCKLIST_FILTER_SQL", False),
     (streams, "stream_dedupe_messages", "STREAM_DEDUPE_MESSAGES_SQL", False),
+    (streams, "stream_inspect_messages", "STREAM_INSPECT_MESSAGES_SQL", False),
+    (streams, "stream_sliding_hot_movies", "STREAM_SLIDING_HOT_MOVIES_SQL", False),
     (models, "movie_pair_similarity", "MOVIE_PAIR_SIMILARITY_SQL", False),
     (models, "similar_movies_top_k", "SIMILAR_MOVIES_TOP_K_SQL", False),
     (profiles, "movie_rating_trend", "MOVIE_RATING_TREND_SQL", False),

@@ -185,3 +185,19 @@ def test_windowed_top_n_ranks_each_closed_window_without_blocked_users(spark, sc
     got = sorted((r.window_start.timestamp() * 1000 - w0, r.rank, r.movie_id, r.message_count, r.mean_rating)
                  for r in spark.read.parquet(table).collect())
     assert got == [(0, 1, 10, 2, 3.0), (0, 2, 12, 2, 2.0), (0, 3, 11, 1, 5.0)]
+
+
+def test_sliding_windows_over_several_batches_keep_each_windows_latest_totals(spark, scratch):
+    topic, table, ckpt = f"{scratch}/topic", f"{scratch}/windows", f"{scratch}/ckpt"
+    land_topic_file(spark, topic, "b0", [(T0, 5, 4.0), (T0 + 30_000, 5, 2.0)])
+    land_topic_file(spark, topic, "b1", [(T0 + 40_000, 5, 3.0)], first_offset=10)
+    TJ.sliding_window_stream(spark, f"{topic}/*", table, ckpt, max_per_trigger=1)
+    got = {int(r.window_start.timestamp() * 1000): (r.message_count, r.mean_rating)
+           for r in TJ.read_sliding_windows(spark, table).collect()}
+    events = [(T0, 4.0), (T0 + 30_000, 2.0), (T0 + 40_000, 3.0)]
+    expected = {}
+    for ms, r in events:
+        minute = ms // 60_000 * 60_000
+        for start in range(minute - 4 * 60_000, minute + 1, 60_000):
+            expected.setdefault(start, []).append(r)
+    assert got == {k: (len(v), sum(v) / len(v)) for k, v in expected.items()}
