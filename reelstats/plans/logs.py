@@ -1,6 +1,5 @@
-"""Jobs over the raw '::'-delimited logs: typed ingest with quarantine, delimiter
-normalisation, the cleaning catalog scan, per-kind line quality, and the end-to-end
-top-rated report from text files.
+"""Jobs over the raw '::'-delimited log lines: typed ingest with quarantine, delimiter
+normalisation, the cleaning catalog scan and per-kind line quality.
 
 Ingest writes accepted and quarantined lines in one pass, as the two ``status``
 partitions of one table, so the log is read once and both outputs commit together.
@@ -8,24 +7,18 @@ partitions of one table, so the log is read once and both outputs commit togethe
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.functions import strip_bom, strip_trailing_cr, tsv_line
 from reelstats.operators import catalog as C
-from reelstats.operators import ratings as R
 from reelstats.schemas import RATINGS_DDL, TAGS_DDL
 from reelstats.session import read_table, work_area
 from reelstats.sources import delimited as D
-from reelstats.sources.text import scan_lines
-from reelstats.sources.tsv import write_tsv
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
-# Shared SQL: cleaned, non-empty lines of one kind, split on '::'.
+# Shared SQL: cleaned, non-empty lines of one kind, split on '::'; then the field checks.
 _LINES = r"""
 c0 AS (SELECT line_id, file_name, line_no,
          CASE WHEN line_no = 1 AND starts_with(value, chr(65279)) THEN substr(value, 2) ELSE value END AS v0
@@ -34,12 +27,12 @@ c AS (SELECT line_id, file_name, line_no,
         CASE WHEN suffix(v0, chr(13)) THEN substr(v0, 1, length(v0) - 1) ELSE v0 END AS v FROM c0),
 f AS (SELECT *, string_split(v, '::') AS p FROM c WHERE v <> '')
 """
-_INT = "(regexp_full_match({x}, '[+-]?[0-9]+') AND TRY_CAST({x} AS BIGINT) IS NOT NULL)"
-_DEC = "regexp_full_match({x}, '[+-]?[0-9]+(\\.[0-9]+)?')"
-_RATING_OK = ("len(p) = 4 AND " + _INT.format(x="p[1]") + " AND " + _INT.format(x="p[2]") + " AND "
-              + _DEC.format(x="p[3]") + " AND " + _INT.format(x="p[4]"))
-_TAG_OK = ("len(p) = 4 AND " + _INT.format(x="p[1]") + " AND " + _INT.format(x="p[2]") + " AND "
-           + _INT.format(x="p[4]"))
+SQL_INT_TEXT = "(regexp_full_match({x}, '[+-]?[0-9]+') AND TRY_CAST({x} AS BIGINT) IS NOT NULL)"
+SQL_DECIMAL_TEXT = "regexp_full_match({x}, '[+-]?[0-9]+(\\.[0-9]+)?')"
+_RATING_OK = ("len(p) = 4 AND " + SQL_INT_TEXT.format(x="p[1]") + " AND " + SQL_INT_TEXT.format(x="p[2]") + " AND "
+              + SQL_DECIMAL_TEXT.format(x="p[3]") + " AND " + SQL_INT_TEXT.format(x="p[4]"))
+_TAG_OK = ("len(p) = 4 AND " + SQL_INT_TEXT.format(x="p[1]") + " AND " + SQL_INT_TEXT.format(x="p[2]") + " AND "
+           + SQL_INT_TEXT.format(x="p[4]"))
 
 INGEST_RATINGS_SQL = f"""
 WITH {_LINES.format(kind='ratings')}
@@ -68,7 +61,7 @@ FROM f
 
 _MOVIE_FIELDS = r"""
 m AS (SELECT *, string_split(regexp_replace(v, '(::)+$', ''), '::') AS q FROM f),
-mv AS (SELECT *, len(q) >= 2 AND """ + _INT.format(x="q[1]") + """ AS ok FROM m)
+mv AS (SELECT *, len(q) >= 2 AND """ + SQL_INT_TEXT.format(x="q[1]") + """ AS ok FROM m)
 """
 
 INGEST_MOVIES_SQL = f"""
@@ -206,23 +199,3 @@ def log_line_quality_report(spark: SparkSession, tables_dir: str, long_line_byte
             .agg(F.count_distinct("file_name").alias("files"), F.count(F.lit(1)).alias("lines"),
                  F.count_distinct(F.when(F.col("bom"), F.col("file_name"))).alias("bom_files"),
                  *[F.count(F.when(F.col(c), F.lit(1))).alias(f"{c}_lines") for c in ("crlf", "blank", "invalid", "long")]))
-
-
-def top_rated_from_files(spark: SparkSession, ratings_paths: str | Sequence[str], movies_paths: str | Sequence[str],
-                         out_dir: str, n: int = 10) -> tuple[DataFrame, int]:
-    """The top-rated report straight from delimited text files to TSV.
-
-    Returns the report and the number of invalid lines skipped.  Lines are scanned in
-    parallel splits and parsed with the ingest rules (no line numbers: a BOM can only be
-    removed at the start of a file, which the scan does)."""
-    ratings, bad_ratings = D.parse_valid(D.clean_lines(scan_lines(spark, ratings_paths)), RATINGS_DDL)
-    movies = D.parse_movies(scan_lines(spark, movies_paths).withColumn(
-        "file_name", F.concat(F.lit("movies/"), F.col("file_name"))))
-    best = R.top_n(R.mean_rating(ratings), n).persist(StorageLevel.MEMORY_AND_DISK)
-    catalog = movies.where(F.col("_valid")).select("movie_id", "raw_title", "genres")
-    report = (R.join_catalog(best, catalog, max_score_rows=n)
-              .select("movie_id", "mean_rating", "raw_title", "genres")
-              .orderBy(F.desc("mean_rating"), F.asc("movie_id")))
-    write_tsv(report, out_dir, ["mean_rating", "raw_title", "genres"], single_file=True)
-    skipped = bad_ratings.count() + movies.where(~F.col("_valid")).count()
-    return report, skipped
