@@ -107,9 +107,17 @@ def snapshot_run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.run_audit(_snapshots(spark, tables_dir))
 
 
-def stream_upsert_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final state of the stored batches replayed in run-keyed mode (one row per run and film)."""
-    return S.run_keyed_state(_snapshots(spark, tables_dir))
+def stream_upsert_snapshots(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Replay the stored batches as run-keyed writes into a snapshot table and read its
+    current state: one row per run and film (see also ``operators.snapshots.run_keyed_state``,
+    the same result computed directly)."""
+    from reelstats.plans.streams import topic_source
+    from reelstats.streaming.snapshot_jobs import run_keyed_current, upsert_run_keyed
+
+    area = work_area(spark, "run_keyed_snapshots")
+    table = table or f"{area}/table"
+    upsert_run_keyed(spark, topic_source(tables_dir, "hot_snapshots"), table, f"{area}/checkpoint")
+    return run_keyed_current(spark, table)
 
 
 def snapshot_compaction(spark: SparkSession, tables_dir: str, day: dt.date = dt.date(2026, 5, 4),

@@ -201,3 +201,18 @@ def test_sliding_windows_over_several_batches_keep_each_windows_latest_totals(sp
         for start in range(minute - 4 * 60_000, minute + 1, 60_000):
             expected.setdefault(start, []).append(r)
     assert got == {k: (len(v), sum(v) / len(v)) for k, v in expected.items()}
+
+
+def test_run_keyed_replay_in_two_waves_equals_the_direct_state(spark, data_root, scratch):
+    from reelstats.operators.snapshots import run_keyed_state
+    from reelstats.streaming.snapshot_jobs import run_keyed_current, upsert_run_keyed
+    snaps = spark.read.parquet(f"{data_root}/sf0.001/hot_snapshots.parquet")
+    cut = snaps.approxQuantile("snapshot_ms", [0.5], 0.0)[0]
+    src, table, ckpt = f"{scratch}/stored", f"{scratch}/table", f"{scratch}/ckpt"
+    snaps.where(F.col("snapshot_ms") <= cut).coalesce(1).write.parquet(f"{src}/a")
+    upsert_run_keyed(spark, f"{src}/*", table, ckpt)
+    snaps.where(F.col("snapshot_ms") > cut).coalesce(1).write.parquet(f"{src}/b")
+    upsert_run_keyed(spark, f"{src}/*", table, ckpt)
+    upsert_run_keyed(spark, f"{src}/*", table, ckpt)
+    got = sorted(map(tuple, run_keyed_current(spark, table).collect()), key=str)
+    assert got == sorted(map(tuple, run_keyed_state(snaps).collect()), key=str)
