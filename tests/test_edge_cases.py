@@ -198,3 +198,10 @@ def test_cleaner_runs_inside_the_file_scan(spark, scratch):
         f.write("﻿7::Harbor (1998)::Drama\r\nx::Bad::Drama\n8::Plain\n".encode())
     rows = sorted(r.value for r in scan_lines(spark, scratch, root=scratch, cleaner=movie_line_cleaner).collect())
     assert rows == sorted(["7\tHarbor \t1998\tDrama", "x\tBad\tDrama", "8\tPlain\t\t"])
+
+
+def test_a_mark_inside_a_file_is_data(spark, scratch):
+    with open(os.path.join(scratch, "r.dat"), "wb") as f:
+        f.write("﻿1::2::3.5::4\n﻿5::6::1.0::7\n".encode())
+    parsed = D.parse_ratings(scan_lines(spark, scratch, root=scratch).withColumn("file_name", F.lit("ratings/r.dat")))
+    assert sorted((r._valid, r.user_id) for r in parsed.collect()) == [(False, None), (True, 1)]
