@@ -58,3 +58,19 @@ def tagged_movie_report(ratings: DataFrame, tags: DataFrame, movies: DataFrame)
     return (scores.join(tag_totals, "movie_id")
             .join(movies.select("movie_id", "raw_title"), "movie_id")
             .select("movie_id", "raw_title", "mean_rating", "rating_count", "tag_count"))
+
+
+def user_genre_affinity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per user and vocabulary genre: valid ratings given, their mean, and affinity = that
+    mean minus the user's mean over all of their valid ratings (catalogued or not).
+    Ratings are first reduced to one (sum, count) row per (user, film), so the genre join
+    moves per-pair totals; a film listed with a genre on several catalog rows counts once."""
+    cells = (valid_ratings(ratings).groupBy("user_id", "movie_id")
+             .agg(F.sum("rating").alias("s"), F.count(F.lit(1)).alias("n")))
+    overall = cells.groupBy("user_id").agg((F.sum("s") / F.sum("n")).alias("_user_mean"))
+    per_genre = (cells.join(film_genres(movies), "movie_id")
+                 .groupBy("user_id", "genre")
+                 .agg(F.sum("n").alias("rating_count"), (F.sum("s") / F.sum("n")).alias("mean_rating")))
+    return (per_genre.join(overall, "user_id")
+            .select("user_id", "genre", F.col("rating_count").cast("long"), "mean_rating",
+                    (F.col("mean_rating") - F.col("_user_mean")).alias("affinity")))

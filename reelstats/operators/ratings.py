@@ -72,6 +72,24 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None) -> DataFrame:
     return F.broadcast(df) if max_rows is not None and max_rows <= MAX_BROADCAST_ROWS else df
 
 
+def weighted_top_rated(ratings: DataFrame, n: int = 10, prior_votes: int = 50) -> DataFrame:
+    """Top films by a damped mean that pulls films with few votes toward the global mean:
+    score = (v * R + m * C) / (v + m), with v the film's valid ratings, R their mean, C the
+    mean of all valid ratings and m = ``prior_votes``; ties go to the smaller id.
+
+    The log is aggregated once into per-film totals (kept in executor storage, one row
+    per film); C is read from those totals as a single number."""
+    per_film = (valid_ratings(ratings).groupBy("movie_id")
+                .agg(F.count(F.lit(1)).alias("rating_count"), F.sum("rating").alias("_sum"))
+                .persist(StorageLevel.MEMORY_AND_DISK))
+    overall = per_film.agg((F.sum("_sum") / F.sum("rating_count")).alias("c")).first().c
+    m = F.lit(float(prior_votes))
+    scored = per_film.select(
+        "movie_id", "rating_count", (F.col("_sum") / F.col("rating_count")).alias("mean_rating"),
+        ((F.col("_sum") + m * F.lit(overall)) / (F.col("rating_count") + m)).alias("weighted_score"))
+    return top_n(scored, n, score="weighted_score")
+
+
 def join_catalog(scores: DataFrame, movies: DataFrame, max_score_rows: int | None = None) -> DataFrame:
     """Inner equi-join of scores to the raw catalog.  Unmatched rows drop, repeated catalog
     ids multiply.  ``max_score_rows`` is a proven bound on the score side (a top-N list)."""

@@ -99,6 +99,16 @@ r AS (SELECT movie_id, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY ta
 SELECT * FROM r WHERE rank <= 3
 """
 
+USER_GENRE_AFFINITY_SQL = f"""
+WITH {_FILM_GENRES},
+cells AS (SELECT user_id, movie_id, sum(rating) AS s, count(*) AS n FROM ratings WHERE {VALID} GROUP BY ALL),
+overall AS (SELECT user_id, sum(s) / sum(n) AS um FROM cells GROUP BY user_id),
+g AS (SELECT user_id, genre, sum(n) AS rating_count, sum(s) / sum(n) AS mean_rating
+      FROM cells JOIN fg USING (movie_id) GROUP BY ALL)
+SELECT user_id, genre, CAST(rating_count AS BIGINT) AS rating_count, mean_rating, mean_rating - um AS affinity
+FROM g JOIN overall USING (user_id)
+"""
+
 SINK_TSV_SQL = """
 SELECT concat_ws(chr(9), CAST(movie_id AS VARCHAR), coalesce(raw_title, ''), coalesce(genres, '')) AS line FROM movies
 """
@@ -155,3 +165,8 @@ def sink_tsv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -
     out = out_dir or work_area(spark, "catalog_tsv")
     write_tsv(_movies(spark, tables_dir), out, ["movie_id", "raw_title", "genres"])
     return read_tsv_lines(spark, out)
+
+
+def user_genre_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each user likes each genre relative to their own average rating."""
+    return B.user_genre_affinity(read_table(spark, tables_dir, "ratings"), _movies(spark, tables_dir))

@@ -72,6 +72,14 @@ GROUP BY movie_id HAVING count(*) >= 50 ORDER BY mean_rating DESC, movie_id LIMI
 """
 
 
+WEIGHTED_TOP_RATED_SQL = f"""
+WITH f AS (SELECT movie_id, count(*) AS v, sum(rating) AS s FROM ratings WHERE {VALID} GROUP BY movie_id),
+c AS (SELECT sum(s) / sum(v) AS c FROM f)
+SELECT movie_id, v AS rating_count, s / v AS mean_rating, (s + 50 * c) / (v + 50) AS weighted_score
+FROM f, c ORDER BY weighted_score DESC, movie_id LIMIT 10
+"""
+
+
 def top_rated_movies(spark: SparkSession, tables_dir: str, out_dir: str | None = None, n: int = 10) -> DataFrame:
     """The n films with the highest mean rating joined to their catalog rows, written as
     headerless TSV (mean_rating, raw_title, genres) to ``out_dir``, replacing earlier output.
@@ -134,3 +142,9 @@ def project_rating_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_rated_min_votes(spark: SparkSession, tables_dir: str, n: int = 10, min_votes: int = 50) -> DataFrame:
     return _top_min_votes(read_table(spark, tables_dir, "ratings"), n, min_votes)
+
+
+def weighted_top_rated(spark: SparkSession, tables_dir: str, n: int = 10, prior_votes: int = 50) -> DataFrame:
+    """Top films by vote-damped mean, so a film with two perfect ratings does not outrank
+    a film rated well by thousands."""
+    return R.weighted_top_rated(read_table(spark, tables_dir, "ratings"), n, prior_votes)

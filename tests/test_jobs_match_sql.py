@@ -72,6 +72,8 @@ CASES = [
     (models, "movie_pair_similarity", "MOVIE_PAIR_SIMILARITY_SQL", False),
     (models, "similar_movies_top_k", "SIMILAR_MOVIES_TOP_K_SQL", False),
     (profiles, "movie_rating_trend", "MOVIE_RATING_TREND_SQL", False),
+    (reports, "weighted_top_rated", "WEIGHTED_TOP_RATED_SQL", True),
+    (catalog, "user_genre_affinity", "USER_GENRE_AFFINITY_SQL", False),
 ]
 
 
