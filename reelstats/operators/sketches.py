@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstats.functions import valid_ratings
+from reelstats.session import checkpoint_root
 
 
 def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -61,6 +62,7 @@ def heavy_hitters(ratings: DataFrame, share: float = 0.01, error: float = 0.0005
     are returned; every film at or above ``share`` is among them, and none below
     share - 2 * error can be.  The merged summary (at most k rows per task) is
     checkpointed, so the rating log is read once and T comes from the summary itself."""
+    checkpoint_root(ratings.sparkSession)
     counters = int(-(-1 // error))
     summary = (valid_ratings(ratings).select("movie_id")
                .mapInPandas(_misra_gries(counters), _SUMMARY)
