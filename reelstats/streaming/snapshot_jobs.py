@@ -43,7 +43,7 @@ def upsert_run_keyed(spark: SparkSession, source: str, table: str, checkpoint: s
 
     def write(batch: DataFrame, batch_id: int) -> None:
         starts = _record_run_starts(spark, batch, runs)
-        keyed = (batch.join(F.broadcast(starts), "run_id")
+        keyed = (batch.join(starts, "run_id")
                  .withColumn("row_key", snapshot_row_key("start_ms", "movie_id"))
                  .select(*SNAPSHOT_ALL, F.lit(batch_id).cast("long").alias("replay_batch")))
         write_partitions(keyed, table, ["snapshot_date", "run_id", "replay_batch"])
