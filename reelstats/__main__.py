@@ -26,6 +26,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="reelstats", description=__doc__)
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables_dir", nargs="?")

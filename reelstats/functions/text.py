@@ -24,6 +24,7 @@ def strip_trailing_cr(c: str | Column) -> Column:
 
 
 def utf8_length(c: str | Column) -> Column:
+    """Length of a string in UTF-8 bytes."""
     return F.octet_length(col_of(c))
 
 

@@ -16,6 +16,7 @@ def utc_date(epoch_seconds: str | Column) -> Column:
 
 
 def utc_year(epoch_seconds: str | Column) -> Column:
+    """UTC calendar year of epoch seconds."""
     return F.year(utc_date(epoch_seconds))
 
 

@@ -17,6 +17,7 @@ def _nfc(values: pd.Series) -> pd.Series:
 
 
 def nfc(c: str | Column) -> Column:
+    """Unicode NFC form of a string column (Arrow-batched pandas UDF)."""
     return _nfc(col_of(c))
 
 

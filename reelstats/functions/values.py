@@ -14,6 +14,7 @@ DECIMAL_TEXT = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def col_of(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -30,6 +31,7 @@ def is_valid_rating(rating: str | Column = "rating", movie: str | Column | None
 
 
 def valid_ratings(ratings: DataFrame) -> DataFrame:
+    """Rows whose rating counts: film known, value finite."""
     return ratings.where(is_valid_rating())
 
 
@@ -40,10 +42,12 @@ def is_int_text(c: str | Column) -> Column:
 
 
 def is_decimal_text(c: str | Column) -> Column:
+    """Text that is a signed decimal without exponent, comma or words."""
     c = col_of(c)
     return F.coalesce(c.rlike(DECIMAL_TEXT), F.lit(False))
 
 
 def nullif_empty(c: str | Column) -> Column:
+    """NULL for empty text, the text otherwise."""
     c = col_of(c)
     return F.when(c != F.lit(""), c)

@@ -14,6 +14,7 @@ from reelstats.operators.catalog import film_decades, film_genres
 
 
 def film_totals(ratings: DataFrame) -> DataFrame:
+    """(sum, count) of valid ratings per film: the per-film aggregate every breakdown joins."""
     return (valid_ratings(ratings).groupBy("movie_id")
             .agg(F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("rating_count")))
 
@@ -29,10 +30,12 @@ def _group_means(members: DataFrame, totals: DataFrame, group: str) -> DataFrame
 
 
 def genre_breakdown(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Films, valid ratings and mean rating per vocabulary genre."""
     return _group_means(film_genres(movies), film_totals(ratings), "genre")
 
 
 def decade_mean_rating(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Films, valid ratings and mean rating per release decade."""
     return _group_means(film_decades(movies), film_totals(ratings), "decade")
 
 
@@ -50,6 +53,7 @@ def genre_top_n(ratings: DataFrame, movies: DataFrame, n: int = 5) -> DataFrame:
 
 
 def tagged_movie_report(ratings: DataFrame, tags: DataFrame, movies: DataFrame) -> DataFrame:
+    """Catalog rows of films that are both rated and tagged, with mean, rating and tag counts."""
     scores = (valid_ratings(ratings).groupBy("movie_id")
               .agg(F.avg("rating").alias("mean_rating"), F.count(F.lit(1)).alias("rating_count")))
     trimmed = F.regexp_replace(F.col("tag"), r"\A\s+|\s+\z", "")

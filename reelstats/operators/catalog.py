@@ -18,6 +18,7 @@ def title_part(raw_title: str | F.Column = "raw_title") -> F.Column:
 
 
 def year_part(raw_title: str | F.Column = "raw_title") -> F.Column:
+    """Release year: the four digits of the first '(dddd)', NULL without one."""
     return nullif_empty(F.regexp_extract(col_of(raw_title), YEAR_PATTERN, 1)).cast("int")
 
 
@@ -41,6 +42,7 @@ def film_genres(movies: DataFrame) -> DataFrame:
 
 
 def genre_vocabulary_check(movies: DataFrame) -> DataFrame:
+    """Every genre token with the catalog rows using it and whether it is in the vocabulary."""
     return (genre_tokens(movies).groupBy("token")
             .agg(F.count(F.lit(1)).alias("row_count"))
             .withColumn("in_vocabulary", F.col("token").isin(GENRES)))
@@ -54,6 +56,7 @@ def film_decades(movies: DataFrame) -> DataFrame:
 
 
 def duplicate_catalog_ids(movies: DataFrame) -> DataFrame:
+    """Catalog ids listed more than once, with their distinct titles and genre lists."""
     return (movies.groupBy("movie_id")
             .agg(F.count(F.lit(1)).alias("row_count"),
                  F.count_distinct("raw_title").alias("distinct_titles"),
@@ -62,4 +65,5 @@ def duplicate_catalog_ids(movies: DataFrame) -> DataFrame:
 
 
 def catalog_ids(movies: DataFrame) -> DataFrame:
+    """Distinct film ids of the catalog."""
     return movies.select("movie_id").distinct()

@@ -13,6 +13,7 @@ BATCH_MS = 3_000
 
 
 def partition_summary(messages: DataFrame) -> DataFrame:
+    """Per topic partition: volume, offset and time range, NULL, undecodable and keyed messages."""
     ok, _ = decodable("value")
     return (messages.withColumn("_ok", ok).groupBy("topic", "partition")
             .agg(F.count(F.lit(1)).alias("messages"),
@@ -43,11 +44,13 @@ def lateness_report(messages: DataFrame) -> DataFrame:
 
 
 def inspect_messages(messages: DataFrame) -> DataFrame:
+    """Offset, partition, key text and (for decodable messages) film id of every message."""
     decoded = decode_messages(messages, keep=("partition", "offset", "key"))
     return decoded.select("offset", "partition", F.col("key").cast("string").alias("key"), "movie_id")
 
 
 def subscribed_rows(messages: DataFrame) -> DataFrame:
+    """Typed rating rows of the decodable messages."""
     decoded = decode_messages(messages)
     return decoded.where("decodable").select("partition", "offset", "user_id", "movie_id", "rating", "ts")
 
@@ -65,6 +68,7 @@ def batch_means(messages: DataFrame, batch_start_ms: F.Column | None = None) ->
 
 
 def running_totals(messages: DataFrame) -> DataFrame:
+    """Rating sum, count and mean per film over all valid messages."""
     decoded = valid_rating_messages(decode_messages(messages, keep=()))
     return (decoded.groupBy("movie_id")
             .agg(F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("rating_count"))
@@ -72,6 +76,7 @@ def running_totals(messages: DataFrame) -> DataFrame:
 
 
 def sliding_window_means(messages: DataFrame, length: str = "5 minutes", slide: str = "1 minute") -> DataFrame:
+    """Valid messages and mean rating per film in sliding arrival-time windows."""
     decoded = valid_rating_messages(decode_messages(messages, keep=("timestamp",)))
     return (decoded.groupBy(F.window("timestamp", length, slide).alias("w"), "movie_id")
             .agg(F.count(F.lit(1)).alias("message_count"), F.avg("rating").alias("mean_rating"))
@@ -79,6 +84,7 @@ def sliding_window_means(messages: DataFrame, length: str = "5 minutes", slide:
 
 
 def blocked_users(blocklist: DataFrame) -> DataFrame:
+    """Distinct blocked user ids (repeated listings count once)."""
     return blocklist.where(F.col("user_id").isNotNull()).select("user_id").distinct()
 
 
@@ -90,11 +96,14 @@ def drop_blocked(decoded: DataFrame, blocklist: DataFrame) -> DataFrame:
 
 
 def blocklist_filtered(messages: DataFrame, blocklist: DataFrame) -> DataFrame:
+    """Decodable messages of users not on the blocklist."""
     decoded = decode_messages(messages).where("decodable")
     return drop_blocked(decoded, blocklist).select("partition", "offset", "user_id", "movie_id", "rating", "ts")
 
 
 def windowed_top_n(messages: DataFrame, blocklist: DataFrame, length: str = "10 minutes", n: int = 3) -> DataFrame:
+    """The n most-rated films per tumbling arrival-time window, blocked users removed; a
+    partial per-window limit runs before the shuffle."""
     decoded = valid_rating_messages(decode_messages(messages, keep=("timestamp",)))
     counts = (drop_blocked(decoded, blocklist)
               .groupBy(F.window("timestamp", length).start.alias("window_start"), "movie_id")

@@ -18,6 +18,7 @@ def rating_histogram(ratings: DataFrame) -> DataFrame:
 
 
 def ratings_by_year(ratings: DataFrame) -> DataFrame:
+    """Valid ratings, raters, films and mean per UTC year of the rating time."""
     return (valid_ratings(ratings).where(F.col("ts").isNotNull())
             .groupBy(utc_year("ts").alias("year"))
             .agg(F.count(F.lit(1)).alias("rating_count"),
@@ -35,6 +36,7 @@ def movie_rating_trend(ratings: DataFrame) -> DataFrame:
 
 
 def user_activity_stats(ratings: DataFrame) -> DataFrame:
+    """Per user: valid ratings, distinct films, mean given and first and last rating time."""
     return (valid_ratings(ratings).groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("rating_count"),
                  F.count_distinct("movie_id").alias("distinct_movies"),
@@ -43,6 +45,7 @@ def user_activity_stats(ratings: DataFrame) -> DataFrame:
 
 
 def movie_rating_stats(ratings: DataFrame) -> DataFrame:
+    """Per film: valid ratings, distinct raters, mean, sample deviation, extremes and time span."""
     return (valid_ratings(ratings).groupBy("movie_id")
             .agg(F.count(F.lit(1)).alias("rating_count"),
                  F.count_distinct("user_id").alias("distinct_users"),
@@ -53,6 +56,7 @@ def movie_rating_stats(ratings: DataFrame) -> DataFrame:
 
 
 def top_rated_min_votes(ratings: DataFrame, n: int = 10, min_votes: int = 50) -> DataFrame:
+    """The n best films by mean among films with at least ``min_votes`` valid ratings."""
     scores = (valid_ratings(ratings).groupBy("movie_id")
               .agg(F.count(F.lit(1)).alias("rating_count"), F.avg("rating").alias("mean_rating"))
               .where(F.col("rating_count") >= min_votes))

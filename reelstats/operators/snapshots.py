@@ -41,6 +41,7 @@ def collapse_copies(snapshots: DataFrame) -> DataFrame:
 
 
 def latest_per_movie(snapshots: DataFrame) -> DataFrame:
+    """Each film's most recent stored snapshot: time, mean and run."""
     newest = F.max(F.struct("snapshot_ms", "run_id", "mean_rating")).alias("w")
     return (snapshots.groupBy("movie_id").agg(newest)
             .select("movie_id", "w.snapshot_ms", "w.mean_rating", "w.run_id"))
@@ -91,6 +92,7 @@ def snapshot_range(snapshots: DataFrame, start_ms: int, end_ms: int, movie_id: i
 
 
 def run_audit(snapshots: DataFrame) -> DataFrame:
+    """Per streaming run: batches, row keys, stored rows, retried batches, films, time span and NaN means."""
     per_key = (snapshots.groupBy("run_id", "batch_id", "row_key")
                .agg(F.count(F.lit(1)).alias("copies"), F.first("movie_id").alias("movie_id"),
                     F.min("snapshot_ms").alias("ms"), F.max(F.isnan("mean_rating").cast("int")).alias("nan")))

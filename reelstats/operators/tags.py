@@ -9,11 +9,13 @@ from reelstats.functions.unicode import normalize_tag
 
 
 def normalized_tags(tags: DataFrame) -> DataFrame:
+    """Tag rows with the tag normalized; tags that normalize to nothing are dropped."""
     return (tags.select("user_id", "movie_id", normalize_tag("tag").alias("tag"))
             .where(F.col("tag").isNotNull()))
 
 
 def tag_counts(tags: DataFrame) -> DataFrame:
+    """Uses, distinct users and distinct films per normalized tag."""
     return (normalized_tags(tags).groupBy("tag")
             .agg(F.count(F.lit(1)).alias("tag_count"),
                  F.count_distinct("user_id").alias("distinct_users"),
@@ -21,6 +23,7 @@ def tag_counts(tags: DataFrame) -> DataFrame:
 
 
 def top_tags_per_movie(tags: DataFrame, n: int = 3) -> DataFrame:
+    """The n most used normalized tags of each film; a partial per-film limit runs before the shuffle."""
     counts = normalized_tags(tags).groupBy("movie_id", "tag").agg(F.count(F.lit(1)).alias("tag_count"))
     w = Window.partitionBy("movie_id").orderBy(F.desc("tag_count"), F.asc("tag"))
     return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)

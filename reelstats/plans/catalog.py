@@ -54,7 +54,8 @@ GENRE_TOP_N_SQL = f"""
 WITH {_FILM_GENRES},
 scores AS (SELECT movie_id, avg(rating) AS mean_rating, count(*) AS rating_count FROM ratings
            WHERE {VALID} GROUP BY movie_id),
-ranked AS (SELECT genre, CAST(row_number() OVER (PARTITION BY genre ORDER BY mean_rating DESC, movie_id) AS INT) AS rank,
+ranked AS (SELECT genre,
+                  CAST(row_number() OVER (PARTITION BY genre ORDER BY mean_rating DESC, movie_id) AS INT) AS rank,
                   movie_id, mean_rating, rating_count FROM fg JOIN scores USING (movie_id))
 SELECT * FROM ranked WHERE rank <= 5
 """
@@ -127,35 +128,43 @@ def clean_movies(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 
 
 def duplicate_catalog_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog ids listed more than once and how their entries differ."""
     return C.duplicate_catalog_ids(_movies(spark, tables_dir))
 
 
 def genre_vocabulary_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every genre token used in the catalog and whether it is a vocabulary genre."""
     return C.genre_vocabulary_check(_movies(spark, tables_dir))
 
 
 def genre_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean rating and volume per vocabulary genre."""
     return B.genre_breakdown(read_table(spark, tables_dir, "ratings"), _movies(spark, tables_dir))
 
 
 def genre_top_n(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The n highest-rated films in each genre."""
     return B.genre_top_n(read_table(spark, tables_dir, "ratings"), _movies(spark, tables_dir), n)
 
 
 def decade_mean_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean rating of films per release decade parsed from their titles."""
     return B.decade_mean_rating(read_table(spark, tables_dir, "ratings"), _movies(spark, tables_dir))
 
 
 def tagged_movie_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title, mean rating, rating count and tag count of films both rated and tagged."""
     return B.tagged_movie_report(read_table(spark, tables_dir, "ratings"), read_table(spark, tables_dir, "tags"),
                                  _movies(spark, tables_dir))
 
 
 def tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each tag is used, with case, spacing and Unicode-form variants merged."""
     return TG.tag_counts(read_table(spark, tables_dir, "tags"))
 
 
 def top_tags_per_movie(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """The n most used tags of each film."""
     return TG.top_tags_per_movie(read_table(spark, tables_dir, "tags"), n)
 
 

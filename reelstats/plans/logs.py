@@ -113,6 +113,7 @@ def write_ingested(parsed: DataFrame, table: str) -> None:
 
 
 def read_ingested(spark: SparkSession, table: str, status: str, columns: Sequence[str]) -> DataFrame:
+    """One status partition (accepted or quarantined) of an ingest table."""
     return spark.read.parquet(table).where(F.col("status") == status).select(*columns)
 
 
@@ -135,12 +136,14 @@ def ingest_ratings(spark: SparkSession, tables_dir: str, table: str | None = Non
 
 
 def ingest_tags(spark: SparkSession, tables_dir: str, table: str | None = None, policy: str = "drop") -> DataFrame:
+    """Typed tags from the 'tags/' lines, tag text kept byte for byte; malformed lines are quarantined."""
     parsed = D.parse_tags(_lines(spark, tables_dir))
     return _ingest(spark, parsed, table or work_area(spark, "tags_ingest"),
                    ["file_name", "line_no", "user_id", "movie_id", "tag", "ts"], policy, "tags")
 
 
 def ingest_movies(spark: SparkSession, tables_dir: str, table: str | None = None, policy: str = "drop") -> DataFrame:
+    """The catalog from the 'movies/' lines (id, title, last field as genres); malformed lines are quarantined."""
     parsed = D.parse_movies(_lines(spark, tables_dir))
     return _ingest(spark, parsed, table or work_area(spark, "movies_ingest"),
                    ["file_name", "line_no", "movie_id", "raw_title", "genres"], policy, "movies")
@@ -173,6 +176,7 @@ def movie_line_cleaner(value: Column) -> Column:
 
 
 def scan_with_cleaner(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog lines rewritten by the cleaning scan into tab-separated id, title, year and genres."""
     lines = D.clean_lines(_lines(spark, tables_dir), "movies/")
     return lines.select("line_id", movie_line_cleaner(F.col("value")).alias("value"))
 
@@ -198,4 +202,5 @@ def log_line_quality_report(spark: SparkSession, tables_dir: str, long_line_byte
             .groupBy("kind")
             .agg(F.count_distinct("file_name").alias("files"), F.count(F.lit(1)).alias("lines"),
                  F.count_distinct(F.when(F.col("bom"), F.col("file_name"))).alias("bom_files"),
-                 *[F.count(F.when(F.col(c), F.lit(1))).alias(f"{c}_lines") for c in ("crlf", "blank", "invalid", "long")]))
+                 *[F.count(F.when(F.col(c), F.lit(1))).alias(f"{c}_lines")
+                   for c in ("crlf", "blank", "invalid", "long")]))

@@ -107,14 +107,17 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def message_partition_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: volume, offset and time range, missing and undecodable values."""
     return M.partition_summary(_messages(spark, tables_dir))
 
 
 def message_lateness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC arrival hour: valid messages by how far they lag their event time."""
     return M.lateness_report(_messages(spark, tables_dir))
 
 
 def stream_inspect_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offset, partition, key and film id of every message of the topic table."""
     return M.inspect_messages(_messages(spark, tables_dir))
 
 
@@ -126,16 +129,20 @@ def stream_batch_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_sliding_hot_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume and mean per film over 5-minute windows sliding every minute, over the topic table."""
     return M.sliding_window_means(_messages(spark, tables_dir))
 
 
 def stream_blocklist_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded messages of users not on the blocklist, over the topic table."""
     return M.blocklist_filtered(_messages(spark, tables_dir), read_table(spark, tables_dir, "blocklist"))
 
 
 def blocklist_windowed_top_n(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three most-rated films per 10-minute window after removing blocked users."""
     return M.windowed_top_n(_messages(spark, tables_dir), read_table(spark, tables_dir, "blocklist"))
 
 
 def stream_dedupe_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first delivery of every distinct message value, over the topic table."""
     return M.first_deliveries(_messages(spark, tables_dir))

@@ -82,10 +82,12 @@ def _ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each finite rating value occurs."""
     return P.rating_histogram(_ratings(spark, tables_dir))
 
 
 def ratings_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating volume, raters, films and mean per UTC calendar year."""
     return P.ratings_by_year(_ratings(spark, tables_dir))
 
 
@@ -95,18 +97,22 @@ def movie_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_activity_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-user activity: ratings, films, mean given and active period."""
     return P.user_activity_stats(_ratings(spark, tables_dir))
 
 
 def movie_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-film rating profile: count, raters, mean, spread, extremes and time span."""
     return P.movie_rating_stats(_ratings(spark, tables_dir))
 
 
 def rating_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row quality summary: missing, non-finite, off-scale, zero-time and repeated rows."""
     return P.rating_quality_report(_ratings(spark, tables_dir))
 
 
 def orphan_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rated films missing from the catalog, which silently shorten the top-rated report."""
     return P.orphan_ratings(_ratings(spark, tables_dir), read_table(spark, tables_dir, "movies"))
 
 

@@ -116,14 +116,17 @@ def mean_rating(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 
 
 def top_n(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
+    """The n films with the highest mean rating, ties to the smaller id."""
     return R.top_n(R.mean_rating(read_table(spark, tables_dir, "ratings")), n)
 
 
 def top_n_distinct_scores(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
+    """The n highest distinct mean scores, one film per score (greatest id as text)."""
     return R.top_n_distinct_scores(R.mean_rating(read_table(spark, tables_dir, "ratings")), n)
 
 
 def join_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-film means joined to every catalog row of the film."""
     scores = R.mean_rating(read_table(spark, tables_dir, "ratings"))
     return R.join_catalog(scores, read_table(spark, tables_dir, "movies")).select(
         "movie_id", "mean_rating", "raw_title", "genres")
@@ -137,10 +140,12 @@ def merge_sum_count(spark: SparkSession, tables_dir: str, splits: int = 7) -> Da
 
 
 def project_rating_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid rating as a (film, rating sum, count of one) triple."""
     return R.project_rating_pairs(read_table(spark, tables_dir, "ratings"))
 
 
 def top_rated_min_votes(spark: SparkSession, tables_dir: str, n: int = 10, min_votes: int = 50) -> DataFrame:
+    """The n best films by mean among films with at least ``min_votes`` valid ratings."""
     return _top_min_votes(read_table(spark, tables_dir, "ratings"), n, min_votes)
 
 

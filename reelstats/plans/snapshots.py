@@ -46,7 +46,8 @@ ORDER BY row_key
 
 SNAPSHOT_RUN_AUDIT_SQL = """
 WITH k AS (SELECT run_id, batch_id, row_key, count(*) AS copies, any_value(movie_id) AS movie_id,
-                  min(snapshot_ms) AS ms, bool_or(isnan(mean_rating) OR lower(CAST(mean_rating AS VARCHAR)) = 'nan') AS nan
+                  min(snapshot_ms) AS ms,
+                  bool_or(isnan(mean_rating) OR lower(CAST(mean_rating AS VARCHAR)) = 'nan') AS nan
            FROM hot_snapshots GROUP BY ALL),
 b AS (SELECT run_id, batch_id, max(copies) > 1 AS retried FROM k GROUP BY ALL)
 SELECT run_id, count(DISTINCT batch_id) AS batches, count(DISTINCT row_key) AS rows,
@@ -86,24 +87,29 @@ def snapshot_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The snapshot table resolved to one row per row key, retried writes collapsed."""
     return S.current_state(_snapshots(spark, tables_dir),
                            ["snapshot_ms", "movie_id", "mean_rating", "time", "run_id", "batch_id"])
 
 
 def snapshot_latest_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most recent stored per-batch mean of every film."""
     return S.latest_per_movie(_snapshots(spark, tables_dir))
 
 
 def snapshot_mean_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each film's change in stored mean from one snapshot to the next."""
     return S.mean_changes(_snapshots(spark, tables_dir))
 
 
 def snapshot_range(spark: SparkSession, tables_dir: str, start_ms: int = 1777878000000,
                    end_ms: int = 1777881600000, movie_id: int | None = 17, slack_ms: int = 1000) -> DataFrame:
+    """One film's snapshots between two batch times, with one second of slack after the end."""
     return S.snapshot_range(_snapshots(spark, tables_dir), start_ms, end_ms, movie_id, slack_ms)
 
 
 def snapshot_run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batches, rows, retried batches, films and time span of every streaming run."""
     return S.run_audit(_snapshots(spark, tables_dir))
 
 

@@ -44,6 +44,7 @@ def topic_source(tables_dir: str, name: str = "rating_messages") -> str:
 
 def hot_movies_stream(spark: SparkSession, tables_dir: str, table: str | None = None,
                       checkpoint: str | None = None) -> DataFrame:
+    """Stream the topic into the snapshot table (each batch's per-film means) and return the written rows."""
     area = work_area(spark, "hot_movies_stream")
     table = table or f"{area}/snapshots"
     TJ.hot_movies_stream(spark, topic_source(tables_dir), table, checkpoint or f"{area}/checkpoint")
@@ -51,12 +52,14 @@ def hot_movies_stream(spark: SparkSession, tables_dir: str, table: str | None =
 
 
 def stream_subscribe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the topic into typed rating rows, undecodable messages set aside, and return the rows."""
     area = work_area(spark, "subscribe")
     TJ.subscribe(spark, topic_source(tables_dir), f"{area}/ratings", f"{area}/checkpoint")
     return spark.read.parquet(f"{area}/ratings").select("partition", "offset", "user_id", "movie_id", "rating", "ts")
 
 
 def archive_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every message, raw and decoded, into a date-partitioned table exactly once."""
     area = work_area(spark, "archive")
     TJ.archive(spark, topic_source(tables_dir), f"{area}/messages", f"{area}/checkpoint")
     return spark.read.parquet(f"{area}/messages").select(
@@ -64,12 +67,14 @@ def archive_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_running_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running rating totals per film kept in checkpointed streaming state."""
     area = work_area(spark, "running_mean")
     TJ.running_mean(spark, topic_source(tables_dir), f"{area}/totals", f"{area}/checkpoint")
     return TJ.read_running_mean(spark, f"{area}/totals")
 
 
 def stream_event_time_window_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-film means in one-minute event-time windows closed by a ten-minute watermark."""
     area = work_area(spark, "event_time_windows")
     TJ.event_time_window_means(spark, topic_source(tables_dir), f"{area}/windows", f"{area}/checkpoint")
     return spark.read.parquet(f"{area}/windows")
@@ -85,6 +90,7 @@ def stream_publish(spark: SparkSession, tables_dir: str, target: str | None = No
 
 
 def stream_batch_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-film mean within each 3-second batch of the stream, nothing carried over."""
     area = work_area(spark, "batch_means")
     TJ.batch_mean_stream(spark, topic_source(tables_dir), f"{area}/means", f"{area}/checkpoint")
     return spark.read.parquet(f"{area}/means").select(
@@ -93,6 +99,7 @@ def stream_batch_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_blocklist_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stream with blocked users' messages removed by a stream-static anti-join."""
     area = work_area(spark, "blocklist_filter")
     TJ.blocklist_filtered_stream(spark, topic_source(tables_dir), read_table(spark, tables_dir, "blocklist"),
                                  f"{area}/kept", f"{area}/checkpoint")
@@ -100,18 +107,21 @@ def stream_blocklist_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_dedupe_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The earliest delivery of every distinct message value, independent of batch boundaries."""
     area = work_area(spark, "first_deliveries")
     TJ.dedupe_stream(spark, topic_source(tables_dir), f"{area}/firsts", f"{area}/checkpoint")
     return TJ.read_first_deliveries(spark, f"{area}/firsts")
 
 
 def stream_inspect_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offset, partition, key and film id of every message, written by a streaming query."""
     area = work_area(spark, "inspect")
     TJ.inspect_stream(spark, topic_source(tables_dir), f"{area}/messages", f"{area}/checkpoint")
     return spark.read.parquet(f"{area}/messages")
 
 
 def stream_sliding_hot_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume and mean per film over sliding 5-minute windows, kept in streaming state."""
     area = work_area(spark, "sliding_windows")
     TJ.sliding_window_stream(spark, topic_source(tables_dir), f"{area}/windows", f"{area}/checkpoint")
     return TJ.read_sliding_windows(spark, f"{area}/windows")

@@ -23,6 +23,7 @@ COMPACTED = "_compacted"
 
 
 def write_batch(rows: DataFrame, table: str) -> None:
+    """Write snapshot rows into their (snapshot_date, run_id, batch_id) partitions."""
     write_partitions(rows.select(*SNAPSHOT_ALL), table, SNAPSHOT_PARTITIONS)
 
 

@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system and path object for a path (works for any scheme)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def committed_versions(spark: SparkSession, table: str) -> list[str]:
+    """Version folders of a table whose write committed, oldest first."""
     fs, root = hadoop_fs(spark, table)
     if not fs.exists(root):
         return []
@@ -48,6 +50,7 @@ def write_version(df: DataFrame, table: str, partition_by: list[str] | None = No
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
+    """The newest committed version of a versioned table."""
     versions = committed_versions(spark, table)
     if not versions:
         raise FileNotFoundError(f"no committed version under {table}")

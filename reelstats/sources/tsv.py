@@ -21,6 +21,7 @@ def write_tsv(df: DataFrame, path: str, columns: Sequence[str] | None = None, si
 
 
 def read_tsv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text output read back as one row per line."""
     return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
 
 

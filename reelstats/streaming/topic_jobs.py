@@ -63,7 +63,8 @@ def hot_movies_batch(batch: DataFrame, batch_id: int, table: str, quarantine: st
         if key_time == "run":
             means = means.persist()
             start = run_start_ms(batch.sparkSession, table.rstrip("/") + "_runs", run_id, means)
-            rows = snapshot_rows(means, ms="_batch_ms").withColumn("row_key", snapshot_row_key(F.lit(start), "movie_id"))
+            rows = (snapshot_rows(means, ms="_batch_ms")
+                    .withColumn("row_key", snapshot_row_key(F.lit(start), "movie_id")))
         rows = (rows
                 .withColumn("snapshot_date", utc_date(F.floor(F.col("snapshot_ms") / 1000)))
                 .withColumn("run_id", F.lit(run_id)).withColumn("batch_id", F.lit(batch_id).cast("long")))
@@ -90,6 +91,7 @@ def hot_movies_stream(spark: SparkSession, source: str, table: str, checkpoint:
 
 
 def subscribe_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str) -> None:
+    """One micro-batch of the subscriber: quarantine and typed rows, idempotent per batch id."""
     batch = batch.persist()
     try:
         _quarantine(batch, batch_id, quarantine)
@@ -201,6 +203,7 @@ def dedupe_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
 
 
 def read_first_deliveries(spark: SparkSession, table: str) -> DataFrame:
+    """Earliest delivery per value over all written micro-batches."""
     return first_deliveries(spark.read.parquet(table).drop("batch_id"))
 
 
@@ -253,6 +256,7 @@ def sliding_window_stream(spark: SparkSession, source: str, table: str, checkpoi
 
 
 def read_sliding_windows(spark: SparkSession, table: str) -> DataFrame:
+    """Each sliding window's latest totals over all written micro-batches."""
     latest = F.max_by(F.struct("message_count", "mean_rating"), F.col("batch_id")).alias("v")
     return (spark.read.parquet(table).groupBy("window_start", "movie_id").agg(latest)
             .select("window_start", "movie_id", "v.message_count", "v.mean_rating"))
