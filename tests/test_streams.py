@@ -216,3 +216,16 @@ def test_run_keyed_replay_in_two_waves_equals_the_direct_state(spark, data_root,
     upsert_run_keyed(spark, f"{src}/*", table, ckpt)
     got = sorted(map(tuple, run_keyed_current(spark, table).collect()), key=str)
     assert got == sorted(map(tuple, run_keyed_state(snaps).collect()), key=str)
+
+
+def test_byte_budget_splits_a_backlog_into_several_cycles(spark, scratch):
+    landing, table, ckpt = f"{scratch}/landing", f"{scratch}/ratings", f"{scratch}/ckpt"
+    os.makedirs(landing)
+    for i in range(3):
+        with open(f"{landing}/f{i}.dat", "w") as f:
+            f.write(f"{i}::10::4.5::100\n" * 50)
+        os.utime(f"{landing}/f{i}.dat", (1_700_000_000 + i,) * 2)
+    ingest_files(spark, landing, table, ckpt, max_bytes_per_trigger=500, root=landing)
+    batches = spark.read.parquet(table).groupBy("batch_id").agg(F.countDistinct("file_name").alias("files")).collect()
+    assert len(batches) == 3 and all(b.files == 1 for b in batches)
+    assert spark.read.parquet(table).count() == 150
