@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelstats.functions import utc_year
 from reelstats.operators import profiles as P
 from reelstats.session import read_table, work_area
-from reelstats.sources.tables import read_current, write_partitions, write_version
+from reelstats.sources.tables import merge_into_buckets, read_current, write_partitions, write_version
 
 VALID = "movie_id IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating) AND NOT isinf(rating)"
 
@@ -124,18 +124,18 @@ def dedupe_ratings(spark: SparkSession, tables_dir: str, table: str | None = Non
     return read_current(spark, table)
 
 
-def upsert_latest_ratings(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
-    """Merge the rating log into the current-ratings ``table`` (created when absent).
+CURRENT_RATING_BUCKETS = 64
+
+
+def upsert_latest_ratings(spark: SparkSession, tables_dir: str, table: str | None = None,
+                          buckets: int = CURRENT_RATING_BUCKETS) -> DataFrame:
+    """Merge the rating log into the current-ratings ``table`` (created when absent), which
+    is hash-bucketed by user: only the buckets of users in the log are read and rewritten.
     A pair is replaced only by a later row; rerunning the merge changes nothing."""
     table = table or work_area(spark, "current_ratings")
-    log = _ratings(spark, tables_dir)
-    try:
-        current = read_current(spark, table)
-        merged = P.merge_latest_ratings(current, log)
-    except FileNotFoundError:
-        merged = P.latest_ratings(log)
-    write_version(merged, table)
-    return read_current(spark, table)
+    merge_into_buckets(spark, table, _ratings(spark, tables_dir).select(*P.RATING_COLUMNS), "user_id", buckets,
+                       P.merge_latest_ratings)
+    return spark.read.parquet(table).select(*P.RATING_COLUMNS)
 
 
 def ratings_yearly_table(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:

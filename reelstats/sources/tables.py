@@ -10,8 +10,11 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def hadoop_fs(spark: SparkSession, path: str):
@@ -61,3 +64,37 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
+
+
+def bucket_of(key: str, buckets: int) -> F.Column:
+    """Stable hash bucket of a key column."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def merge_into_buckets(spark: SparkSession, table: str, updates: DataFrame, key: str, buckets: int,
+                       merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Merge ``updates`` into a table hash-bucketed by ``key`` (``bucket=k`` folders),
+    rewriting only the buckets the updates touch.
+
+    Current rows are read only from those buckets (the list of touched bucket numbers,
+    at most ``buckets`` integers, becomes a partition filter, so every other folder is
+    skipped at planning time), merged with
+    ``merge(current, updates)``, checkpointed so the job never overwrites files it is
+    still reading, and written back with dynamic partition overwrite.  A rerun of the same
+    merge gives the same table when ``merge`` is idempotent."""
+    from reelstats.session import checkpoint_root
+
+    checkpoint_root(spark)
+    upd = updates.withColumn("bucket", bucket_of(key, buckets))
+    try:
+        existing = spark.read.parquet(table)
+    except AnalysisException:
+        existing = None
+    if existing is None:
+        merged = merge(upd.limit(0).drop("bucket"), upd.drop("bucket"))
+    else:
+        touched = [r.bucket for r in upd.select("bucket").distinct().collect()]
+        current = existing.where(F.col("bucket").isin(touched)).drop("bucket")
+        merged = merge(current, upd.drop("bucket"))
+    merged = merged.withColumn("bucket", bucket_of(key, buckets)).checkpoint()
+    write_partitions(merged, table, ["bucket"])

@@ -40,3 +40,21 @@ def test_compacting_a_day_keeps_its_current_rows_and_other_days(spark, data_root
     assert after.where(F.col("snapshot_date") == F.lit(dt.date(2026, 5, 3))).count() == 5
     compact_day(spark, read_snapshots(spark, table), table, dt.date(2026, 5, 4), files=2)
     assert rows(current_state(read_snapshots(spark, table))) == before
+
+
+def test_bucketed_merge_rewrites_only_touched_buckets(spark, scratch):
+    from reelstats.operators.profiles import latest_ratings, merge_latest_ratings
+    from reelstats.sources.tables import merge_into_buckets
+    table = f"{scratch}/current"
+    schema = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, ts BIGINT"
+    first = spark.createDataFrame([(u, 1, 3.0, 10) for u in range(1, 40)], schema)
+    merge_into_buckets(spark, table, first, "user_id", 8, merge_latest_ratings)
+    stamps = {d: os.path.getmtime(f"{table}/{d}") for d in os.listdir(table) if d.startswith("bucket=")}
+    later = spark.createDataFrame([(5, 1, 4.5, 20), (5, 2, 1.0, 5), (7, 1, 2.0, 1)], schema)  # user 7's row is older
+    merge_into_buckets(spark, table, later, "user_id", 8, merge_latest_ratings)
+    merge_into_buckets(spark, table, later, "user_id", 8, merge_latest_ratings)
+    got = rows(spark.read.parquet(table).select("user_id", "movie_id", "rating", "ts"))
+    assert got == rows(latest_ratings(first.unionByName(later)))
+    touched = {r.b for r in later.select(F.pmod(F.xxhash64("user_id"), F.lit(8)).alias("b")).collect()}
+    changed = {d for d, t in stamps.items() if os.path.getmtime(f"{table}/{d}") != t}
+    assert changed == {f"bucket={b}" for b in touched}
