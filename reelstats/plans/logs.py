@@ -159,10 +159,13 @@ def ingest_delimited(spark: SparkSession, tables_dir: str, schema: str = RATINGS
 
 def normalize_delimiters(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every line with each '::' replaced by a tab (left to right, non-overlapping), written
-    as one text output line per input line, one output folder per source file, in order."""
+    as one text output line per input line, one output folder per source file, each part
+    file in line order.  Rows are rebalanced by file first, so a task writes to few
+    folders and a very large file is split over several tasks."""
     lines = _lines(spark, tables_dir).select("line_id", "file_name", "line_no",
                                              F.replace(F.col("value"), F.lit("::"), F.lit("\t")).alias("value"))
-    (lines.sortWithinPartitions("file_name", "line_no").select("file_name", "value")
+    (lines.hint("rebalance", "file_name").sortWithinPartitions("file_name", "line_no")
+     .select("file_name", "value")
      .write.mode("overwrite").partitionBy("file_name").text(out_dir or work_area(spark, "normalized_logs")))
     return lines.select("line_id", "value")
 

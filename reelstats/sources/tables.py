@@ -60,8 +60,15 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(f"{table.rstrip('/')}/{versions[-1]}")
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
+def write_partitions(df: DataFrame, path: str, partition_by: list[str], rebalance: bool = True) -> None:
+    """Replace only the partitions present in ``df`` (dynamic partition overwrite).
+
+    ``rebalance`` first redistributes the rows by the partition columns with Spark's
+    REBALANCE hint: each task then writes to few partition folders, AQE sizes the files
+    and splits a partition value that holds a large share of the rows, so neither
+    tasks x values small files nor one huge task appear."""
+    if rebalance:
+        df = df.hint("rebalance", *partition_by)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
