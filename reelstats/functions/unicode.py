@@ -21,9 +21,15 @@ def nfc(c: str | Column) -> Column:
     return _nfc(col_of(c))
 
 
-def normalize_tag(c: str | Column) -> Column:
-    """NFC, Unicode lower case, trim and collapse white space (space, tab, CR, LF); '' becomes NULL."""
-    lowered = F.lower(nfc(c))
-    trimmed = F.regexp_replace(lowered, r"\A[ \t\r\n]+|[ \t\r\n]+\z", "")
+def is_ascii(c: str | Column) -> Column:
+    """True for text made only of ASCII characters (which is already in NFC)."""
+    return col_of(c).rlike(r"\A[\x00-\x7F]*\z")
+
+
+def normalize_tag(c: str | Column, ascii_only: bool = False) -> Column:
+    """NFC, Unicode lower case, trim and collapse white space (space, tab, CR, LF); '' becomes
+    NULL.  ``ascii_only`` skips the NFC step for text known to be ASCII."""
+    composed = col_of(c) if ascii_only else nfc(c)
+    trimmed = F.regexp_replace(F.lower(composed), r"\A[ \t\r\n]+|[ \t\r\n]+\z", "")
     collapsed = F.regexp_replace(trimmed, r"[ \t\r\n]+", " ")
     return F.when(collapsed != F.lit(""), collapsed)

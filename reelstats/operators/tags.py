@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.functions.unicode import normalize_tag
+from reelstats.functions.unicode import is_ascii, normalize_tag
 
 
 def normalized_tags(tags: DataFrame) -> DataFrame:
-    """Tag rows with the tag normalized; tags that normalize to nothing are dropped."""
-    return (tags.select("user_id", "movie_id", normalize_tag("tag").alias("tag"))
-            .where(F.col("tag").isNotNull()))
+    """Tag rows with the tag normalized; tags that normalize to nothing are dropped.
+    ASCII tags are normalized by JVM expressions alone; only the other tags pass through
+    the Unicode-normalisation UDF."""
+    ascii_rows = tags.where(is_ascii("tag")).select("user_id", "movie_id",
+                                                    normalize_tag("tag", ascii_only=True).alias("tag"))
+    other_rows = tags.where(~is_ascii("tag")).select("user_id", "movie_id", normalize_tag("tag").alias("tag"))
+    return ascii_rows.unionByName(other_rows).where(F.col("tag").isNotNull())
 
 
 def tag_counts(tags: DataFrame) -> DataFrame:
