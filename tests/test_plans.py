@@ -62,3 +62,24 @@ def test_tsv_sink_stays_in_codegen(spark, sf001):
     from reelstats.functions import tsv_line
     plan = plan_of(read_table(spark, sf001, "movies").select(tsv_line("movie_id", "raw_title", "genres")))
     assert "* Project" in plan
+
+
+def test_a_one_year_read_of_the_yearly_table_touches_one_folder(spark, sf001, scratch):
+    from reelstats.plans.profiles import ratings_yearly_table
+    table = f"{scratch}/by_year"
+    ratings_yearly_table(spark, sf001, table)
+    plan = plan_of(spark.read.parquet(table).where("year = 2000").select("movie_id", "rating"))
+    assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan and "= 2000)" in plan
+
+
+def test_stream_then_range_read_prunes_by_day(spark, sf001, scratch):
+    from reelstats.plans.streams import topic_source
+    from reelstats.sources.snapshots import read_snapshots
+    from reelstats.streaming.topic_jobs import hot_movies_stream
+    table = f"{scratch}/snapshots"
+    hot_movies_stream(spark, topic_source(sf001), table, f"{scratch}/ckpt")
+    ranged = S.snapshot_range(read_snapshots(spark, table), 1777878000000, 1777881600000, 17)
+    assert "PartitionFilters: [isnotnull(snapshot_date" in plan_of(ranged)
+    rows = ranged.collect()
+    assert rows and all(r.movie_id == 17 and 1777878000000 <= r.snapshot_ms <= 1777881601000 for r in rows)
+    assert [r.row_key for r in rows] == sorted(r.row_key for r in rows)
