@@ -116,24 +116,24 @@ def message_lateness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.lateness_report(_messages(spark, tables_dir))
 
 
-def stream_inspect_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def inspect_messages_from_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offset, partition, key and film id of every message of the topic table."""
     return M.inspect_messages(_messages(spark, tables_dir))
 
 
-def stream_batch_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+def batch_means_from_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-batch means over the replayed topic, batches being 3-second arrival intervals."""
     means = M.batch_means(_messages(spark, tables_dir))
     return means.select(F.timestamp_millis("batch_start_ms").alias("batch_start"), "movie_id", "rating_sum",
                         "rating_count", "mean_rating")
 
 
-def stream_sliding_hot_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sliding_windows_from_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Volume and mean per film over 5-minute windows sliding every minute, over the topic table."""
     return M.sliding_window_means(_messages(spark, tables_dir))
 
 
-def stream_blocklist_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+def blocklist_filter_from_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded messages of users not on the blocklist, over the topic table."""
     return M.blocklist_filtered(_messages(spark, tables_dir), read_table(spark, tables_dir, "blocklist"))
 
@@ -143,6 +143,6 @@ def blocklist_windowed_top_n(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.windowed_top_n(_messages(spark, tables_dir), read_table(spark, tables_dir, "blocklist"))
 
 
-def stream_dedupe_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def first_deliveries_from_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first delivery of every distinct message value, over the topic table."""
     return M.first_deliveries(_messages(spark, tables_dir))

@@ -54,12 +54,12 @@ CASES = [
     (snapshots, "snapshot_compaction", "SNAPSHOT_COMPACTION_SQL", False),
     (messages, "message_partition_summary", "MESSAGE_PARTITION_SUMMARY_SQL", False),
     (messages, "message_lateness_report", "MESSAGE_LATENESS_REPORT_SQL", False),
-    (messages, "stream_inspect_messages", "STREAM_INSPECT_MESSAGES_SQL", False),
-    (messages, "stream_batch_mean", "STREAM_BATCH_MEAN_SQL", False),
-    (messages, "stream_sliding_hot_movies", "STREAM_SLIDING_HOT_MOVIES_SQL", False),
-    (messages, "stream_blocklist_filter", "STREAM_BLOCKLIST_FILTER_SQL", False),
+    (messages, "inspect_messages_from_table", "STREAM_INSPECT_MESSAGES_SQL", False),
+    (messages, "batch_means_from_table", "STREAM_BATCH_MEAN_SQL", False),
+    (messages, "sliding_windows_from_table", "STREAM_SLIDING_HOT_MOVIES_SQL", False),
+    (messages, "blocklist_filter_from_table", "STREAM_BLOCKLIST_FILTER_SQL", False),
     (messages, "blocklist_windowed_top_n", "BLOCKLIST_WINDOWED_TOP_N_SQL", False),
-    (messages, "stream_dedupe_messages", "STREAM_DEDUPE_MESSAGES_SQL", False),
+    (messages, "first_deliveries_from_table", "STREAM_DEDUPE_MESSAGES_SQL", False),
     (streams, "hot_movies_stream", "HOT_MOVIES_STREAM_SQL", False),
     (streams, "stream_subscribe", "STREAM_SUBSCRIBE_SQL", False),
     (streams, "archive_messages", "ARCHIVE_MESSAGES_SQL", False),
