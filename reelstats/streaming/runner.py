@@ -26,3 +26,12 @@ def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+
+
+def run(writer: DataStreamWriter, checkpoint: str, trigger: str | None = None) -> StreamingQuery | None:
+    """Drain and stop when ``trigger`` is None; otherwise start a continuous query with
+    that processing-time interval and return it (the caller stops it)."""
+    if trigger is None:
+        drain(writer, checkpoint)
+        return None
+    return start(writer, checkpoint, trigger)

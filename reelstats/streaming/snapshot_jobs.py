@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from reelstats.functions import snapshot_row_key
 from reelstats.operators.snapshots import SNAPSHOT_ALL, current_state
 from reelstats.sources.snapshots import read_snapshots
 from reelstats.sources.tables import write_partitions
-from reelstats.streaming.runner import drain
+from reelstats.streaming.runner import run
 
 SNAPSHOT_SCHEMA = ("row_key STRING, snapshot_ms BIGINT, movie_id BIGINT, mean_rating DOUBLE, time STRING, "
                    "snapshot_date DATE, run_id STRING, batch_id BIGINT")
@@ -31,7 +32,7 @@ def _record_run_starts(spark: SparkSession, batch: DataFrame, runs: str) -> Data
 
 
 def upsert_run_keyed(spark: SparkSession, source: str, table: str, checkpoint: str, fmt: str = "parquet",
-                     max_files_per_trigger: int = 1_000) -> None:
+                     max_files_per_trigger: int = 1_000, trigger: str | None = None) -> StreamingQuery | None:
     """Write stored per-batch rows into ``table`` keyed by their run's start time.  Each
     micro-batch of the replay lands in its own (snapshot_date, run_id, replay_batch)
     partition, so a retried micro-batch replaces exactly its rows; reading through
@@ -48,7 +49,7 @@ def upsert_run_keyed(spark: SparkSession, source: str, table: str, checkpoint: s
                  .select(*SNAPSHOT_ALL, F.lit(batch_id).cast("long").alias("replay_batch")))
         write_partitions(keyed, table, ["snapshot_date", "run_id", "replay_batch"])
 
-    drain(stream.writeStream.foreachBatch(write), checkpoint)
+    return run(stream.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def run_keyed_current(spark: SparkSession, table: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from reelstats.functions import floor_ms, snapshot_row_key, utc_date
 from reelstats.operators.messages import (BATCH_MS, batch_means, drop_blocked, first_deliveries, inspect_messages,
@@ -13,7 +14,7 @@ from reelstats.operators.snapshots import snapshot_rows
 from reelstats.sources.snapshots import write_batch
 from reelstats.sources.tables import write_partitions
 from reelstats.sources.topic import decodable, decode_messages, read_topic_stream, valid_rating_messages
-from reelstats.streaming.runner import drain, run_id_for
+from reelstats.streaming.runner import run, run_id_for
 
 QUARANTINE_COLUMNS = ["partition", "offset", "value"]
 
@@ -76,7 +77,8 @@ def hot_movies_batch(batch: DataFrame, batch_id: int, table: str, quarantine: st
 
 def hot_movies_stream(spark: SparkSession, source: str, table: str, checkpoint: str, fmt: str = "parquet",
                       batch_time: str = "arrival", run_id: str | None = None, options: dict | None = None,
-                      max_per_trigger: int | None = None, key_time: str = "batch") -> None:
+                      max_per_trigger: int | None = None, key_time: str = "batch",
+                      trigger: str | None = None) -> StreamingQuery | None:
     """Consume the topic from the earliest offset and write each micro-batch's per-film
     means to the snapshot table (partitioned by snapshot_date, run_id, batch_id).
     Undecodable messages go to ``<table>_quarantine`` with partition and offset."""
@@ -87,7 +89,7 @@ def hot_movies_stream(spark: SparkSession, source: str, table: str, checkpoint:
     quarantine = table.rstrip("/") + "_quarantine"
     writer = stream.writeStream.foreachBatch(
         lambda df, bid: hot_movies_batch(df, bid, table, quarantine, run_id, batch_time, key_time))
-    drain(writer, checkpoint)
+    return run(writer, checkpoint, trigger)
 
 
 def subscribe_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str) -> None:
@@ -103,16 +105,19 @@ def subscribe_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str
 
 
 def subscribe(spark: SparkSession, source: str, table: str, checkpoint: str, fmt: str = "parquet",
-              options: dict | None = None, max_per_trigger: int | None = None) -> None:
+              options: dict | None = None, max_per_trigger: int | None = None,
+              trigger: str | None = None) -> StreamingQuery | None:
     """Decode every message into typed rows; undecodable and NULL values are set aside
     with partition, offset and raw value."""
     stream = read_topic_stream(spark, source, fmt, options, max_per_trigger)
     quarantine = table.rstrip("/") + "_quarantine"
-    drain(stream.writeStream.foreachBatch(lambda df, bid: subscribe_batch(df, bid, table, quarantine)), checkpoint)
+    writer = stream.writeStream.foreachBatch(lambda df, bid: subscribe_batch(df, bid, table, quarantine))
+    return run(writer, checkpoint, trigger)
 
 
 def archive(spark: SparkSession, source: str, table: str, checkpoint: str, fmt: str = "parquet",
-            options: dict | None = None, max_per_trigger: int | None = None) -> None:
+            options: dict | None = None, max_per_trigger: int | None = None,
+            trigger: str | None = None) -> StreamingQuery | None:
     """Archive every message, raw and decoded, into a table partitioned by UTC message
     date.  The file sink's commit log makes the archive exactly-once across restarts."""
     stream = read_topic_stream(spark, source, fmt, options, max_per_trigger)
@@ -122,11 +127,13 @@ def archive(spark: SparkSession, source: str, table: str, checkpoint: str, fmt:
         utc_date(F.unix_seconds("timestamp")).alias("message_date"),
         F.col("value").alias("raw"), ok.alias("decodable"),
         *[F.when(ok, parsed[f]).alias(f) for f in ("user_id", "movie_id", "rating", "ts")])
-    drain(rows.writeStream.format("parquet").partitionBy("message_date").option("path", table), checkpoint)
+    writer = rows.writeStream.format("parquet").partitionBy("message_date").option("path", table)
+    return run(writer, checkpoint, trigger)
 
 
 def running_mean(spark: SparkSession, source: str, table: str, checkpoint: str, fmt: str = "parquet",
-                 options: dict | None = None, max_per_trigger: int | None = None) -> None:
+                 options: dict | None = None, max_per_trigger: int | None = None,
+                 trigger: str | None = None) -> StreamingQuery | None:
     """Running (sum, count) per film over the whole stream, kept in the checkpointed state
     store; each micro-batch appends the films it changed, partitioned by batch id."""
     decoded = valid_rating_messages(decode_messages(read_topic_stream(spark, source, fmt, options, max_per_trigger),
@@ -137,7 +144,7 @@ def running_mean(spark: SparkSession, source: str, table: str, checkpoint: str,
     def write(df: DataFrame, batch_id: int) -> None:
         write_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("long")), table, ["batch_id"])
 
-    drain(totals.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    return run(totals.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
 
 
 def read_running_mean(spark: SparkSession, table: str) -> DataFrame:
@@ -150,7 +157,7 @@ def read_running_mean(spark: SparkSession, table: str) -> DataFrame:
 
 def event_time_window_means(spark: SparkSession, source: str, table: str, checkpoint: str, fmt: str = "parquet",
                             window: str = "1 minute", watermark: str = "10 minutes", options: dict | None = None,
-                            max_per_trigger: int | None = None) -> None:
+                            max_per_trigger: int | None = None, trigger: str | None = None) -> StreamingQuery | None:
     """Per-film mean in event-time windows of the decoded ``ts``; a window is emitted once
     the watermark (latest event time minus ``watermark``) passes its end, and later events
     for it are dropped.  Windows still open when the stream stops stay in the state."""
@@ -162,20 +169,22 @@ def event_time_window_means(spark: SparkSession, source: str, table: str, checkp
              .agg(F.count(F.lit(1)).alias("rating_count"), F.avg("rating").alias("mean_rating"))
              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "movie_id",
                      "rating_count", "mean_rating"))
-    drain(means.writeStream.outputMode("append").format("parquet").option("path", table), checkpoint)
+    return run(means.writeStream.outputMode("append").format("parquet").option("path", table), checkpoint, trigger)
 
 
 def blocklist_filtered_stream(spark: SparkSession, source: str, blocklist: DataFrame, table: str, checkpoint: str,
-                              fmt: str = "parquet", options: dict | None = None) -> None:
+                              fmt: str = "parquet", options: dict | None = None,
+                              trigger: str | None = None) -> StreamingQuery | None:
     """Stream-static anti-join: messages of blocked users are dropped before any
     aggregation; the kept decoded messages are appended to ``table``."""
     decoded = decode_messages(read_topic_stream(spark, source, fmt, options)).where("decodable")
     kept = drop_blocked(decoded, blocklist).select("partition", "offset", "user_id", "movie_id", "rating", "ts")
-    drain(kept.writeStream.format("parquet").option("path", table), checkpoint)
+    return run(kept.writeStream.format("parquet").option("path", table), checkpoint, trigger)
 
 
 def batch_mean_stream(spark: SparkSession, source: str, table: str, checkpoint: str, fmt: str = "parquet",
-                      options: dict | None = None, max_per_trigger: int | None = None) -> None:
+                      options: dict | None = None, max_per_trigger: int | None = None,
+                      trigger: str | None = None) -> StreamingQuery | None:
     """Per-film (sum, count, mean) within each 3-second batch of arrival time, appended per
     micro-batch; nothing is carried from one batch to the next."""
     stream = read_topic_stream(spark, source, fmt, options, max_per_trigger)
@@ -184,11 +193,12 @@ def batch_mean_stream(spark: SparkSession, source: str, table: str, checkpoint:
         means = batch_means(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
         write_partitions(means, table, ["batch_id"])
 
-    drain(stream.writeStream.foreachBatch(write), checkpoint)
+    return run(stream.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def dedupe_stream(spark: SparkSession, source: str, table: str, checkpoint: str, fmt: str = "parquet",
-                  options: dict | None = None, max_per_trigger: int | None = None) -> None:
+                  options: dict | None = None, max_per_trigger: int | None = None,
+                  trigger: str | None = None) -> StreamingQuery | None:
     """Earliest delivery (timestamp, partition, offset) of every distinct message value.
     Each micro-batch writes its own per-value minimum (a partial aggregate, so a value
     redelivered many times costs one row per task); :func:`read_first_deliveries` takes
@@ -199,7 +209,7 @@ def dedupe_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
         firsts = first_deliveries(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
         write_partitions(firsts, table, ["batch_id"])
 
-    drain(stream.writeStream.foreachBatch(write), checkpoint)
+    return run(stream.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def read_first_deliveries(spark: SparkSession, table: str) -> DataFrame:
@@ -209,7 +219,8 @@ def read_first_deliveries(spark: SparkSession, table: str) -> DataFrame:
 
 def windowed_top_n_stream(spark: SparkSession, source: str, blocklist: DataFrame, table: str, checkpoint: str,
                           length: str = "10 minutes", watermark: str = "1 minute", n: int = 3, fmt: str = "parquet",
-                          options: dict | None = None, max_per_trigger: int | None = None) -> None:
+                          options: dict | None = None, max_per_trigger: int | None = None,
+                          trigger: str | None = None) -> StreamingQuery | None:
     """Most-rated films per tumbling arrival-time window, blocked users removed.
 
     Counts per (window, film) are kept in the state store and emitted in append mode once
@@ -230,19 +241,20 @@ def windowed_top_n_stream(spark: SparkSession, source: str, blocklist: DataFrame
                           F.lit(batch_id).cast("long").alias("batch_id")))
         write_partitions(ranked, table, ["batch_id"])
 
-    drain(counts.writeStream.outputMode("append").foreachBatch(write), checkpoint)
+    return run(counts.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger)
 
 
 def inspect_stream(spark: SparkSession, source: str, table: str, checkpoint: str, fmt: str = "parquet",
-                   options: dict | None = None, max_per_trigger: int | None = None) -> None:
+                   options: dict | None = None, max_per_trigger: int | None = None,
+                   trigger: str | None = None) -> StreamingQuery | None:
     """Offset, partition, key text and film id of every message, appended to ``table``."""
     rows = inspect_messages(read_topic_stream(spark, source, fmt, options, max_per_trigger))
-    drain(rows.writeStream.format("parquet").option("path", table), checkpoint)
+    return run(rows.writeStream.format("parquet").option("path", table), checkpoint, trigger)
 
 
 def sliding_window_stream(spark: SparkSession, source: str, table: str, checkpoint: str, length: str = "5 minutes",
                           slide: str = "1 minute", fmt: str = "parquet", options: dict | None = None,
-                          max_per_trigger: int | None = None) -> None:
+                          max_per_trigger: int | None = None, trigger: str | None = None) -> StreamingQuery | None:
     """Volume and mean per film over sliding arrival-time windows.  The window counts live
     in the state store; each micro-batch appends the windows it changed (update mode),
     and :func:`read_sliding_windows` keeps each window's latest version."""
@@ -252,7 +264,7 @@ def sliding_window_stream(spark: SparkSession, source: str, table: str, checkpoi
     def write(batch: DataFrame, batch_id: int) -> None:
         write_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), table, ["batch_id"])
 
-    drain(means.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    return run(means.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
 
 
 def read_sliding_windows(spark: SparkSession, table: str) -> DataFrame:

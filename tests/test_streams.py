@@ -229,3 +229,18 @@ def test_byte_budget_splits_a_backlog_into_several_cycles(spark, scratch):
     batches = spark.read.parquet(table).groupBy("batch_id").agg(F.countDistinct("file_name").alias("files")).collect()
     assert len(batches) == 3 and all(b.files == 1 for b in batches)
     assert spark.read.parquet(table).count() == 150
+
+
+def test_a_continuous_run_returns_a_query_the_caller_stops(spark, scratch):
+    topic, table, ckpt = f"{scratch}/topic", f"{scratch}/snapshots", f"{scratch}/ckpt"
+    land_topic_file(spark, topic, "b0", BATCH0)
+    query = TJ.hot_movies_stream(spark, f"{topic}/*", table, ckpt, trigger="1 second")
+    try:
+        query.processAllAvailable()
+        land_topic_file(spark, topic, "b1", BATCH1, first_offset=10)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    rows = read_snapshots(spark, table).collect()
+    assert sorted((r.snapshot_ms - T0, r.movie_id, r.mean_rating) for r in rows) == [
+        (0, 7, 4.0), (0, 195, 2.0), (3000, 195, 4.0)]
