@@ -69,14 +69,16 @@ def archive_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_running_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running rating totals per film kept in checkpointed streaming state."""
     area = work_area(spark, "running_mean")
-    TJ.running_mean(spark, topic_source(tables_dir), f"{area}/totals", f"{area}/checkpoint")
+    TJ.running_mean(spark, topic_source(tables_dir), f"{area}/totals", f"{area}/checkpoint",
+                    state_partitions=spark.sparkContext.defaultParallelism)
     return TJ.read_running_mean(spark, f"{area}/totals")
 
 
 def stream_event_time_window_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-film means in one-minute event-time windows closed by a ten-minute watermark."""
     area = work_area(spark, "event_time_windows")
-    TJ.event_time_window_means(spark, topic_source(tables_dir), f"{area}/windows", f"{area}/checkpoint")
+    TJ.event_time_window_means(spark, topic_source(tables_dir), f"{area}/windows", f"{area}/checkpoint",
+                               state_partitions=spark.sparkContext.defaultParallelism)
     return spark.read.parquet(f"{area}/windows")
 
 
@@ -123,5 +125,6 @@ def stream_inspect_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_sliding_hot_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Volume and mean per film over sliding 5-minute windows, kept in streaming state."""
     area = work_area(spark, "sliding_windows")
-    TJ.sliding_window_stream(spark, topic_source(tables_dir), f"{area}/windows", f"{area}/checkpoint")
+    TJ.sliding_window_stream(spark, topic_source(tables_dir), f"{area}/windows", f"{area}/checkpoint",
+                             state_partitions=spark.sparkContext.defaultParallelism)
     return TJ.read_sliding_windows(spark, f"{area}/windows")

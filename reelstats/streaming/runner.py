@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -35,3 +36,14 @@ def run(writer: DataStreamWriter, checkpoint: str, trigger: str | None = None) -
         drain(writer, checkpoint)
         return None
     return start(writer, checkpoint, trigger)
+
+
+def with_state_partitions(spark: SparkSession, partitions: int | None) -> SparkSession:
+    """A session for a stateful streaming query with ``partitions`` state-store partitions.
+    The count is fixed when a checkpoint is first used, so it is set on a child session
+    (same SparkContext, own SQL settings) instead of changing the caller's session."""
+    if partitions is None:
+        return spark
+    child = spark.newSession()
+    child.conf.set("spark.sql.shuffle.partitions", str(int(partitions)))
+    return child

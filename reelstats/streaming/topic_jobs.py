@@ -14,7 +14,7 @@ from reelstats.operators.snapshots import snapshot_rows
 from reelstats.sources.snapshots import write_batch
 from reelstats.sources.tables import write_partitions
 from reelstats.sources.topic import decodable, decode_messages, read_topic_stream, valid_rating_messages
-from reelstats.streaming.runner import run, run_id_for
+from reelstats.streaming.runner import run, run_id_for, with_state_partitions
 
 QUARANTINE_COLUMNS = ["partition", "offset", "value"]
 
@@ -133,9 +133,10 @@ def archive(spark: SparkSession, source: str, table: str, checkpoint: str, fmt:
 
 def running_mean(spark: SparkSession, source: str, table: str, checkpoint: str, fmt: str = "parquet",
                  options: dict | None = None, max_per_trigger: int | None = None,
-                 trigger: str | None = None) -> StreamingQuery | None:
+                 trigger: str | None = None, state_partitions: int | None = None) -> StreamingQuery | None:
     """Running (sum, count) per film over the whole stream, kept in the checkpointed state
     store; each micro-batch appends the films it changed, partitioned by batch id."""
+    spark = with_state_partitions(spark, state_partitions)
     decoded = valid_rating_messages(decode_messages(read_topic_stream(spark, source, fmt, options, max_per_trigger),
                                                     keep=()))
     totals = decoded.groupBy("movie_id").agg(F.sum("rating").alias("rating_sum"),
@@ -157,10 +158,12 @@ def read_running_mean(spark: SparkSession, table: str) -> DataFrame:
 
 def event_time_window_means(spark: SparkSession, source: str, table: str, checkpoint: str, fmt: str = "parquet",
                             window: str = "1 minute", watermark: str = "10 minutes", options: dict | None = None,
-                            max_per_trigger: int | None = None, trigger: str | None = None) -> StreamingQuery | None:
+                            max_per_trigger: int | None = None,
+                            trigger: str | None = None, state_partitions: int | None = None) -> StreamingQuery | None:
     """Per-film mean in event-time windows of the decoded ``ts``; a window is emitted once
     the watermark (latest event time minus ``watermark``) passes its end, and later events
     for it are dropped.  Windows still open when the stream stops stay in the state."""
+    spark = with_state_partitions(spark, state_partitions)
     decoded = valid_rating_messages(decode_messages(read_topic_stream(spark, source, fmt, options, max_per_trigger),
                                                     keep=()))
     events = decoded.where(F.col("ts").isNotNull()).withColumn("event_time", F.timestamp_seconds("ts"))
@@ -220,13 +223,14 @@ def read_first_deliveries(spark: SparkSession, table: str) -> DataFrame:
 def windowed_top_n_stream(spark: SparkSession, source: str, blocklist: DataFrame, table: str, checkpoint: str,
                           length: str = "10 minutes", watermark: str = "1 minute", n: int = 3, fmt: str = "parquet",
                           options: dict | None = None, max_per_trigger: int | None = None,
-                          trigger: str | None = None) -> StreamingQuery | None:
+                          trigger: str | None = None, state_partitions: int | None = None) -> StreamingQuery | None:
     """Most-rated films per tumbling arrival-time window, blocked users removed.
 
     Counts per (window, film) are kept in the state store and emitted in append mode once
     the watermark passes the window's end, so every film of a window arrives in the same
     micro-batch, where the window is ranked.  Windows still open when the stream stops
     are not reported."""
+    spark = with_state_partitions(spark, state_partitions)
     decoded = valid_rating_messages(decode_messages(read_topic_stream(spark, source, fmt, options, max_per_trigger),
                                                     keep=("timestamp",)))
     counts = (drop_blocked(decoded, blocklist).withWatermark("timestamp", watermark)
@@ -254,10 +258,12 @@ def inspect_stream(spark: SparkSession, source: str, table: str, checkpoint: str
 
 def sliding_window_stream(spark: SparkSession, source: str, table: str, checkpoint: str, length: str = "5 minutes",
                           slide: str = "1 minute", fmt: str = "parquet", options: dict | None = None,
-                          max_per_trigger: int | None = None, trigger: str | None = None) -> StreamingQuery | None:
+                          max_per_trigger: int | None = None,
+                          trigger: str | None = None, state_partitions: int | None = None) -> StreamingQuery | None:
     """Volume and mean per film over sliding arrival-time windows.  The window counts live
     in the state store; each micro-batch appends the windows it changed (update mode),
     and :func:`read_sliding_windows` keeps each window's latest version."""
+    spark = with_state_partitions(spark, state_partitions)
     means = sliding_window_means(read_topic_stream(spark, source, fmt, options, max_per_trigger),
                                  length, slide)
 
