@@ -80,28 +80,46 @@ def bucket_of(key: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+BUCKETS_FILE = "_bucket_count"
+
+
+def _bucket_count(spark: SparkSession, table: str, requested: int) -> int:
+    """The bucket count a bucketed table was created with (recorded beside its data),
+    or ``requested`` for a new table, which is then recorded."""
+    path = f"{table.rstrip('/')}/{BUCKETS_FILE}"
+    try:
+        return int(spark.read.text(path).first().value)
+    except AnalysisException:
+        spark.createDataFrame([(str(requested),)], "value STRING").coalesce(1).write.text(path)
+        return requested
+
+
 def merge_into_buckets(spark: SparkSession, table: str, updates: DataFrame, key: str, buckets: int,
                        merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
     """Merge ``updates`` into a table hash-bucketed by ``key`` (``bucket=k`` folders),
     rewriting only the buckets the updates touch.
 
-    Current rows are read only from those buckets (the list of touched bucket numbers,
-    at most ``buckets`` integers, becomes a partition filter, so every other folder is
-    skipped at planning time), merged with
-    ``merge(current, updates)``, checkpointed so the job never overwrites files it is
-    still reading, and written back with dynamic partition overwrite.  A rerun of the same
-    merge gives the same table when ``merge`` is idempotent."""
+    The bucket count is fixed when the table is created (``buckets``) and read back on
+    every later merge, so rows of one key always meet in the same bucket.  Current rows
+    are read only from the touched buckets (the list of touched bucket numbers, at most
+    the bucket count, becomes a partition filter, so every other folder is skipped at
+    planning time), merged with ``merge(current, updates)``, checkpointed so the job
+    never overwrites files it is still reading (a first write reads nothing and skips
+    that), and written back with dynamic partition overwrite.  A rerun of the same merge
+    gives the same table when ``merge`` is idempotent."""
     checkpoint_root(spark)
-    upd = updates.withColumn("bucket", bucket_of(key, buckets))
     try:
         existing = spark.read.parquet(table)
     except AnalysisException:
         existing = None
+    buckets = _bucket_count(spark, table, buckets)
+    upd = updates.withColumn("bucket", bucket_of(key, buckets))
     if existing is None:
         merged = merge(upd.limit(0).drop("bucket"), upd.drop("bucket"))
+        merged = merged.withColumn("bucket", bucket_of(key, buckets))
     else:
         touched = [r.bucket for r in upd.select("bucket").distinct().collect()]
         current = existing.where(F.col("bucket").isin(touched)).drop("bucket")
         merged = merge(current, upd.drop("bucket"))
-    merged = merged.withColumn("bucket", bucket_of(key, buckets)).checkpoint()
+        merged = merged.withColumn("bucket", bucket_of(key, buckets)).checkpoint()
     write_partitions(merged, table, ["bucket"])

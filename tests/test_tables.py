@@ -58,3 +58,16 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark, scratch):
     touched = {r.b for r in later.select(F.pmod(F.xxhash64("user_id"), F.lit(8)).alias("b")).collect()}
     changed = {d for d, t in stamps.items() if os.path.getmtime(f"{table}/{d}") != t}
     assert changed == {f"bucket={b}" for b in touched}
+
+
+def test_a_later_merge_keeps_the_bucket_count_the_table_was_made_with(spark, scratch):
+    from reelstats.operators.profiles import latest_ratings, merge_latest_ratings
+    from reelstats.sources.tables import merge_into_buckets
+    table = f"{scratch}/current"
+    schema = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, ts BIGINT"
+    first = spark.createDataFrame([(u, 1, 3.0, 10) for u in range(1, 30)], schema)
+    merge_into_buckets(spark, table, first, "user_id", 8, merge_latest_ratings)
+    later = spark.createDataFrame([(u, 1, 4.0, 20) for u in range(1, 30, 3)], schema)
+    merge_into_buckets(spark, table, later, "user_id", 5, merge_latest_ratings)
+    got = rows(spark.read.parquet(table).select("user_id", "movie_id", "rating", "ts"))
+    assert got == rows(latest_ratings(first.unionByName(later)))
