@@ -19,9 +19,11 @@ from reelstats.streaming.runner import run, run_id_for, with_state_partitions
 QUARANTINE_COLUMNS = ["partition", "offset", "value"]
 
 
-def _quarantine(batch: DataFrame, batch_id: int, path: str) -> None:
-    ok, _ = decodable("value")
-    bad = batch.where(~ok).select(*QUARANTINE_COLUMNS, F.lit(batch_id).cast("long").alias("batch_id"))
+def _quarantine(decoded: DataFrame, batch_id: int, path: str) -> None:
+    """Undecodable and NULL-valued messages of a decoded batch, with partition, offset and
+    raw value, written to the batch's own partition of ``path``."""
+    bad = decoded.where(~F.col("decodable")).select(*QUARANTINE_COLUMNS,
+                                                     F.lit(batch_id).cast("long").alias("batch_id"))
     write_partitions(bad, path, ["batch_id"])
 
 
@@ -50,14 +52,11 @@ def hot_movies_batch(batch: DataFrame, batch_id: int, table: str, quarantine: st
     keys rows by their batch time, keeping every batch's row; ``"run"`` keys every write
     of a run by the run's start time, so a film's newer batch overwrites its row (read
     the table through ``current_state``) and films absent from a batch keep theirs."""
-    batch = batch.persist()
+    start_ms = floor_ms("timestamp", BATCH_MS) if batch_time == "arrival" else F.unix_millis("_trigger_time")
+    decoded = decode_messages(batch.withColumn("_batch_ms", start_ms),
+                              keep=(*QUARANTINE_COLUMNS, "_batch_ms")).persist()
     try:
-        _quarantine(batch, batch_id, quarantine)
-        if batch_time == "arrival":
-            start_ms = floor_ms("timestamp", BATCH_MS)
-        else:
-            start_ms = F.unix_millis("_trigger_time")
-        decoded = decode_messages(batch.withColumn("_batch_ms", start_ms), keep=("_batch_ms",))
+        _quarantine(decoded, batch_id, quarantine)
         means = (valid_rating_messages(decoded).groupBy("_batch_ms", "movie_id")
                  .agg(F.avg("rating").alias("mean_rating")))
         rows = snapshot_rows(means, ms="_batch_ms")
@@ -72,7 +71,7 @@ def hot_movies_batch(batch: DataFrame, batch_id: int, table: str, quarantine: st
         write_batch(rows, table)
         means.unpersist()
     finally:
-        batch.unpersist()
+        decoded.unpersist()
 
 
 def hot_movies_stream(spark: SparkSession, source: str, table: str, checkpoint: str, fmt: str = "parquet",
@@ -93,15 +92,16 @@ def hot_movies_stream(spark: SparkSession, source: str, table: str, checkpoint:
 
 
 def subscribe_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str) -> None:
-    """One micro-batch of the subscriber: quarantine and typed rows, idempotent per batch id."""
-    batch = batch.persist()
+    """One micro-batch of the subscriber: quarantine and typed rows, idempotent per batch id.
+    Each message is decoded once; both outputs are written from the decoded batch."""
+    decoded = decode_messages(batch, keep=QUARANTINE_COLUMNS).persist()
     try:
-        _quarantine(batch, batch_id, quarantine)
-        rows = (decode_messages(batch).where("decodable").drop("decodable")
+        _quarantine(decoded, batch_id, quarantine)
+        rows = (decoded.where("decodable").drop("decodable", "value")
                 .withColumn("batch_id", F.lit(batch_id).cast("long")))
         write_partitions(rows, table, ["batch_id"])
     finally:
-        batch.unpersist()
+        decoded.unpersist()
 
 
 def subscribe(spark: SparkSession, source: str, table: str, checkpoint: str, fmt: str = "parquet",
