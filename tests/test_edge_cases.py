@@ -205,3 +205,19 @@ def test_a_mark_inside_a_file_is_data(spark, scratch):
         f.write("﻿1::2::3.5::4\n﻿5::6::1.0::7\n".encode())
     parsed = D.parse_ratings(scan_lines(spark, scratch, root=scratch).withColumn("file_name", F.lit("ratings/r.dat")))
     assert sorted((r._valid, r.user_id) for r in parsed.collect()) == [(False, None), (True, 1)]
+
+
+def test_snapshot_range_without_a_film_returns_every_film(spark):
+    rows = [(f"{ms:015d}-01-{m}", ms, m, 1.0, "t") for ms in (1000, 2000, 5000) for m in (1, 2)]
+    df = spark.createDataFrame(rows, "row_key STRING, snapshot_ms BIGINT, movie_id BIGINT, mean_rating DOUBLE, time STRING")
+    got = [(r.snapshot_ms, r.movie_id) for r in S.snapshot_range(df, 1000, 1000).collect()]
+    assert got == [(1000, 1), (1000, 2), (2000, 1), (2000, 2)]
+
+
+def test_generic_ingest_types_any_declared_schema(spark):
+    # Made-up tag lines typed by a declared schema; the bad ones keep their text.
+    lines = lines_df(spark, "tags", ["1::2::funny::5", "1::x::dark::5", "3::4::::6", "1::2::a::b::5"])
+    parsed = D.apply_policy(D.parse_delimited(D.clean_lines(lines, "tags/"), "user_id BIGINT, movie_id BIGINT, "
+                                              "tag STRING, ts BIGINT"), "keep")
+    got = [(r.user_id, r.tag, r.corrupt_record) for r in parsed.orderBy("line_no").collect()]
+    assert got == [(1, "funny", None), (None, None, "1::x::dark::5"), (3, None, None), (None, None, "1::2::a::b::5")]
