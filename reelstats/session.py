@@ -23,10 +23,14 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "reelstats",
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app_name: str = "reelstats",
                   extra_conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs assume."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with the settings the jobs assume.  ``master=None``
+    keeps the master given by spark-submit; size ``shuffle_partitions`` to the largest
+    shuffle (about its bytes / 256 MB), AQE coalesces the small ones."""
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})

@@ -71,3 +71,16 @@ def test_a_later_merge_keeps_the_bucket_count_the_table_was_made_with(spark, scr
     merge_into_buckets(spark, table, later, "user_id", 5, merge_latest_ratings)
     got = rows(spark.read.parquet(table).select("user_id", "movie_id", "rating", "ts"))
     assert got == rows(latest_ratings(first.unionByName(later)))
+
+
+def test_compacting_a_day_the_stream_wrote(spark, data_root, scratch):
+    from reelstats.plans.streams import topic_source
+    from reelstats.streaming.topic_jobs import hot_movies_stream
+    table = f"{scratch}/snapshots"
+    hot_movies_stream(spark, topic_source(f"{data_root}/sf0.001"), table, f"{scratch}/ckpt")
+    before = rows(current_state(read_snapshots(spark, table)))
+    days = {r.snapshot_date for r in read_snapshots(spark, table).select("snapshot_date").distinct().collect()}
+    for day in days:
+        compact_day(spark, read_snapshots(spark, table), table, day)
+    assert rows(current_state(read_snapshots(spark, table))) == before
+    assert rows(read_snapshots(spark, table)) == before or len(before) == read_snapshots(spark, table).count()
