@@ -83,4 +83,4 @@ def test_compacting_a_day_the_stream_wrote(spark, data_root, scratch):
     for day in days:
         compact_day(spark, read_snapshots(spark, table), table, day)
     assert rows(current_state(read_snapshots(spark, table))) == before
-    assert rows(read_snapshots(spark, table)) == before or len(before) == read_snapshots(spark, table).count()
+    assert read_snapshots(spark, table).count() == len(before)
