@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import exact_search, projected_search
+from reelstats.llm import bpe, exact_search, packing, projected_search
 from reelstats.session import read_table
 
+#: The token that follows every document in a training sequence.
+END_OF_DOCUMENT = 2
+
 
 def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 (approximately) nearest embeddings by inner product, for every 20th embedding."""
@@ -19,3 +22,20 @@ def quantized_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exact 5 best inner products of embeddings quantized to 1/256, for every 50th one."""
     rows = exact_search.quantized(read_table(spark, tables_dir, "embeddings"), 256)
     return exact_search.exact_top_k(rows, rows.filter(F.col("id") % 50 == 0), 5)
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts of all documents, with digests of their token ids and the decoded texts."""
+    tokens = bpe.encode_documents(read_table(spark, tables_dir, "documents"), decode=True)
+    return tokens.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+                         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 4,096 tokens."""
+    return piece_digests(packing.pack_documents(read_table(spark, tables_dir, "documents"), END_OF_DOCUMENT))
+
+
+def piece_digests(pieces: DataFrame) -> DataFrame:
+    """Pieces with a checksum in place of their token ids."""
+    return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
