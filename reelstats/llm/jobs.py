@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import bpe, exact_search, packing, projected_search
+from reelstats.llm import bpe, exact_search, packing, projected_search, simhash
 from reelstats.session import read_table
 
 #: The token that follows every document in a training sequence.
@@ -39,3 +39,8 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def piece_digests(pieces: DataFrame) -> DataFrame:
     """Pieces with a checksum in place of their token ids."""
     return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose 3-word SimHash fingerprints link at 2 or fewer differing bits."""
+    return simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
