@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import bpe, exact_search, packing, projected_search, simhash
-from reelstats.session import read_table
+from reelstats.llm import bpe, exact_search, packing, projected_search, secret_scan, simhash
+from reelstats.session import read_table, work_area
 
 #: The token that follows every document in a training sequence.
 END_OF_DOCUMENT = 2
@@ -44,3 +44,11 @@ def piece_digests(pieces: DataFrame) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose 3-word SimHash fingerprints link at 2 or fewer differing bits."""
     return simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in all documents: how many of each kind, and where."""
+    found = secret_scan.find_secrets(read_table(spark, tables_dir, "documents"), work_area(spark, "secret-ledger"))
+    spans = secret_scan.spans_text(F.col("spans"))
+    counts = [secret_scan.count_of(F.col("spans"), kind).alias(f"n_{kind}") for kind in secret_scan.RULES]
+    return found.select("doc_id", *counts, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
