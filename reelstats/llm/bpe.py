@@ -162,13 +162,13 @@ def encoder(path: str, kind: type[Encoder] = Encoder) -> Encoder:
     return kind(path)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, list[str]]]:
-    """(ids, texts) of a few rows at a time; null texts become empty ones."""
+def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """A few rows at a time, with the texts in their second column; null becomes empty."""
     for batch in batches:
         rows = max(1, int(batch.num_rows * CHARS_AT_ONCE / max(batch.column(1).nbytes, 1)))
         for at in range(0, batch.num_rows, rows):
             part = batch.slice(at, rows)
-            yield part.column(0).to_pylist(), [x or "" for x in part.column(1).to_pylist()]
+            yield part, [x or "" for x in part.column(1).to_pylist()]
 
 
 def encode_documents(docs: DataFrame, path: str | None = None, decode: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -182,9 +182,9 @@ def encode_documents(docs: DataFrame, path: str | None = None, decode: bool = Fa
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(path)
-        for ids, texts in text_slices(batches):
+        for rows, texts in text_slices(batches):
             tokens = [words.encode(x) for x in texts]
-            columns = {"id": pa.array(ids, pa.int64()), "token_ids": pa.array(tokens, pa.binary())}
+            columns = {"id": rows.column(0), "token_ids": pa.array(tokens, pa.binary())}
             if decode:
                 columns["decoded"] = pa.array(map(words.decode, tokens), pa.string())
             yield pa.RecordBatch.from_pydict(columns)

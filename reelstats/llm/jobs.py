@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import bpe, exact_search, packing, projected_search, secret_scan, simhash
+from reelstats.llm import bpe, exact_search, html_text, language, packing, projected_search, quality, secret_scan, simhash
 from reelstats.session import read_table, work_area
 
 #: The token that follows every document in a training sequence.
@@ -52,3 +52,22 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     spans = secret_scan.spans_text(F.col("spans"))
     counts = [secret_scan.count_of(F.col("spans"), kind).alias(f"n_{kind}") for kind in secret_scan.RULES]
     return found.select("doc_id", *counts, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, tables_dir, "pages")
+    texts = html_text.extract_text(pages, keep=["url"])
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document, and whether it is good enough to train on."""
+    return quality.judge_documents(read_table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document; a fifth of them is held out from training."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = language.identify(docs, language.train_network(docs))
+    return found.select("doc_id", language.held_out("doc_id").alias("held_out"), "lang_pred", "score")

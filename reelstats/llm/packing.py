@@ -114,14 +114,14 @@ def pack_documents(docs: DataFrame, end_id: int, path: str | None = None, capaci
         ids: list = []
         tokens: list[bytes] = []
         size = 0
-        for some, texts in text_slices(batches):
-            for doc, text in zip(some, texts, strict=True):
+        for rows, texts in text_slices(batches):
+            for doc, text in zip(rows.column(0).to_pylist(), texts, strict=True):
                 ids.append(doc)
                 tokens.append(words.encode(text) + end)
                 size += len(tokens[-1])
                 if size >= 4 * TOKENS_AT_ONCE:
-                    rows, used = pack(ids, tokens, is_end, capacity, sequence)
-                    yield rows
+                    pieces, used = pack(ids, tokens, is_end, capacity, sequence)
+                    yield pieces
                     sequence, ids, tokens, size = sequence + used, [], [], 0
         if ids:
             yield pack(ids, tokens, is_end, capacity, sequence)[0]

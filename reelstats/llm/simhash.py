@@ -50,8 +50,8 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS, id_col: str = "doc
     """(id, fingerprint as a signed 64-bit number) of every document's whole text."""
 
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in text_slices(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(fingerprints_of(texts, words).view(np.int64))], ["id", "fingerprint"])
+        for rows, texts in text_slices(batches):
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(fingerprints_of(texts, words).view(np.int64))], ["id", "fingerprint"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(hashed, "id long, fingerprint long")
