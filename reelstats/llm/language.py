@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -129,6 +130,17 @@ def train_network(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return train([x["text"] for x in sample], [x["lang"] for x in sample])
 
 
+def certainty(network: Network, text: Column) -> Column:
+    """The mean probability of each whole text's most probable language; 0 for null texts and
+    those without a letter."""
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda x: float(network.predict([x])[1][0]) if network.languages and x and any(map(str.isalpha, x)) else 0.0).astype(float)
+
+    return score(text)
+
+
 def identify(docs: DataFrame, network: Network, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, lang_pred, score) for every document, from its whole text alone.
 
