@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from reelstats.functions.values import col_of
 
 MS_PER_DAY = 86_400_000
+# Days since 1970 of 0001-01-01 and 9999-12-31.
+DATE_DAYS = (-719_162, 2_932_896)
 
 
 def utc_date(epoch_seconds: str | Column) -> Column:
-    """UTC calendar date of epoch seconds."""
-    return F.date_from_unix_date(F.floor(col_of(epoch_seconds) / F.lit(86_400)).cast("int"))
+    """UTC calendar date of epoch seconds; NULL outside the years 1 to 9999."""
+    day = F.floor(col_of(epoch_seconds) / F.lit(86_400))
+    return F.date_from_unix_date(F.when(day.between(*DATE_DAYS), day).cast("int"))
 
 
 def utc_year(epoch_seconds: str | Column) -> Column:
@@ -23,7 +26,8 @@ def utc_year(epoch_seconds: str | Column) -> Column:
 def utc_datetime_text(epoch_ms: str | Column) -> Column:
     """Epoch milliseconds as 'yyyy-MM-dd HH:mm:ss' in UTC, milliseconds dropped."""
     ms = col_of(epoch_ms)
-    day = F.floor(ms / F.lit(MS_PER_DAY)).cast("int")
+    day = F.floor(ms / F.lit(MS_PER_DAY))
+    day = F.when(day.between(*DATE_DAYS), day).cast("int")
     secs = F.floor(F.pmod(ms, F.lit(MS_PER_DAY)) / F.lit(1000)).cast("int")
 
     def two(x: Column) -> Column:

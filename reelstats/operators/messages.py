@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions import floor_ms, hour_start
-from reelstats.sources.topic import decodable, decode_messages, valid_rating_messages
+from reelstats.sources.topic import decodable, decode_messages, decode_ratings
 
 BATCH_MS = 3_000
 
@@ -32,12 +32,14 @@ def lateness_report(messages: DataFrame) -> DataFrame:
     """Per UTC hour of arrival and lag bucket: messages and the largest lag (seconds)."""
     decoded = decode_messages(messages, keep=("timestamp",)).where(F.col("decodable") & F.col("ts").isNotNull())
     lag = F.col("lag_s")
+    # a lag beyond 64 bits, which only a time near the smallest or largest value has
+    furthest = F.when(F.col("ts") < 0, F.lit(2**63 - 1)).otherwise(F.lit(-(2**63)))
     bucket = F.when(lag < 0, F.lit("ahead"))
     for upper, label in LAG_BUCKETS:
         bucket = bucket.when(lag < upper, F.lit(label))
     bucket = bucket.otherwise(F.lit("1d+"))
     return (decoded.select(hour_start("timestamp").alias("hour_start"),
-                           (F.unix_seconds("timestamp") - F.col("ts")).alias("lag_s"))
+                           F.coalesce(F.try_subtract(F.unix_seconds("timestamp"), F.col("ts")), furthest).alias("lag_s"))
             .withColumn("lag_bucket", bucket)
             .groupBy("hour_start", "lag_bucket")
             .agg(F.count(F.lit(1)).alias("messages"), F.max("lag_s").alias("max_lag_s")))
@@ -60,8 +62,8 @@ def batch_means(messages: DataFrame, batch_start_ms: F.Column | None = None) ->
     batches (default: the epoch-aligned 3-second interval of the message timestamp,
     which is how a replay reproduces a 3-second trigger)."""
     start = batch_start_ms if batch_start_ms is not None else floor_ms("timestamp", BATCH_MS)
-    decoded = decode_messages(messages.withColumn("_batch_ms", start), keep=("_batch_ms",))
-    return (valid_rating_messages(decoded).groupBy("_batch_ms", "movie_id")
+    decoded = decode_ratings(messages.withColumn("_batch_ms", start), keep=("_batch_ms",))
+    return (decoded.groupBy("_batch_ms", "movie_id")
             .agg(F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("rating_count"))
             .withColumn("mean_rating", F.col("rating_sum") / F.col("rating_count"))
             .withColumnRenamed("_batch_ms", "batch_start_ms"))
@@ -69,7 +71,7 @@ def batch_means(messages: DataFrame, batch_start_ms: F.Column | None = None) ->
 
 def running_totals(messages: DataFrame) -> DataFrame:
     """Rating sum, count and mean per film over all valid messages."""
-    decoded = valid_rating_messages(decode_messages(messages, keep=()))
+    decoded = decode_ratings(messages, keep=())
     return (decoded.groupBy("movie_id")
             .agg(F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("rating_count"))
             .withColumn("mean_rating", F.col("rating_sum") / F.col("rating_count")))
@@ -77,7 +79,7 @@ def running_totals(messages: DataFrame) -> DataFrame:
 
 def sliding_window_means(messages: DataFrame, length: str = "5 minutes", slide: str = "1 minute") -> DataFrame:
     """Valid messages and mean rating per film in sliding arrival-time windows."""
-    decoded = valid_rating_messages(decode_messages(messages, keep=("timestamp",)))
+    decoded = decode_ratings(messages, keep=("timestamp",))
     return (decoded.groupBy(F.window("timestamp", length, slide).alias("w"), "movie_id")
             .agg(F.count(F.lit(1)).alias("message_count"), F.avg("rating").alias("mean_rating"))
             .select(F.col("w.start").alias("window_start"), "movie_id", "message_count", "mean_rating"))
@@ -104,7 +106,7 @@ def blocklist_filtered(messages: DataFrame, blocklist: DataFrame) -> DataFrame:
 def windowed_top_n(messages: DataFrame, blocklist: DataFrame, length: str = "10 minutes", n: int = 3) -> DataFrame:
     """The n most-rated films per tumbling arrival-time window, blocked users removed; a
     partial per-window limit runs before the shuffle."""
-    decoded = valid_rating_messages(decode_messages(messages, keep=("timestamp",)))
+    decoded = decode_ratings(messages, keep=("timestamp",))
     counts = (drop_blocked(decoded, blocklist)
               .groupBy(F.window("timestamp", length).start.alias("window_start"), "movie_id")
               .agg(F.count(F.lit(1)).alias("message_count"), F.avg("rating").alias("mean_rating")))

@@ -7,11 +7,11 @@ share of the log costs one partial row per task, not a hot reducer.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions import valid_ratings
+from reelstats.session import stored
 
 
 def mean_rating(ratings: DataFrame, key: str = "movie_id", value: str = "rating") -> DataFrame:
@@ -77,11 +77,10 @@ def weighted_top_rated(ratings: DataFrame, n: int = 10, prior_votes: int = 50) -
     score = (v * R + m * C) / (v + m), with v the film's valid ratings, R their mean, C the
     mean of all valid ratings and m = ``prior_votes``; ties go to the smaller id.
 
-    The log is aggregated once into per-film totals (kept in executor storage, one row
+    The log is aggregated once into per-film totals (stored once, one row
     per film); C is read from those totals as a single number."""
-    per_film = (valid_ratings(ratings).groupBy("movie_id")
-                .agg(F.count(F.lit(1)).alias("rating_count"), F.sum("rating").alias("_sum"))
-                .persist(StorageLevel.MEMORY_AND_DISK))
+    per_film = stored(valid_ratings(ratings).groupBy("movie_id")
+                .agg(F.count(F.lit(1)).alias("rating_count"), F.sum("rating").alias("_sum")))
     overall = per_film.agg((F.sum("_sum") / F.sum("rating_count")).alias("c")).first().c
     m = F.lit(float(prior_votes))
     scored = per_film.select(
@@ -110,9 +109,9 @@ def top_rated_report(ratings: DataFrame, movies: DataFrame, n: int = 10) -> Data
 def ranked_top_rated_report(ratings: DataFrame, movies: DataFrame, n: int = 10) -> DataFrame:
     """The top-rated report with rank = 1 + the number of distinct reported films with a
     strictly higher mean (ties share a rank; repeated catalog rows share their film's).
-    The n-row top list is kept in executor storage, so the log is aggregated once; ranks
+    The n-row top list is stored once, so the log is aggregated once; ranks
     are computed over the winners present in the catalog, a bounded set of at most n."""
-    best = top_n(mean_rating(ratings), n).persist(StorageLevel.MEMORY_AND_DISK)
+    best = stored(top_n(mean_rating(ratings), n))
     catalog = movies.select("movie_id", "raw_title", "genres")
     listed = bounded_broadcast(best, n).join(catalog.select("movie_id"), "movie_id", "left_semi")
     ranks = listed.withColumn("rank", F.rank().over(Window.orderBy(F.desc("mean_rating"))).cast("int"))

@@ -9,6 +9,7 @@ key's rows in one place.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,12 +21,12 @@ SNAPSHOT_ALL = SNAPSHOT_COLUMNS + ["snapshot_date", "run_id", "batch_id"]
 
 
 def snapshot_rows(triples: DataFrame, ms: str = "snapshot_ms", movie: str = "movie_id",
-                  mean: str = "mean_rating") -> DataFrame:
+                  mean: str = "mean_rating", keep: Sequence[str] = ()) -> DataFrame:
     """(batch time ms, film, mean) triples as snapshot rows with key and readable UTC time."""
     return triples.select(
         snapshot_row_key(ms, movie).alias("row_key"), F.col(ms).cast("long").alias("snapshot_ms"),
         F.col(movie).alias("movie_id"), F.col(mean).alias("mean_rating"),
-        utc_datetime_text(ms).alias("time"))
+        utc_datetime_text(ms).alias("time"), *keep)
 
 
 def current_state(snapshots: DataFrame, columns: list[str] | None = None) -> DataFrame:

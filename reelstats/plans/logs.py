@@ -7,6 +7,8 @@ partitions of one table, so the log is read once and both outputs commit togethe
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,9 +120,9 @@ def read_ingested(spark: SparkSession, table: str, status: str, columns: Sequenc
 
 
 def _ingest(spark: SparkSession, parsed: DataFrame, table: str, columns: list[str], policy: str, what: str):
+    if policy == "fail":  # before an earlier table is replaced
+        D.raise_on_malformed(parsed.where(~F.col("_valid")).count(), what)
     write_ingested(parsed, table)
-    if policy == "fail":
-        D.raise_on_malformed(read_ingested(spark, table, QUARANTINED, ["file_name"]).count(), what)
     if policy == "keep":
         every = spark.read.parquet(table)
         return every.select(*columns, "corrupt_record")

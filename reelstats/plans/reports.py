@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.functions import tsv_line
 from reelstats.operators import ratings as R
 from reelstats.operators.profiles import top_rated_min_votes as _top_min_votes
-from reelstats.session import read_table, work_area
+from reelstats.session import read_table, stored, work_area
 from reelstats.sources.tsv import write_tsv
 
 VALID = "movie_id IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating) AND NOT isinf(rating)"
@@ -85,12 +84,12 @@ def top_rated_movies(spark: SparkSession, tables_dir: str, out_dir: str | None =
     headerless TSV (mean_rating, raw_title, genres) to ``out_dir``, replacing earlier output.
 
     Plan: scan (movie_id, rating) → partial/final HashAggregate → TakeOrderedAndProject(n)
-    → broadcast of those n rows into the catalog scan.  The n-row top list is kept in
-    executor storage so the written report and the returned one share one aggregation;
+    → broadcast of those n rows into the catalog scan.  The n-row top list is stored
+    once so the written report and the returned one share one aggregation;
     nothing else is materialised."""
     ratings = read_table(spark, tables_dir, "ratings").select("movie_id", "rating")
     movies = read_table(spark, tables_dir, "movies")
-    best = R.top_n(R.mean_rating(ratings), n).persist(StorageLevel.MEMORY_AND_DISK)
+    best = stored(R.top_n(R.mean_rating(ratings), n))
     report = (R.join_catalog(best, movies, max_score_rows=n)
               .select("movie_id", "mean_rating", "raw_title", "genres")
               .orderBy(F.desc("mean_rating"), F.asc("movie_id")))

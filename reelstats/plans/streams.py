@@ -12,6 +12,7 @@ from reelstats.plans.messages import (DECODED, STREAM_BATCH_MEAN_SQL, STREAM_BLO
                                       STREAM_DEDUPE_MESSAGES_SQL, STREAM_INSPECT_MESSAGES_SQL, STREAM_RUNNING_MEAN_SQL,
                                       STREAM_SLIDING_HOT_MOVIES_SQL, STREAM_SUBSCRIBE_SQL)
 from reelstats.session import read_table, work_area
+from reelstats.sources.snapshots import read_snapshots
 from reelstats.sources.topic import encode_messages, publish
 from reelstats.streaming import topic_jobs as TJ
 
@@ -48,7 +49,7 @@ def hot_movies_stream(spark: SparkSession, tables_dir: str, table: str | None =
     area = work_area(spark, "hot_movies_stream")
     table = table or f"{area}/snapshots"
     TJ.hot_movies_stream(spark, topic_source(tables_dir), table, checkpoint or f"{area}/checkpoint")
-    return spark.read.parquet(table).select("row_key", "snapshot_ms", "movie_id", "mean_rating", "time")
+    return read_snapshots(spark, table).select("row_key", "snapshot_ms", "movie_id", "mean_rating", "time")
 
 
 def stream_subscribe(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,7 +96,7 @@ def stream_batch_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-film mean within each 3-second batch of the stream, nothing carried over."""
     area = work_area(spark, "batch_means")
     TJ.batch_mean_stream(spark, topic_source(tables_dir), f"{area}/means", f"{area}/checkpoint")
-    return spark.read.parquet(f"{area}/means").select(
+    return TJ.read_batch_means(spark, f"{area}/means").select(
         F.timestamp_millis("batch_start_ms").alias("batch_start"), "movie_id", "rating_sum", "rating_count",
         "mean_rating")
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.ui.enabled": "false",
@@ -56,6 +56,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, for results that several
+    plans read.  Unlike a cache it is never matched to another run over changed input."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_area(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of one job, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/reelstats-work/{name}-{uuid.uuid4().hex[:12]}"

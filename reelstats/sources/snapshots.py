@@ -4,13 +4,13 @@ Batches land as ``<table>/snapshot_date=…/run_id=…/batch_id=…`` written wi
 dynamic partition overwrite, so a retried batch replaces exactly its own folder.
 Compacting a day writes the day's current rows as a new committed version under
 ``<table>/_compacted/snapshot_date=…/v-…``; readers take the newest committed
-version of a compacted day and the batch folders of every other day, so they see
-the day either before or after compaction, never a mix.
+version of a compacted day and the batches that it doesn't cover, such as later ones.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +22,13 @@ from reelstats.sources.tables import committed_versions, hadoop_fs, write_partit
 COMPACTED = "_compacted"
 
 
+# What a batch saw of a film's ratings in an interval; NULL in rows from other writers.
+PART_COLUMNS = ["rating_sum", "rating_count"]
+
+
 def write_batch(rows: DataFrame, table: str) -> None:
     """Write snapshot rows into their (snapshot_date, run_id, batch_id) partitions."""
-    write_partitions(rows.select(*SNAPSHOT_ALL), table, SNAPSHOT_PARTITIONS)
+    write_partitions(rows.select(*SNAPSHOT_ALL, *[c for c in PART_COLUMNS if c in rows.columns]), table, SNAPSHOT_PARTITIONS)
 
 
 def _compacted_days(spark: SparkSession, table: str) -> dict[str, str]:
@@ -41,16 +45,35 @@ def _compacted_days(spark: SparkSession, table: str) -> dict[str, str]:
     return days
 
 
+def _with_parts(rows: DataFrame) -> DataFrame:
+    known = [F.col(c) if c in rows.columns else F.lit(None).cast(t).alias(c) for c, t in zip(PART_COLUMNS, ["double", "long"])]
+    return rows.select(*SNAPSHOT_ALL, *known)
+
+
+def _merge_parts(rows: DataFrame) -> DataFrame:
+    """One row per run and key: sums and counts of its batches added up, or the latest batch's
+    mean where they aren't known.  Filters on the key's columns still reach the scan."""
+    keys = ["snapshot_date", "run_id", "row_key", "snapshot_ms", "movie_id", "time"]
+    merged = rows.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"), F.max_by("mean_rating", "batch_id").alias("_latest"),
+                                     *[F.sum(c).alias(c) for c in PART_COLUMNS])
+    mean = F.coalesce(F.col("rating_sum") / F.col("rating_count"), F.col("_latest"))
+    return merged.withColumn("mean_rating", mean).select(*SNAPSHOT_ALL, *PART_COLUMNS)
+
+
 def read_snapshots(spark: SparkSession, table: str) -> DataFrame:
-    """All stored snapshot rows, compacted days read from their newest committed version."""
-    days = _compacted_days(spark, table)
-    batches = spark.read.option("basePath", table).parquet(table)
-    batches = batches.where(~F.col("snapshot_date").cast("string").isin(list(days))) if days else batches
-    out = batches.select(*SNAPSHOT_ALL)
-    for day, path in sorted(days.items()):
-        compacted = spark.read.parquet(path).withColumn("snapshot_date", F.lit(dt.date.fromisoformat(day)))
-        out = out.unionByName(compacted.select(*SNAPSHOT_ALL))
-    return out
+    """All stored snapshot rows: each compacted day's newest version, and every batch that it
+    doesn't cover.  A version covers a run's batches up to the last one that it has rows of."""
+    out = _with_parts(spark.read.option("basePath", table).parquet(table))
+    compacted = [_with_parts(spark.read.parquet(path).withColumn("snapshot_date", F.lit(dt.date.fromisoformat(day))))
+                 for day, path in sorted(_compacted_days(spark, table).items())]
+    if compacted:
+        versions = reduce(DataFrame.unionByName, compacted)
+        last = versions.groupBy("snapshot_date", "run_id").agg(F.max("batch_id").alias("last")).collect()
+        for row in last:
+            out = out.where(~((F.col("snapshot_date") == F.lit(row.snapshot_date)) & (F.col("run_id") == row.run_id)
+                              & (F.col("batch_id") <= row.last)))
+        out = out.unionByName(versions)
+    return _merge_parts(out)
 
 
 ROWS_PER_FILE = 4_000_000
@@ -64,6 +87,6 @@ def compact_day(spark: SparkSession, snapshots: DataFrame, table: str, day: dt.d
     day_rows = snapshots.where(F.col("snapshot_date") == F.lit(day))
     if files is None:
         files = max(1, -(-day_rows.count() // ROWS_PER_FILE))
-    rows = current_state(day_rows)
+    rows = current_state(day_rows, [c for c in [*SNAPSHOT_ALL, *PART_COLUMNS] if c in day_rows.columns and c != "row_key"])
     target = f"{table.rstrip('/')}/{COMPACTED}/snapshot_date={day.isoformat()}"
     return write_version(rows.drop("snapshot_date").repartition(files), target)

@@ -8,6 +8,8 @@ is undecodable and is set aside rather than guessed at.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +29,21 @@ _ONE_OBJECT = r"\A[ \t\n\r]*\{(?s:.*)\}[ \t\n\r]*\z"
 MESSAGE_FIELDS = ["user_id", "movie_id", "rating", "ts"]
 
 
-def decodable(value: str | Column = "value") -> tuple[Column, Column]:
-    """(decodable flag, parsed struct) for a binary message value."""
+def _one_object(text: Column) -> Column:
+    """True if the text is a single JSON object.  The reader stops at the end of a value, so
+    text after it only shows when the value stands inside of an array and of an object."""
+    in_array, in_object = F.concat(F.lit("["), text, F.lit("]")), F.concat(F.lit('{"v":'), text, F.lit("}"))
+    return (text.rlike(_ONE_OBJECT) & (F.json_array_length(in_array) == 1)
+            & (F.size(F.json_object_keys(in_object)) == 1))
+
+
+def decodable(value: str | Column = "value", fields: Sequence[str] = MESSAGE_FIELDS) -> tuple[Column, Column]:
+    """(decodable flag, parsed struct) for a binary message value, judged by ``fields`` alone."""
     raw = F.col(value) if isinstance(value, str) else value
     text = raw.cast("string")
-    parsed = F.from_json(text, f"{MESSAGE_DDL}, {_CORRUPT} STRING", STRICT_JSON)
-    ok = (raw.isNotNull() & F.is_valid_utf8(text) & text.rlike(_ONE_OBJECT)
+    kinds = dict(x.split() for x in MESSAGE_DDL.split(","))
+    parsed = F.from_json(text, ", ".join(f"{f} {kinds[f]}" for f in fields) + f", {_CORRUPT} STRING", STRICT_JSON)
+    ok = (raw.isNotNull() & F.is_valid_utf8(text) & _one_object(text)
           & parsed.isNotNull() & parsed[_CORRUPT].isNull())
     return F.coalesce(ok, F.lit(False)), parsed
 
@@ -46,6 +57,16 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
                     *[F.when(F.col("decodable"), F.col("_msg")[f]).alias(f) for f in MESSAGE_FIELDS]))
 
 
+def decode_ratings(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Messages that rate a film, with ``keep``, movie_id, rating, user_id and ts.  Only the film
+    and the rating must be right; a user id or time that isn't an integer is NULL."""
+    ok, parsed = decodable("value", ["movie_id", "rating"])
+    others = {f: decodable("value", [f]) for f in ("user_id", "ts")}
+    rows = messages.select(*keep, ok.alias("decodable"), parsed["movie_id"].alias("movie_id"), parsed["rating"].alias("rating"),
+                           *[F.when(fine, found[f]).alias(f) for f, (fine, found) in others.items()])
+    return valid_rating_messages(rows).drop("decodable")
+
+
 def valid_rating_messages(decoded: DataFrame) -> DataFrame:
     """Decoded messages that carry an integer film id and a finite numeric rating."""
     r = F.col("rating")

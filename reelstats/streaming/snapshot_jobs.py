@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelstats.functions import snapshot_row_key
-from reelstats.operators.snapshots import SNAPSHOT_ALL, current_state
-from reelstats.sources.snapshots import read_snapshots
+from reelstats.operators.snapshots import SNAPSHOT_ALL, run_keyed_state
 from reelstats.sources.tables import write_partitions
 from reelstats.streaming.runner import run
 
@@ -17,42 +14,22 @@ SNAPSHOT_SCHEMA = ("row_key STRING, snapshot_ms BIGINT, movie_id BIGINT, mean_ra
                    "snapshot_date DATE, run_id STRING, batch_id BIGINT")
 
 
-def _record_run_starts(spark: SparkSession, batch: DataFrame, runs: str) -> DataFrame:
-    """Start time per run: the earliest snapshot seen for it, recorded once per run."""
-    seen = batch.groupBy("run_id").agg(F.min("snapshot_ms").alias("start_ms"))
-    try:
-        new = seen.join(spark.read.parquet(runs).select("run_id"), "run_id", "left_anti")
-    except AnalysisException:
-        new = seen
-    new = new.persist()
-    if not new.isEmpty():
-        write_partitions(new, runs, ["run_id"])
-    new.unpersist()
-    return spark.read.parquet(runs)
-
-
 def upsert_run_keyed(spark: SparkSession, source: str, table: str, checkpoint: str, fmt: str = "parquet",
                      max_files_per_trigger: int = 1_000, trigger: str | None = None) -> StreamingQuery | None:
-    """Write stored per-batch rows into ``table`` keyed by their run's start time.  Each
-    micro-batch of the replay lands in its own (snapshot_date, run_id, replay_batch)
-    partition, so a retried micro-batch replaces exactly its rows; reading through
-    ``current_state`` resolves every row key to its latest stored batch, so a film keeps
-    one row per run and films absent from a batch keep theirs."""
+    """Write stored per-batch rows into ``table``, which keeps one row per run and film when
+    read through :func:`run_keyed_current`.  Each micro-batch lands in its own (snapshot_date,
+    run_id, replay_batch) partition, so a retried one replaces exactly its rows, and neither
+    their order nor the first file seen of a run matters."""
     stream = (spark.readStream.schema(SNAPSHOT_SCHEMA).format(fmt)
               .option("maxFilesPerTrigger", max_files_per_trigger).load(source))
-    runs = table.rstrip("/") + "_runs"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        starts = _record_run_starts(spark, batch, runs)
-        keyed = (batch.join(starts, "run_id")
-                 .withColumn("row_key", snapshot_row_key("start_ms", "movie_id"))
-                 .select(*SNAPSHOT_ALL, F.lit(batch_id).cast("long").alias("replay_batch")))
-        write_partitions(keyed, table, ["snapshot_date", "run_id", "replay_batch"])
+        rows = batch.select(*SNAPSHOT_ALL, F.lit(batch_id).cast("long").alias("replay_batch"))
+        write_partitions(rows, table, ["snapshot_date", "run_id", "replay_batch"])
 
     return run(stream.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def run_keyed_current(spark: SparkSession, table: str) -> DataFrame:
-    """One row per (run, film): the row key and the film's latest batch time and mean."""
-    state = current_state(read_snapshots(spark, table))
-    return state.select("run_id", "row_key", "movie_id", "snapshot_ms", "mean_rating")
+    """One row per (run, film): a key with the run's start time, and the film's latest batch."""
+    return run_keyed_state(spark.read.parquet(table))

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelstats.functions import floor_ms, snapshot_row_key, utc_date
+from reelstats.functions import floor_ms, utc_date
 from reelstats.operators.messages import (BATCH_MS, batch_means, drop_blocked, first_deliveries, inspect_messages,
                                           sliding_window_means)
 from reelstats.operators.snapshots import snapshot_rows
-from reelstats.sources.snapshots import write_batch
+from reelstats.sources.snapshots import PART_COLUMNS, write_batch
 from reelstats.sources.tables import write_partitions
-from reelstats.sources.topic import decodable, decode_messages, read_topic_stream, valid_rating_messages
+from reelstats.sources.topic import decodable, decode_messages, decode_ratings, read_topic_stream
 from reelstats.streaming.runner import run, run_id_for, with_state_partitions
 
 QUARANTINE_COLUMNS = ["partition", "offset", "value"]
@@ -27,57 +26,32 @@ def _quarantine(decoded: DataFrame, batch_id: int, path: str) -> None:
     write_partitions(bad, path, ["batch_id"])
 
 
-def run_start_ms(spark: SparkSession, runs: str, run_id: str, means: DataFrame) -> int:
-    """The start time of a run: recorded by its first batch (the batch's earliest
-    snapshot time) in the small ``runs`` table, and read back by every later batch."""
-    try:
-        row = spark.read.parquet(runs).where(F.col("run_id") == run_id).first()
-    except AnalysisException:
-        row = None
-    if row is not None:
-        return int(row.start_ms)
-    start = means.agg(F.min("_batch_ms")).first()[0]
-    first = spark.createDataFrame([(run_id, int(start))], "run_id STRING, start_ms BIGINT")
-    write_partitions(first, runs, ["run_id"])
-    return int(start)
-
-
 def hot_movies_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str, run_id: str,
-                     batch_time: str = "arrival", key_time: str = "batch") -> None:
-    """One micro-batch: per-film mean within the batch, written as snapshot rows.
+                     batch_time: str = "arrival") -> None:
+    """One micro-batch: the ratings of each film and interval, written as snapshot rows with
+    their sum and count.  An interval may span micro-batches; ``read_snapshots`` adds up its
+    parts, so its mean doesn't depend on where Spark cut the topic.
 
     ``batch_time="arrival"`` (replay) assigns messages to the epoch-aligned 3-second
     interval of their timestamp; ``"trigger"`` uses the batch's own time, captured as a
-    column before ``foreachBatch`` so a retried batch reuses it.  ``key_time="batch"``
-    keys rows by their batch time, keeping every batch's row; ``"run"`` keys every write
-    of a run by the run's start time, so a film's newer batch overwrites its row (read
-    the table through ``current_state``) and films absent from a batch keep theirs."""
+    column before ``foreachBatch`` so a retried batch reuses it."""
     start_ms = floor_ms("timestamp", BATCH_MS) if batch_time == "arrival" else F.unix_millis("_trigger_time")
-    decoded = decode_messages(batch.withColumn("_batch_ms", start_ms),
-                              keep=(*QUARANTINE_COLUMNS, "_batch_ms")).persist()
+    batch = batch.persist()
     try:
-        _quarantine(decoded, batch_id, quarantine)
-        means = (valid_rating_messages(decoded).groupBy("_batch_ms", "movie_id")
-                 .agg(F.avg("rating").alias("mean_rating")))
-        rows = snapshot_rows(means, ms="_batch_ms")
-        if key_time == "run":
-            means = means.persist()
-            start = run_start_ms(batch.sparkSession, table.rstrip("/") + "_runs", run_id, means)
-            rows = (snapshot_rows(means, ms="_batch_ms")
-                    .withColumn("row_key", snapshot_row_key(F.lit(start), "movie_id")))
+        _quarantine(decode_messages(batch, keep=QUARANTINE_COLUMNS), batch_id, quarantine)
+        means = batch_means(batch, start_ms)
+        rows = snapshot_rows(means, ms="batch_start_ms", keep=PART_COLUMNS)
         rows = (rows
                 .withColumn("snapshot_date", utc_date(F.floor(F.col("snapshot_ms") / 1000)))
                 .withColumn("run_id", F.lit(run_id)).withColumn("batch_id", F.lit(batch_id).cast("long")))
         write_batch(rows, table)
-        means.unpersist()
     finally:
-        decoded.unpersist()
+        batch.unpersist()
 
 
 def hot_movies_stream(spark: SparkSession, source: str, table: str, checkpoint: str, fmt: str = "parquet",
                       batch_time: str = "arrival", run_id: str | None = None, options: dict | None = None,
-                      max_per_trigger: int | None = None, key_time: str = "batch",
-                      trigger: str | None = None) -> StreamingQuery | None:
+                      max_per_trigger: int | None = None, trigger: str | None = None) -> StreamingQuery | None:
     """Consume the topic from the earliest offset and write each micro-batch's per-film
     means to the snapshot table (partitioned by snapshot_date, run_id, batch_id).
     Undecodable messages go to ``<table>_quarantine`` with partition and offset."""
@@ -87,7 +61,7 @@ def hot_movies_stream(spark: SparkSession, source: str, table: str, checkpoint:
         stream = stream.withColumn("_trigger_time", F.current_timestamp())
     quarantine = table.rstrip("/") + "_quarantine"
     writer = stream.writeStream.foreachBatch(
-        lambda df, bid: hot_movies_batch(df, bid, table, quarantine, run_id, batch_time, key_time))
+        lambda df, bid: hot_movies_batch(df, bid, table, quarantine, run_id, batch_time))
     return run(writer, checkpoint, trigger)
 
 
@@ -137,8 +111,7 @@ def running_mean(spark: SparkSession, source: str, table: str, checkpoint: str,
     """Running (sum, count) per film over the whole stream, kept in the checkpointed state
     store; each micro-batch appends the films it changed, partitioned by batch id."""
     spark = with_state_partitions(spark, state_partitions)
-    decoded = valid_rating_messages(decode_messages(read_topic_stream(spark, source, fmt, options, max_per_trigger),
-                                                    keep=()))
+    decoded = decode_ratings(read_topic_stream(spark, source, fmt, options, max_per_trigger), keep=())
     totals = decoded.groupBy("movie_id").agg(F.sum("rating").alias("rating_sum"),
                                              F.count(F.lit(1)).alias("rating_count"))
 
@@ -162,11 +135,11 @@ def event_time_window_means(spark: SparkSession, source: str, table: str, checkp
                             trigger: str | None = None, state_partitions: int | None = None) -> StreamingQuery | None:
     """Per-film mean in event-time windows of the decoded ``ts``; a window is emitted once
     the watermark (latest event time minus ``watermark``) passes its end, and later events
-    for it are dropped.  Windows still open when the stream stops stay in the state."""
+    for it are dropped.  Windows still open when the stream stops stay in the state.  Times outside the years
+    1 to 9999 are no event times; such messages are left out."""
     spark = with_state_partitions(spark, state_partitions)
-    decoded = valid_rating_messages(decode_messages(read_topic_stream(spark, source, fmt, options, max_per_trigger),
-                                                    keep=()))
-    events = decoded.where(F.col("ts").isNotNull()).withColumn("event_time", F.timestamp_seconds("ts"))
+    decoded = decode_ratings(read_topic_stream(spark, source, fmt, options, max_per_trigger), keep=())
+    events = decoded.where(utc_date("ts").isNotNull()).withColumn("event_time", F.timestamp_seconds("ts"))
     means = (events.withWatermark("event_time", watermark)
              .groupBy(F.window("event_time", window).alias("w"), "movie_id")
              .agg(F.count(F.lit(1)).alias("rating_count"), F.avg("rating").alias("mean_rating"))
@@ -199,6 +172,13 @@ def batch_mean_stream(spark: SparkSession, source: str, table: str, checkpoint:
     return run(stream.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
+def read_batch_means(spark: SparkSession, table: str) -> DataFrame:
+    """Per-film sum, count and mean of every batch, its parts from all micro-batches added up."""
+    parts = spark.read.parquet(table).groupBy("batch_start_ms", "movie_id")
+    return (parts.agg(F.sum("rating_sum").alias("rating_sum"), F.sum("rating_count").alias("rating_count"))
+            .withColumn("mean_rating", F.col("rating_sum") / F.col("rating_count")))
+
+
 def dedupe_stream(spark: SparkSession, source: str, table: str, checkpoint: str, fmt: str = "parquet",
                   options: dict | None = None, max_per_trigger: int | None = None,
                   trigger: str | None = None) -> StreamingQuery | None:
@@ -231,8 +211,7 @@ def windowed_top_n_stream(spark: SparkSession, source: str, blocklist: DataFrame
     micro-batch, where the window is ranked.  Windows still open when the stream stops
     are not reported."""
     spark = with_state_partitions(spark, state_partitions)
-    decoded = valid_rating_messages(decode_messages(read_topic_stream(spark, source, fmt, options, max_per_trigger),
-                                                    keep=("timestamp",)))
+    decoded = decode_ratings(read_topic_stream(spark, source, fmt, options, max_per_trigger), keep=("timestamp",))
     counts = (drop_blocked(decoded, blocklist).withWatermark("timestamp", watermark)
               .groupBy(F.window("timestamp", length).alias("w"), "movie_id")
               .agg(F.count(F.lit(1)).alias("message_count"), F.avg("rating").alias("mean_rating")))

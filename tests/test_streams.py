@@ -92,19 +92,16 @@ def test_file_ingest_reads_each_file_once_across_restarts(spark, scratch):
     assert pd.Series(spark.read.parquet(table).select("batch_id").toPandas().batch_id).nunique() == 2
 
 
-def test_run_keyed_mode_keeps_one_row_per_film_per_run(spark, scratch):
-    from reelstats.operators.snapshots import current_state
-    topic = f"{scratch}/topic"
+def test_run_keyed_state_keeps_one_row_per_film_per_run(spark, scratch):
+    from reelstats.operators.snapshots import run_keyed_state
+    topic, table = f"{scratch}/topic", f"{scratch}/table"
     land_topic_file(spark, topic, "b0", BATCH0)
     land_topic_file(spark, topic, "b1", BATCH1, first_offset=10)
-    for key_time, expected in [("batch", 3), ("run", 2)]:
-        table, ckpt = f"{scratch}/{key_time}", f"{scratch}/{key_time}_ckpt"
-        TJ.hot_movies_stream(spark, f"{topic}/*", table, ckpt, max_per_trigger=1, key_time=key_time)
-        state = current_state(read_snapshots(spark, table)).collect()
-        assert len(state) == expected
-        if key_time == "run":
-            assert sorted((r.movie_id, r.mean_rating) for r in state) == [(7, 4.0), (195, 4.0)]
-            assert {r.row_key for r in state} == {f"{T0:015d}-01-7", f"{T0:015d}-01-195"}
+    TJ.hot_movies_stream(spark, f"{topic}/*", table, f"{scratch}/ckpt", max_per_trigger=1)
+    assert read_snapshots(spark, table).count() == 3
+    state = run_keyed_state(read_snapshots(spark, table)).collect()
+    assert sorted((r.movie_id, r.mean_rating) for r in state) == [(7, 4.0), (195, 4.0)]
+    assert {r.row_key for r in state} == {f"{T0:015d}-01-7", f"{T0:015d}-01-195"}
 
 
 def test_event_time_windows_close_after_the_watermark_and_drop_late_events(spark, scratch):
