@@ -70,6 +70,8 @@ def estimate(patterns: dict[str, int], rounds: int = 100) -> dict[str, float]:
 
     Starts from trust in every "bad", then takes turns at each labeller's habits with good and
     bad documents and at the documents, until neither changes."""
+    if not patterns:
+        return {}
     names = list(patterns)
     weight = np.array([patterns[x] for x in names], float)
     cast = np.array([[[v == x for x in "gb-"] for v in name] for name in names], float)  # pattern, labeller, vote
