@@ -17,6 +17,7 @@ from reelstats.operators import catalog as C
 from reelstats.schemas import RATINGS_DDL, TAGS_DDL
 from reelstats.session import read_table, work_area
 from reelstats.sources import delimited as D
+from reelstats.sources.tables import write_partitions
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
@@ -120,8 +121,11 @@ def read_ingested(spark: SparkSession, table: str, status: str, columns: Sequenc
 
 
 def _ingest(spark: SparkSession, parsed: DataFrame, table: str, columns: list[str], policy: str, what: str):
-    if policy == "fail":  # before an earlier table is replaced
-        D.raise_on_malformed(parsed.where(~F.col("_valid")).count(), what)
+    if policy == "fail":
+        bad = parsed.where(~F.col("_valid"))
+        if count := bad.count():  # for inspection; rows accepted earlier stay
+            write_partitions(bad.drop("_valid").withColumn("status", F.lit(QUARANTINED)), table, ["status"])
+        D.raise_on_malformed(count, what)
     write_ingested(parsed, table)
     if policy == "keep":
         every = spark.read.parquet(table)
