@@ -120,3 +120,28 @@ def orphan_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("row_count"),
                      F.count(F.when(is_valid_rating(), F.lit(1))).alias("valid_count")))
     return per_film.join(movies.select("movie_id"), "movie_id", "left_anti")
+
+
+def user_retention(ratings: DataFrame) -> DataFrame:
+    """Per year in which users first rated and year since: the cohort's users, those who rated
+    in that year, and their share.  A user's rows shrink to a set of years before anything is
+    counted, so very active users cost no more than others."""
+    known = valid_ratings(ratings).where(F.col("ts").isNotNull() & (F.col("ts") != 0))
+    years = known.select("user_id", utc_year("ts").alias("year")).where(F.col("year").isNotNull())
+    users = years.groupBy("user_id").agg(F.min("year").alias("cohort_year"), F.collect_set("year").alias("years"))
+    active = users.select("cohort_year", F.explode("years").alias("year")).groupBy("cohort_year", "year").agg(
+        F.count(F.lit(1)).alias("active_users"))
+    first = active.where("year = cohort_year").select("cohort_year", F.col("active_users").alias("cohort_users"))
+    return active.join(first, "cohort_year").select(
+        "cohort_year", "year", "cohort_users", "active_users", (F.col("active_users") / F.col("cohort_users")).alias("retention"))
+
+
+def blocklist_impact(ratings: DataFrame, blocklist: DataFrame) -> DataFrame:
+    """Films that blocked users rated: all and blocked ratings, and the mean with and without them."""
+    blocked = blocklist.select("user_id").distinct().withColumn("_blocked", F.lit(True))
+    rows = valid_ratings(ratings).select("user_id", "movie_id", "rating").join(blocked, "user_id", "left")
+    return (rows.groupBy("movie_id")
+            .agg(F.count(F.lit(1)).alias("rating_count"), F.count("_blocked").alias("blocked_count"),
+                 F.avg("rating").alias("mean_rating"),
+                 F.avg(F.when(F.col("_blocked").isNull(), F.col("rating"))).alias("clean_mean_rating"))
+            .where("blocked_count > 0"))

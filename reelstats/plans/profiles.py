@@ -145,3 +145,30 @@ def ratings_yearly_table(spark: SparkSession, tables_dir: str, table: str | None
     rows = _ratings(spark, tables_dir).withColumn("year", utc_year("ts"))
     write_partitions(rows, table, ["year"])
     return spark.read.parquet(table).select("user_id", "movie_id", "rating", "ts", F.col("year").cast("int"))
+
+
+USER_RETENTION_SQL = f"""
+WITH y AS (SELECT DISTINCT user_id, CAST(year(epoch_ms(ts * 1000)) AS INT) AS year FROM ratings
+           WHERE {VALID} AND ts IS NOT NULL AND ts <> 0),
+c AS (SELECT user_id, min(year) AS cohort_year FROM y GROUP BY user_id),
+n AS (SELECT cohort_year, count(*) AS cohort_users FROM c GROUP BY cohort_year)
+SELECT cohort_year, year, cohort_users, count(*) AS active_users, count(*) / any_value(cohort_users) AS retention
+FROM y JOIN c USING (user_id) JOIN n USING (cohort_year) GROUP BY cohort_year, year, cohort_users
+"""
+
+BLOCKLIST_IMPACT_SQL = f"""
+WITH r AS (SELECT movie_id, rating, user_id IN (SELECT user_id FROM blocklist) AS blocked FROM ratings WHERE {VALID})
+SELECT movie_id, count(*) AS rating_count, count(*) FILTER (blocked) AS blocked_count, avg(rating) AS mean_rating,
+       avg(rating) FILTER (NOT blocked) AS clean_mean_rating
+FROM r GROUP BY movie_id HAVING count(*) FILTER (blocked) > 0
+"""
+
+
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many users of each starting year still rate films in later years."""
+    return P.user_retention(_ratings(spark, tables_dir))
+
+
+def blocklist_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far blocked users' ratings move each film's mean."""
+    return P.blocklist_impact(_ratings(spark, tables_dir), read_table(spark, tables_dir, "blocklist"))

@@ -27,6 +27,8 @@ CASES = [
     (profiles, "dedupe_ratings", "DEDUPE_RATINGS_SQL", False),
     (profiles, "upsert_latest_ratings", "UPSERT_LATEST_RATINGS_SQL", False),
     (profiles, "ratings_yearly_table", "RATINGS_YEARLY_TABLE_SQL", False),
+    (profiles, "user_retention", "USER_RETENTION_SQL", False),
+    (profiles, "blocklist_impact", "BLOCKLIST_IMPACT_SQL", False),
     (catalog, "clean_movies", "CLEAN_MOVIES_SQL", False),
     (catalog, "duplicate_catalog_ids", "DUPLICATE_CATALOG_IDS_SQL", False),
     (catalog, "genre_vocabulary_check", "GENRE_VOCABULARY_CHECK_SQL", False),
