@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelstats.functions import snapshot_row_key, utc_date
 from reelstats.operators.recommend import pair_similarity
 from reelstats.operators.snapshots import run_keyed_state
-from reelstats.plans import models, profiles, reports
+from reelstats.plans import profiles, reports
 from reelstats.sources.delimited import parse_delimited
 from reelstats.sources.snapshots import compact_day, read_snapshots
 from reelstats.sources.text import scan_lines
