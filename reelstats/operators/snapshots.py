@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions import snapshot_row_key, utc_datetime_text
+from reelstats.operators.messages import BATCH_MS, batch_means
 from reelstats.schemas import SNAPSHOT_COLUMNS
 
 SNAPSHOT_ALL = SNAPSHOT_COLUMNS + ["snapshot_date", "run_id", "batch_id"]
@@ -120,3 +121,23 @@ def run_keyed_state(snapshots: DataFrame) -> DataFrame:
     return (latest.join(starts, "run_id")
             .select("run_id", snapshot_row_key("run_start_ms", "movie_id").alias("row_key"), "movie_id",
                     "w.snapshot_ms", "w.mean_rating"))
+
+
+def replace_run(snapshots: DataFrame, messages: DataFrame, run_id: str) -> DataFrame:
+    """Snapshot rows without those of a faulty run, plus the means of the messages from the
+    run's period, marked ``repaired``.  Rows of other runs win over recomputed ones with the
+    same key.  Without rows of that run nothing changes."""
+    if "repaired" not in snapshots.columns:
+        snapshots = snapshots.withColumn("repaired", F.lit(False))
+    columns = [*SNAPSHOT_COLUMNS, "run_id", "repaired"]
+    kept = collapse_copies(snapshots.where(F.col("run_id") != run_id)).select(*columns)
+    first, last = (snapshots.where(F.col("run_id") == run_id)
+                   .agg(F.min("snapshot_ms"), F.max("snapshot_ms")).first())
+    if first is None:
+        return kept
+    start, end = first // BATCH_MS * BATCH_MS, (last // BATCH_MS + 1) * BATCH_MS
+    period = messages.where((F.col("timestamp") >= F.timestamp_millis(F.lit(start)))
+                            & (F.col("timestamp") < F.timestamp_millis(F.lit(end))))
+    rows = (snapshot_rows(batch_means(period), ms="batch_start_ms")
+            .select("*", F.lit(f"{run_id}-repaired").alias("run_id"), F.lit(True).alias("repaired")))
+    return kept.unionByName(rows.join(kept.select("row_key"), "row_key", "left_anti"))

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from reelstats.operators import snapshots as S
 from reelstats.session import read_table, work_area
+from reelstats.plans.messages import DECODED
 from reelstats.sources.snapshots import compact_day
+from reelstats.sources.tables import committed_versions, read_current, write_version
 
 SNAPSHOT_ROWS_SQL = """
 SELECT lpad(CAST(ts * 1000 AS VARCHAR), 15, '0') || '-01-' || CAST(movie_id AS VARCHAR) AS row_key,
@@ -74,6 +76,20 @@ SELECT row_key, snapshot_ms, movie_id, mean_rating, time, snapshot_date, run_id,
 WHERE k = 1
 """
 
+SNAPSHOT_BACKFILL_SQL = f"""
+WITH {DECODED},
+p AS (SELECT min(snapshot_ms) // 3000 * 3000 AS lo, max(snapshot_ms) // 3000 * 3000 + 3000 AS hi
+      FROM hot_snapshots WHERE run_id = 'run-legacy'),
+kept AS (SELECT DISTINCT ON (row_key) row_key, snapshot_ms, movie_id, mean_rating, time, false AS repaired
+         FROM hot_snapshots WHERE run_id <> 'run-legacy'),
+b AS (SELECT CAST(floor(epoch_ms(timestamp) / 3000) * 3000 AS BIGINT) AS snapshot_ms, movie_id, avg(rating) AS m
+      FROM v, p WHERE epoch_ms(timestamp) >= lo AND epoch_ms(timestamp) < hi GROUP BY ALL),
+n AS (SELECT lpad(CAST(snapshot_ms AS VARCHAR), 15, '0') || '-01-' || CAST(movie_id AS VARCHAR) AS row_key,
+             snapshot_ms, movie_id, m AS mean_rating, strftime(epoch_ms(snapshot_ms), '%Y-%m-%d %H:%M:%S') AS time,
+             true AS repaired FROM b)
+SELECT * FROM kept UNION ALL SELECT * FROM n WHERE row_key NOT IN (SELECT row_key FROM kept)
+"""
+
 
 def _snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "hot_snapshots")
@@ -133,3 +149,14 @@ def snapshot_compaction(spark: SparkSession, tables_dir: str, day: dt.date = dt.
     version = compact_day(spark, _snapshots(spark, tables_dir), table, day)
     rows = spark.read.parquet(version).withColumn("snapshot_date", F.lit(day))
     return rows.select(*S.SNAPSHOT_ALL)
+
+
+def snapshot_backfill(spark: SparkSession, tables_dir: str, run_id: str = "run-legacy",
+                      table: str | None = None) -> DataFrame:
+    """Repair the snapshot table after a faulty run: its rows are replaced by means recomputed
+    from the topic.  The repaired table is a new version of ``table``, so readers see the old
+    rows or the repaired ones, and a later repair starts from it."""
+    table = table or work_area(spark, "repaired_snapshots")
+    stored = read_current(spark, table) if committed_versions(spark, table) else _snapshots(spark, tables_dir)
+    write_version(S.replace_run(stored, read_table(spark, tables_dir, "rating_messages"), run_id), table)
+    return read_current(spark, table).select(*S.SNAPSHOT_COLUMNS, "repaired")

@@ -4,17 +4,23 @@ trigger, and the job's output table is returned."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstats.operators.profiles import RATING_COLUMNS
+from reelstats.operators.snapshots import snapshot_range
+from reelstats.plans.logs import INGEST_MOVIES_SQL
 from reelstats.plans.messages import (DECODED, STREAM_BATCH_MEAN_SQL, STREAM_BLOCKLIST_FILTER_SQL,
                                       STREAM_DEDUPE_MESSAGES_SQL, STREAM_INSPECT_MESSAGES_SQL, STREAM_RUNNING_MEAN_SQL,
                                       STREAM_SLIDING_HOT_MOVIES_SQL, STREAM_SUBSCRIBE_SQL)
+from reelstats.plans.profiles import CURRENT_RATING_BUCKETS, upsert_latest_ratings
 from reelstats.session import read_table, work_area
-from reelstats.sources.snapshots import read_snapshots
+from reelstats.sources.snapshots import compact_day, read_snapshots
 from reelstats.sources.topic import encode_messages, publish
 from reelstats.streaming import topic_jobs as TJ
+from reelstats.streaming.catalog_jobs import refresh_catalog
 
 HOT_MOVIES_STREAM_SQL = f"""
 WITH {DECODED},
@@ -31,6 +37,28 @@ SELECT partition, "offset", timestamp, CAST(timestamp AS DATE) AS message_date,
        user_id, movie_id, rating, ts FROM d
 """
 
+HOT_MOVIE_HISTORY_SQL = f"""
+SELECT * FROM ({HOT_MOVIES_STREAM_SQL}) WHERE movie_id = 17 AND snapshot_ms BETWEEN 1777878000000 AND 1777881601000
+ORDER BY row_key
+"""
+
+MERGE_TOPIC_INTO_RATINGS_SQL = f"""
+WITH {DECODED},
+every AS (SELECT user_id, movie_id, rating, ts FROM ratings
+          WHERE movie_id IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating) AND NOT isinf(rating)
+          UNION ALL SELECT user_id, movie_id, rating, ts FROM d
+          WHERE decodable AND user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL AND NOT isinf(rating)),
+k AS (SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC NULLS LAST, rating DESC) AS k FROM every)
+SELECT user_id, movie_id, rating, ts FROM k WHERE k = 1
+"""
+
+STREAM_CATALOG_REFRESH_SQL = f"""
+WITH e AS (SELECT m.*, l.file_mtime, l.line_id FROM ({INGEST_MOVIES_SQL}) m JOIN log_lines l USING (file_name, line_no)),
+k AS (SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY file_mtime DESC, file_name DESC, line_no DESC,
+                                   line_id DESC) AS k FROM e)
+SELECT movie_id, raw_title, genres FROM k WHERE k = 1
+"""
+
 
 __all__ = ["STREAM_RUNNING_MEAN_SQL", "STREAM_SUBSCRIBE_SQL", "HOT_MOVIES_STREAM_SQL", "ARCHIVE_MESSAGES_SQL",
            "STREAM_BATCH_MEAN_SQL", "STREAM_BLOCKLIST_FILTER_SQL", "STREAM_DEDUPE_MESSAGES_SQL",
@@ -129,3 +157,34 @@ def stream_sliding_hot_movies(spark: SparkSession, tables_dir: str) -> DataFrame
     TJ.sliding_window_stream(spark, topic_source(tables_dir), f"{area}/windows", f"{area}/checkpoint",
                              state_partitions=spark.sparkContext.defaultParallelism)
     return TJ.read_sliding_windows(spark, f"{area}/windows")
+
+
+def hot_movie_history(spark: SparkSession, tables_dir: str, movie_id: int = 17, start_ms: int = 1777878000000,
+                      end_ms: int = 1777881600000, slack_ms: int = 1000, table: str | None = None) -> DataFrame:
+    """Stream the topic into a snapshot table, compact the days that the range touches, and
+    read one film's per-batch means in that range back from the table."""
+    area = work_area(spark, "hot_movie_history")
+    table = table or f"{area}/snapshots"
+    TJ.hot_movies_stream(spark, topic_source(tables_dir), table, f"{area}/checkpoint")
+    day, last = (dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc).date() for ms in (start_ms, end_ms + slack_ms))
+    while day <= last:
+        compact_day(spark, read_snapshots(spark, table), table, day)
+        day += dt.timedelta(days=1)
+    return snapshot_range(read_snapshots(spark, table), start_ms, end_ms, movie_id, slack_ms)
+
+
+def merge_topic_into_ratings(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """The current-ratings table of the rating log, brought up to date with the rating topic."""
+    area = work_area(spark, "live_ratings")
+    table = table or f"{area}/ratings"
+    upsert_latest_ratings(spark, tables_dir, table)
+    TJ.merge_ratings(spark, topic_source(tables_dir), table, f"{area}/checkpoint", CURRENT_RATING_BUCKETS)
+    return spark.read.parquet(table).select(*RATING_COLUMNS)
+
+
+def stream_catalog_refresh(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """The film catalog after all catalog lines: the last entry of each film."""
+    area = work_area(spark, "catalog_refresh")
+    table = table or f"{area}/catalog"
+    refresh_catalog(spark, topic_source(tables_dir, "log_lines"), table, f"{area}/checkpoint")
+    return spark.read.parquet(table).select("movie_id", "raw_title", "genres")

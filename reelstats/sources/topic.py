@@ -81,10 +81,19 @@ def encode_messages(rows: DataFrame) -> DataFrame:
                        F.to_json(F.struct(*MESSAGE_FIELDS)).cast("binary").alias("value"))
 
 
-def decode_published(messages: DataFrame) -> DataFrame:
+def topic_rows(messages: DataFrame, topic: str, batch_id: int) -> DataFrame:
+    """Encoded messages with the columns of the topic source, for a folder that stands in for
+    a topic.  Offsets grow from one micro-batch to the next."""
+    in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return messages.select(F.lit(topic).alias("topic"), F.spark_partition_id().alias("partition"),
+                           (F.lit(batch_id << 33) + in_task).alias("offset"), F.current_timestamp().alias("timestamp"),
+                           "key", "value", F.lit(batch_id).cast("long").alias("batch_id"))
+
+
+def decode_published(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Lenient decoding for our own published values: non-finite ratings round-trip."""
     parsed = F.from_json(F.col("value").cast("string"), MESSAGE_DDL, {"allowNonNumericNumbers": "true"})
-    return messages.select(*[parsed[f].alias(f) for f in MESSAGE_FIELDS])
+    return messages.select(*keep, *[parsed[f].alias(f) for f in MESSAGE_FIELDS])
 
 
 # Default size of one micro-batch when a backlog is read: Kafka offsets, or replayed files.

@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from reelstats.functions import floor_ms, utc_date
 from reelstats.operators.messages import (BATCH_MS, batch_means, drop_blocked, first_deliveries, inspect_messages,
                                           sliding_window_means)
+from reelstats.operators.profiles import RATING_COLUMNS, latest_ratings, merge_latest_ratings
 from reelstats.operators.snapshots import snapshot_rows
 from reelstats.sources.snapshots import PART_COLUMNS, write_batch
-from reelstats.sources.tables import write_partitions
-from reelstats.sources.topic import decodable, decode_messages, decode_ratings, read_topic_stream
+from reelstats.sources.tables import merge_into_buckets, write_partitions
+from reelstats.sources.topic import decodable, decode_messages, decode_ratings, read_topic_stream, valid_rating_messages
 from reelstats.streaming.runner import run, run_id_for, with_state_partitions
 
 QUARANTINE_COLUMNS = ["partition", "offset", "value"]
@@ -257,3 +258,21 @@ def read_sliding_windows(spark: SparkSession, table: str) -> DataFrame:
     latest = F.max_by(F.struct("message_count", "mean_rating"), F.col("batch_id")).alias("v")
     return (spark.read.parquet(table).groupBy("window_start", "movie_id").agg(latest)
             .select("window_start", "movie_id", "v.message_count", "v.mean_rating"))
+
+
+def merge_ratings(spark: SparkSession, source: str, table: str, checkpoint: str, buckets: int, fmt: str = "parquet",
+                  options: dict | None = None, max_per_trigger: int | None = None,
+                  trigger: str | None = None) -> StreamingQuery | None:
+    """Merge the topic's ratings into a current-ratings table that is bucketed by user (into
+    ``buckets``, if it is new).  A pair keeps its latest rating, so redelivered messages and
+    retried micro-batches change nothing."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rated = valid_rating_messages(decode_messages(batch)).where(F.col("user_id").isNotNull())
+        updates = latest_ratings(rated.select(*RATING_COLUMNS)).persist()
+        try:
+            merge_into_buckets(batch.sparkSession, table, updates, "user_id", buckets, merge_latest_ratings)
+        finally:
+            updates.unpersist()
+
+    return run(read_topic_stream(spark, source, fmt, options, max_per_trigger).writeStream.foreachBatch(write),
+               checkpoint, trigger)
