@@ -1,6 +1,6 @@
-"""Command-line runner: ``python -m reelstats JOB TABLES_DIR [--out DIR] [--show N]``.
+"""Command-line runner: ``python -m reelstats JOB FOLDER [--out DIR] [--show N]``.
 
-Runs one job over a folder of Parquet tables and either writes its result as Parquet to
+Runs one job over a folder of Parquet tables, or of delimited text files, and either writes its result as Parquet to
 ``--out`` or prints the first rows.  ``python -m reelstats --list`` lists the jobs."""
 
 from __future__ import annotations
@@ -8,19 +8,19 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from reelstats.plans import catalog, logs, messages, models, profiles, reports, snapshots, streams
+from reelstats.plans import catalog, files, logs, messages, models, profiles, reports, snapshots, streams
 from reelstats.session import build_session
 
-MODULES = [reports, profiles, catalog, logs, snapshots, messages, streams, models]
+MODULES = [reports, profiles, catalog, files, logs, snapshots, messages, streams, models]
 
 
 def jobs() -> dict:
-    """Every job of the form ``(spark, tables_dir, ...)`` in the plan modules."""
+    """Every job of the plan modules that needs no more than a session and a folder."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and params[:2] == ["spark", "tables_dir"]:
+            needed = [p.name for p in inspect.signature(fn).parameters.values() if p.default is p.empty]
+            if fn.__module__ == module.__name__ and needed in (["spark", "tables_dir"], ["spark", "root"]):
                 found[name] = fn
     return found
 
@@ -29,7 +29,7 @@ def main(argv: list[str] | None = None) -> None:
     """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="reelstats", description=__doc__)
     parser.add_argument("job", nargs="?")
-    parser.add_argument("tables_dir", nargs="?")
+    parser.add_argument("folder", nargs="?", help="folder of tables, or of log files for the jobs that read these")
     parser.add_argument("--out", help="write the result as Parquet to this folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default: from spark-submit")
@@ -40,10 +40,10 @@ def main(argv: list[str] | None = None) -> None:
     if args.list or not args.job:
         print("\n".join(sorted(available)))
         return
-    if args.job not in available or not args.tables_dir:
-        parser.error(f"unknown job {args.job!r} or missing TABLES_DIR; use --list")
+    if args.job not in available or not args.folder:
+        parser.error(f"unknown job {args.job!r} or missing FOLDER; use --list")
     spark = build_session(args.master, shuffle_partitions=args.partitions)
-    result = available[args.job](spark, args.tables_dir)
+    result = available[args.job](spark, args.folder)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

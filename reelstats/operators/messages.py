@@ -77,12 +77,20 @@ def running_totals(messages: DataFrame) -> DataFrame:
             .withColumn("mean_rating", F.col("rating_sum") / F.col("rating_count")))
 
 
-def sliding_window_means(messages: DataFrame, length: str = "5 minutes", slide: str = "1 minute") -> DataFrame:
-    """Valid messages and mean rating per film in sliding arrival-time windows."""
-    decoded = decode_ratings(messages, keep=("timestamp",))
-    return (decoded.groupBy(F.window("timestamp", length, slide).alias("w"), "movie_id")
-            .agg(F.count(F.lit(1)).alias("message_count"), F.avg("rating").alias("mean_rating"))
-            .select(F.col("w.start").alias("window_start"), "movie_id", "message_count", "mean_rating"))
+def slide_sums(messages: DataFrame, slide_ms: int = 60_000) -> DataFrame:
+    """Rating sum and count per film and ``slide_ms`` interval of arrival time."""
+    return batch_means(messages, floor_ms("timestamp", slide_ms)).drop("mean_rating")
+
+
+def sliding_window_means(sums: DataFrame, length_ms: int = 300_000, slide_ms: int = 60_000) -> DataFrame:
+    """Valid messages and mean rating per film in sliding windows, whose length is a multiple
+    of the slide, from :func:`slide_sums` of any number of batches.  Each interval is added up
+    once before it is copied into the windows that hold it."""
+    by_interval = sums.groupBy("batch_start_ms", "movie_id").agg(F.sum("rating_sum").alias("s"), F.sum("rating_count").alias("n"))
+    start = F.explode(F.sequence(F.col("batch_start_ms") - (length_ms - slide_ms), "batch_start_ms", F.lit(slide_ms)))
+    return (by_interval.select(start.alias("ms"), "movie_id", "s", "n").groupBy("ms", "movie_id")
+            .agg(F.sum("n").alias("message_count"), (F.sum("s") / F.sum("n")).alias("mean_rating"))
+            .select(F.timestamp_millis("ms").alias("window_start"), "movie_id", "message_count", "mean_rating"))
 
 
 def blocked_users(blocklist: DataFrame) -> DataFrame:

@@ -130,7 +130,7 @@ def batch_means_from_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sliding_windows_from_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Volume and mean per film over 5-minute windows sliding every minute, over the topic table."""
-    return M.sliding_window_means(_messages(spark, tables_dir))
+    return M.sliding_window_means(M.slide_sums(_messages(spark, tables_dir)))
 
 
 def blocklist_filter_from_table(spark: SparkSession, tables_dir: str) -> DataFrame:

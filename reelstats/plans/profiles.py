@@ -124,17 +124,20 @@ def dedupe_ratings(spark: SparkSession, tables_dir: str, table: str | None = Non
     return read_current(spark, table)
 
 
-CURRENT_RATING_BUCKETS = 64
+# A bucket of the current-ratings table starts with at most this many log rows, about 1 GB.
+ROWS_PER_BUCKET = 50_000_000
 
 
 def upsert_latest_ratings(spark: SparkSession, tables_dir: str, table: str | None = None,
-                          buckets: int = CURRENT_RATING_BUCKETS) -> DataFrame:
+                          buckets: int | None = None) -> DataFrame:
     """Merge the rating log into the current-ratings ``table`` (created when absent), which
     is hash-bucketed by user: only the buckets of users in the log are read and rewritten.
-    A pair is replaced only by a later row; rerunning the merge changes nothing."""
+    A pair is replaced only by a later row; rerunning the merge changes nothing.  A new table
+    gets ``buckets`` buckets, by default as many as the log's size asks for, and at least 8."""
     table = table or work_area(spark, "current_ratings")
-    merge_into_buckets(spark, table, _ratings(spark, tables_dir).select(*P.RATING_COLUMNS), "user_id", buckets,
-                       P.merge_latest_ratings)
+    log = _ratings(spark, tables_dir).select(*P.RATING_COLUMNS)
+    buckets = buckets or max(8, -(-log.count() // ROWS_PER_BUCKET))
+    merge_into_buckets(spark, table, log, "user_id", buckets, P.merge_latest_ratings)
     return spark.read.parquet(table).select(*P.RATING_COLUMNS)
 
 

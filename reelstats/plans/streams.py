@@ -15,7 +15,7 @@ from reelstats.plans.logs import INGEST_MOVIES_SQL
 from reelstats.plans.messages import (DECODED, STREAM_BATCH_MEAN_SQL, STREAM_BLOCKLIST_FILTER_SQL,
                                       STREAM_DEDUPE_MESSAGES_SQL, STREAM_INSPECT_MESSAGES_SQL, STREAM_RUNNING_MEAN_SQL,
                                       STREAM_SLIDING_HOT_MOVIES_SQL, STREAM_SUBSCRIBE_SQL)
-from reelstats.plans.profiles import CURRENT_RATING_BUCKETS, upsert_latest_ratings
+from reelstats.plans.profiles import upsert_latest_ratings
 from reelstats.session import read_table, work_area
 from reelstats.sources.snapshots import compact_day, read_snapshots
 from reelstats.sources.topic import encode_messages, publish
@@ -152,10 +152,9 @@ def stream_inspect_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_sliding_hot_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Volume and mean per film over sliding 5-minute windows, kept in streaming state."""
+    """Volume and mean per film over sliding 5-minute windows, from the stream's one-minute sums."""
     area = work_area(spark, "sliding_windows")
-    TJ.sliding_window_stream(spark, topic_source(tables_dir), f"{area}/windows", f"{area}/checkpoint",
-                             state_partitions=spark.sparkContext.defaultParallelism)
+    TJ.sliding_window_stream(spark, topic_source(tables_dir), f"{area}/windows", f"{area}/checkpoint")
     return TJ.read_sliding_windows(spark, f"{area}/windows")
 
 
@@ -178,7 +177,7 @@ def merge_topic_into_ratings(spark: SparkSession, tables_dir: str, table: str |
     area = work_area(spark, "live_ratings")
     table = table or f"{area}/ratings"
     upsert_latest_ratings(spark, tables_dir, table)
-    TJ.merge_ratings(spark, topic_source(tables_dir), table, f"{area}/checkpoint", CURRENT_RATING_BUCKETS)
+    TJ.merge_ratings(spark, topic_source(tables_dir), table, f"{area}/checkpoint")
     return spark.read.parquet(table).select(*RATING_COLUMNS)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelstats.functions import floor_ms, utc_date
 from reelstats.operators.messages import (BATCH_MS, batch_means, drop_blocked, first_deliveries, inspect_messages,
-                                          sliding_window_means)
+                                          slide_sums, sliding_window_means)
 from reelstats.operators.profiles import RATING_COLUMNS, latest_ratings, merge_latest_ratings
 from reelstats.operators.snapshots import snapshot_rows
 from reelstats.sources.snapshots import PART_COLUMNS, write_batch
@@ -236,31 +236,24 @@ def inspect_stream(spark: SparkSession, source: str, table: str, checkpoint: str
     return run(rows.writeStream.format("parquet").option("path", table), checkpoint, trigger)
 
 
-def sliding_window_stream(spark: SparkSession, source: str, table: str, checkpoint: str, length: str = "5 minutes",
-                          slide: str = "1 minute", fmt: str = "parquet", options: dict | None = None,
-                          max_per_trigger: int | None = None,
-                          trigger: str | None = None, state_partitions: int | None = None) -> StreamingQuery | None:
-    """Volume and mean per film over sliding arrival-time windows.  The window counts live
-    in the state store; each micro-batch appends the windows it changed (update mode),
-    and :func:`read_sliding_windows` keeps each window's latest version."""
-    spark = with_state_partitions(spark, state_partitions)
-    means = sliding_window_means(read_topic_stream(spark, source, fmt, options, max_per_trigger),
-                                 length, slide)
-
+def sliding_window_stream(spark: SparkSession, source: str, table: str, checkpoint: str, slide_ms: int = 60_000,
+                          fmt: str = "parquet", options: dict | None = None, max_per_trigger: int | None = None,
+                          trigger: str | None = None) -> StreamingQuery | None:
+    """Rating sums per film and interval of arrival time, appended per micro-batch; windows are
+    put together on read by :func:`read_sliding_windows`, so the stream keeps no state."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), table, ["batch_id"])
+        write_partitions(slide_sums(batch, slide_ms).withColumn("batch_id", F.lit(batch_id).cast("long")), table, ["batch_id"])
 
-    return run(means.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
+    return run(read_topic_stream(spark, source, fmt, options, max_per_trigger).writeStream.foreachBatch(write),
+               checkpoint, trigger)
 
 
-def read_sliding_windows(spark: SparkSession, table: str) -> DataFrame:
-    """Each sliding window's latest totals over all written micro-batches."""
-    latest = F.max_by(F.struct("message_count", "mean_rating"), F.col("batch_id")).alias("v")
-    return (spark.read.parquet(table).groupBy("window_start", "movie_id").agg(latest)
-            .select("window_start", "movie_id", "v.message_count", "v.mean_rating"))
+def read_sliding_windows(spark: SparkSession, table: str, length_ms: int = 300_000, slide_ms: int = 60_000) -> DataFrame:
+    """Volume and mean per film in every sliding window over all written micro-batches."""
+    return sliding_window_means(spark.read.parquet(table), length_ms, slide_ms)
 
 
-def merge_ratings(spark: SparkSession, source: str, table: str, checkpoint: str, buckets: int, fmt: str = "parquet",
+def merge_ratings(spark: SparkSession, source: str, table: str, checkpoint: str, buckets: int = 64, fmt: str = "parquet",
                   options: dict | None = None, max_per_trigger: int | None = None,
                   trigger: str | None = None) -> StreamingQuery | None:
     """Merge the topic's ratings into a current-ratings table that is bucketed by user (into

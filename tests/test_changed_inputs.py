@@ -114,3 +114,10 @@ def test_file_names_come_back_as_stored(spark, tmp_path):
     for name in names:
         (tmp_path / name).write_text("1::2\n")
     assert {r.file_name for r in scan_lines(spark, str(tmp_path), root=str(tmp_path)).collect()} == names
+
+
+def test_second_snapshot_repair_changes_nothing(spark, sf001, scratch):
+    from reelstats.plans.snapshots import snapshot_backfill
+
+    first = sorted(map(str, snapshot_backfill(spark, sf001, table=f"{scratch}/repaired").collect()))
+    assert sorted(map(str, snapshot_backfill(spark, sf001, table=f"{scratch}/repaired").collect())) == first

@@ -5,7 +5,7 @@ from reelstats.__main__ import jobs, main
 
 def test_lists_table_jobs():
     names = jobs()
-    assert {"top_rated_movies", "hot_movies_stream", "movie_pair_similarity"} <= set(names)
+    assert {"top_rated_movies", "hot_movies_stream", "movie_pair_similarity", "load_log_files"} <= set(names)
 
 
 def test_runs_a_job_into_parquet(spark, sf001, scratch):

@@ -54,6 +54,7 @@ CASES = [
     (snapshots, "snapshot_run_audit", "SNAPSHOT_RUN_AUDIT_SQL", False),
     (snapshots, "stream_upsert_snapshots", "STREAM_UPSERT_SNAPSHOTS_SQL", False),
     (snapshots, "snapshot_compaction", "SNAPSHOT_COMPACTION_SQL", False),
+    (snapshots, "snapshot_backfill", "SNAPSHOT_BACKFILL_SQL", False),
     (messages, "message_partition_summary", "MESSAGE_PARTITION_SUMMARY_SQL", False),
     (messages, "message_lateness_report", "MESSAGE_LATENESS_REPORT_SQL", False),
     (messages, "inspect_messages_from_table", "STREAM_INSPECT_MESSAGES_SQL", False),
@@ -63,6 +64,9 @@ CASES = [
     (messages, "blocklist_windowed_top_n", "BLOCKLIST_WINDOWED_TOP_N_SQL", False),
     (messages, "first_deliveries_from_table", "STREAM_DEDUPE_MESSAGES_SQL", False),
     (streams, "hot_movies_stream", "HOT_MOVIES_STREAM_SQL", False),
+    (streams, "hot_movie_history", "HOT_MOVIE_HISTORY_SQL", True),
+    (streams, "merge_topic_into_ratings", "MERGE_TOPIC_INTO_RATINGS_SQL", False),
+    (streams, "stream_catalog_refresh", "STREAM_CATALOG_REFRESH_SQL", False),
     (streams, "stream_subscribe", "STREAM_SUBSCRIBE_SQL", False),
     (streams, "archive_messages", "ARCHIVE_MESSAGES_SQL", False),
     (streams, "stream_running_mean", "STREAM_RUNNING_MEAN_SQL", False),
