@@ -25,9 +25,9 @@ LABELLERS = {
     "shouting": (0.20, 0.40),  # capital letters among letters
     "stutter": (0.10, 0.25),  # words that repeat the one before
     "marks": (0.05, 0.10),  # words that are a single sign
-    "sameness": (0.60, 0.80),  # words that occurred before, in a text of up to SHORT_TEXT words
+    "sameness": (0.60, 0.80),  # words that occurred before in their block of BLOCK_WORDS words
 }
-SHORT_TEXT = 1_000
+BLOCK_WORDS = 1_000
 #: Documents that train the scorer, about; all documents take part in the votes.
 TRAINING_DOCUMENTS = 3_000
 BUCKETS, STEPS, THRESHOLD = 4_096, 200, 0.5
@@ -49,7 +49,7 @@ def signals(text: str, data: np.ndarray) -> np.ndarray:
     return np.array([
         counts[SYMBOLS].sum() / visible, counts[MARKS].sum() / visible, counts[CAPITALS].sum() / letters if letters else np.nan,
         sum(map(eq, words, words[1:])) / len(words), sum(map(SINGLE_MARKS.__contains__, words)) / len(words),
-        1 - len(set(words)) / len(words) if len(words) <= SHORT_TEXT else np.nan])
+        1 - sum(len(set(words[at : at + BLOCK_WORDS])) for at in range(0, len(words), BLOCK_WORDS)) / len(words)])
 
 
 def votes(values: np.ndarray) -> str:
