@@ -28,8 +28,8 @@ LABELLERS = {
     "sameness": (0.60, 0.80),  # words that occurred before in their block of BLOCK_WORDS words
 }
 BLOCK_WORDS = 1_000
-#: Documents that train the scorer, about; all documents take part in the votes.
-TRAINING_DOCUMENTS = 3_000
+#: Documents that train the scorer, about, and at most; all documents take part in the votes.
+TRAINING_DOCUMENTS, MOST_TRAINING_DOCUMENTS = 3_000, 6_000
 BUCKETS, STEPS, THRESHOLD = 4_096, 200, 0.5
 
 ASCII = [chr(i) for i in range(128)]
@@ -118,12 +118,14 @@ def fit(rows: np.ndarray, good: np.ndarray) -> Scorer:
 
 def train_scorer(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Scorer:
     """The scorer for these documents.  All of them vote; the driver gets the number of each
-    pattern of votes, and the features of about ``TRAINING_DOCUMENTS`` documents."""
+    pattern of votes, and the features of about ``TRAINING_DOCUMENTS`` documents and never more
+    than ``MOST_TRAINING_DOCUMENTS``.  These are drawn by id and text together, so that missing
+    and repeated ids don't matter; rows that repeat both count as one."""
 
     def voted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_slices(batches):
+        for rows, texts in text_slices(batches):
             found = [votes(signals(x, np.frombuffer(x.encode(), np.uint8))) for x in texts]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["votes"])
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(found, pa.string())], ["draw", "votes"])
 
     def described(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_slices(batches):
@@ -135,11 +137,13 @@ def train_scorer(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 found.append((votes(values), row.astype(np.float32).tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.binary())], ["votes", "features"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    patterns = {x["votes"]: x["count"] for x in rows.mapInArrow(voted, "votes string").groupBy("votes").count().collect()}
-    share = min(1.0, TRAINING_DOCUMENTS / max(1, sum(patterns.values())))
-    drawn = rows.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
-    sample = drawn.mapInArrow(described, "votes string, features binary").collect()
+    rows = docs.select(F.xxhash64(F.col(id_col), F.col(text_col)).alias("draw"), F.col(text_col).alias("text"))
+    counts = rows.mapInArrow(voted, "draw long, votes string").groupBy("votes").agg(F.count("*").alias("rows"), F.approx_count_distinct("draw").alias("documents")).collect()
+    patterns = {x["votes"]: x["rows"] for x in counts}
+    share = min(1.0, TRAINING_DOCUMENTS / max(1, sum(x["documents"] for x in counts)))
+    drawn = rows.filter(F.pmod("draw", F.lit(1 << 40)) < int(share * (1 << 40))).dropDuplicates(["draw"])
+    # Sorting after the limit applies it on the executors, and the fit sees the same order each time.
+    sample = drawn.mapInArrow(described, "votes string, features binary").limit(MOST_TRAINING_DOCUMENTS).orderBy("votes", "features").collect()
     good = estimate(patterns)
     features = np.frombuffer(b"".join(x["features"] for x in sample), np.float32).reshape(-1, BUCKETS)
     return fit(features, np.array([good[x["votes"]] for x in sample], np.float32))
