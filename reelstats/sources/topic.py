@@ -99,6 +99,9 @@ def decode_published(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
 # Default size of one micro-batch when a backlog is read: Kafka offsets, or replayed files.
 MAX_OFFSETS_PER_TRIGGER = 20_000_000
 MAX_FILES_PER_TRIGGER = 1_000
+#: Spark forgets files older than this, counted from the newest one, and would skip any that
+#: land late.  Files land in any order here, so the age is longer than any log is kept.
+MAX_FILE_AGE = "36500d"
 
 
 def read_topic_stream(spark: SparkSession, source: str, fmt: str = "parquet", options: dict | None = None,
@@ -112,7 +115,7 @@ def read_topic_stream(spark: SparkSession, source: str, fmt: str = "parquet", op
         reader = (reader.format("kafka").option("startingOffsets", "earliest").option("subscribe", source)
                   .option("maxOffsetsPerTrigger", max_per_trigger or MAX_OFFSETS_PER_TRIGGER))
         return reader.options(**(options or {})).load()
-    reader = (reader.schema(TOPIC_SCHEMA).format(fmt).options(**(options or {}))
+    reader = (reader.schema(TOPIC_SCHEMA).format(fmt).option("maxFileAge", MAX_FILE_AGE).options(**(options or {}))
               .option("maxFilesPerTrigger", max_per_trigger or MAX_FILES_PER_TRIGGER))
     return reader.load(source)
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelstats.operators.snapshots import SNAPSHOT_ALL, run_keyed_state
 from reelstats.sources.tables import write_partitions
+from reelstats.sources.topic import MAX_FILE_AGE
 from reelstats.streaming.runner import run
 
 SNAPSHOT_SCHEMA = ("row_key STRING, snapshot_ms BIGINT, movie_id BIGINT, mean_rating DOUBLE, time STRING, "
@@ -21,7 +22,7 @@ def upsert_run_keyed(spark: SparkSession, source: str, table: str, checkpoint: s
     run_id, replay_batch) partition, so a retried one replaces exactly its rows, and neither
     their order nor the first file seen of a run matters."""
     stream = (spark.readStream.schema(SNAPSHOT_SCHEMA).format(fmt)
-              .option("maxFilesPerTrigger", max_files_per_trigger).load(source))
+              .option("maxFilesPerTrigger", max_files_per_trigger).option("maxFileAge", MAX_FILE_AGE).load(source))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*SNAPSHOT_ALL, F.lit(batch_id).cast("long").alias("replay_batch"))

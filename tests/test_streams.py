@@ -1,6 +1,7 @@
 """Streaming jobs: micro-batch means, restarts on the same checkpoint, retried batches and
 exactly-once archiving, driven by topic files landing one at a time."""
 
+import glob
 import os
 
 import pandas as pd
@@ -11,6 +12,7 @@ from reelstats.schemas import TOPIC_SCHEMA
 from reelstats.streaming import topic_jobs as TJ
 from reelstats.streaming.files import ingest_files
 from reelstats.streaming.runner import run_id_for
+from reelstats.streaming.snapshot_jobs import SNAPSHOT_SCHEMA, run_keyed_current, upsert_run_keyed
 
 T0 = 1_700_000_001_000  # a multiple of 3000 ms
 
@@ -43,6 +45,19 @@ def test_hot_movies_stream_means_per_batch_and_resumes_after_restart(spark, scra
     assert [(r.partition, r.offset, bytes(r.value)) for r in quarantined] == [(0, 3, b"junk")]
 
 
+def test_files_that_land_late_with_an_old_time_are_read(spark, scratch):
+    day = 86_400
+    for name, age in (("new", 0), ("old", 30 * day)):
+        land_topic_file(spark, f"{scratch}/topic", name, BATCH1)
+        spark.createDataFrame([("k", 1, 7, 1.0, "", None, name, 0)], SNAPSHOT_SCHEMA).coalesce(1).write.parquet(f"{scratch}/rows/{name}")
+        for path in glob.glob(f"{scratch}/*/{name}/*.parquet"):
+            os.utime(path, (os.path.getmtime(path) - age,) * 2)
+        TJ.archive(spark, f"{scratch}/topic/*", f"{scratch}/archive", f"{scratch}/ckpt1")
+        upsert_run_keyed(spark, f"{scratch}/rows/*", f"{scratch}/runs", f"{scratch}/ckpt2")
+    assert spark.read.parquet(f"{scratch}/archive").count() == 2 * len(BATCH1)
+    assert run_keyed_current(spark, f"{scratch}/runs").count() == 2
+
+
 def test_retried_batch_rewrites_identical_rows(spark, scratch):
     topic, table = f"{scratch}/topic", f"{scratch}/snapshots"
     land_topic_file(spark, topic, "b0", BATCH0)
