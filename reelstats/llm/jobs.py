@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import bpe, exact_search, html_text, language, packing, projected_search, quality, secret_scan, simhash
+from reelstats.llm import (
+    bpe, exact_search, html_text, language, lexical_search, license_scan, packing, projected_search, quality, resampling, secret_scan, simhash,
+)
 from reelstats.session import read_table, work_area
 
 #: The token that follows every document in a training sequence.
@@ -71,3 +73,31 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     found = language.identify(docs, language.train_network(docs))
     return found.select("doc_id", language.held_out("doc_id").alias("held_out"), "lang_pred", "score")
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts by its single words, and the tenth of the
+    documents that is drawn by it."""
+    docs, benchmark = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    return resampling.draw_like_target(docs, benchmark, percent=10, seed="2024", longest=1)
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark text best by their words."""
+    return lexical_search.search_texts(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), 20)
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that the documents state: the plain statements' places, first and last word and
+    labels, all labels found, and the share of the best-matching notice that stands in the text."""
+    found = license_scan.find_licenses(read_table(spark, tables_dir, "documents"))
+    phrases = [x.phrase for x in license_scan.STATEMENTS]
+    found = found.withColumn("stated", F.filter("places", lambda x: x["phrase"].isin(phrases)))
+
+    def labels(places: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.col(places)["label"])), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size("stated").cast("long").alias("n_base"), F.array_min(F.col("stated")["start"]).cast("long").alias("first_word"),
+        F.array_max(F.col("stated")["start"]).cast("long").alias("last_word"), labels("stated").alias("base_labels"), labels("places").alias("labels"),
+        F.coalesce(F.array_max(F.col("places")["share"]), F.lit(0.0)).alias("score"))
