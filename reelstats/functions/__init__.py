@@ -7,4 +7,5 @@ from reelstats.functions.values import (
 )
 from reelstats.functions.text import strip_bom, strip_trailing_cr, tsv_line, utf8_length
 from reelstats.functions.time import utc_year, utc_date, utc_datetime_text, floor_ms, hour_start
+from reelstats.functions.exact import DIGITS, digit_sums, digits_value, exact_mean, exact_sum, merge_digits
 from reelstats.functions.keys import snapshot_row_key

@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.functions import valid_ratings
+from reelstats.functions import digit_sums, digits_value, exact_mean, merge_digits, valid_ratings
 from reelstats.operators.catalog import film_decades, film_genres
 
 
 def film_totals(ratings: DataFrame) -> DataFrame:
-    """(sum, count) of valid ratings per film: the per-film aggregate every breakdown joins."""
+    """(sum in digits, count) of valid ratings per film: the per-film aggregate every breakdown joins."""
     return (valid_ratings(ratings).groupBy("movie_id")
-            .agg(F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("rating_count")))
+            .agg(digit_sums("rating").alias("rating_sum"), F.count(F.lit(1)).alias("rating_count")))
 
 
 def _group_means(members: DataFrame, totals: DataFrame, group: str) -> DataFrame:
@@ -24,7 +24,7 @@ def _group_means(members: DataFrame, totals: DataFrame, group: str) -> DataFrame
     return (joined.groupBy(group)
             .agg(F.count_distinct("movie_id").alias("movie_count"),
                  F.coalesce(F.sum("rating_count"), F.lit(0)).cast("long").alias("rating_count"),
-                 F.sum("rating_sum").alias("_sum"))
+                 digits_value(merge_digits("rating_sum")).alias("_sum"))
             .withColumn("mean_rating", F.when(F.col("rating_count") > 0, F.col("_sum") / F.col("rating_count")))
             .drop("_sum"))
 
@@ -44,7 +44,7 @@ def genre_top_n(ratings: DataFrame, movies: DataFrame, n: int = 5) -> DataFrame:
     per-group limit before the shuffle (WindowGroupLimit), so a genre sends at most
     n rows per task to its final ranking."""
     scores = (valid_ratings(ratings).groupBy("movie_id")
-              .agg(F.avg("rating").alias("mean_rating"), F.count(F.lit(1)).alias("rating_count")))
+              .agg(exact_mean("rating").alias("mean_rating"), F.count(F.lit(1)).alias("rating_count")))
     w = Window.partitionBy("genre").orderBy(F.desc("mean_rating"), F.asc("movie_id"))
     return (film_genres(movies).join(scores, "movie_id")
             .withColumn("rank", F.row_number().over(w))
@@ -55,7 +55,7 @@ def genre_top_n(ratings: DataFrame, movies: DataFrame, n: int = 5) -> DataFrame:
 def tagged_movie_report(ratings: DataFrame, tags: DataFrame, movies: DataFrame) -> DataFrame:
     """Catalog rows of films that are both rated and tagged, with mean, rating and tag counts."""
     scores = (valid_ratings(ratings).groupBy("movie_id")
-              .agg(F.avg("rating").alias("mean_rating"), F.count(F.lit(1)).alias("rating_count")))
+              .agg(exact_mean("rating").alias("mean_rating"), F.count(F.lit(1)).alias("rating_count")))
     trimmed = F.regexp_replace(F.col("tag"), r"\A\s+|\s+\z", "")
     tag_totals = (tags.where(F.col("tag").isNotNull() & (trimmed != ""))
                   .groupBy("movie_id").agg(F.count(F.lit(1)).alias("tag_count")))
@@ -70,11 +70,11 @@ def user_genre_affinity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     Ratings are first reduced to one (sum, count) row per (user, film), so the genre join
     moves per-pair totals; a film listed with a genre on several catalog rows counts once."""
     cells = (valid_ratings(ratings).groupBy("user_id", "movie_id")
-             .agg(F.sum("rating").alias("s"), F.count(F.lit(1)).alias("n")))
-    overall = cells.groupBy("user_id").agg((F.sum("s") / F.sum("n")).alias("_user_mean"))
+             .agg(digit_sums("rating").alias("s"), F.count(F.lit(1)).alias("n")))
+    overall = cells.groupBy("user_id").agg((digits_value(merge_digits("s")) / F.sum("n")).alias("_user_mean"))
     per_genre = (cells.join(film_genres(movies), "movie_id")
                  .groupBy("user_id", "genre")
-                 .agg(F.sum("n").alias("rating_count"), (F.sum("s") / F.sum("n")).alias("mean_rating")))
+                 .agg(F.sum("n").alias("rating_count"), (digits_value(merge_digits("s")) / F.sum("n")).alias("mean_rating")))
     return (per_genre.join(overall, "user_id")
             .select("user_id", "genre", F.col("rating_count").cast("long"), "mean_rating",
                     (F.col("mean_rating") - F.col("_user_mean")).alias("affinity")))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.functions import floor_ms, hour_start
+from reelstats.functions import digit_sums, digits_value, exact_mean, floor_ms, hour_start, merge_digits
 from reelstats.sources.topic import decodable, decode_messages, decode_ratings
 
 BATCH_MS = 3_000
@@ -57,39 +57,41 @@ def subscribed_rows(messages: DataFrame) -> DataFrame:
     return decoded.where("decodable").select("partition", "offset", "user_id", "movie_id", "rating", "ts")
 
 
-def batch_means(messages: DataFrame, batch_start_ms: F.Column | None = None) -> DataFrame:
-    """Mean rating per film within each batch; ``batch_start_ms`` assigns messages to
-    batches (default: the epoch-aligned 3-second interval of the message timestamp,
+def batch_sums(messages: DataFrame, batch_start_ms: F.Column | None = None) -> DataFrame:
+    """Rating total (in digits) and count per film within each batch; ``batch_start_ms`` assigns
+    messages to batches (default: the epoch-aligned 3-second interval of the message timestamp,
     which is how a replay reproduces a 3-second trigger)."""
     start = batch_start_ms if batch_start_ms is not None else floor_ms("timestamp", BATCH_MS)
     decoded = decode_ratings(messages.withColumn("_batch_ms", start), keep=("_batch_ms",))
     return (decoded.groupBy("_batch_ms", "movie_id")
-            .agg(F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("rating_count"))
-            .withColumn("mean_rating", F.col("rating_sum") / F.col("rating_count"))
+            .agg(digit_sums("rating").alias("rating_digits"), F.count(F.lit(1)).alias("rating_count"))
             .withColumnRenamed("_batch_ms", "batch_start_ms"))
 
 
-def running_totals(messages: DataFrame) -> DataFrame:
-    """Rating sum, count and mean per film over all valid messages."""
-    decoded = decode_ratings(messages, keep=())
-    return (decoded.groupBy("movie_id")
-            .agg(F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("rating_count"))
+def means_of_sums(sums: DataFrame) -> DataFrame:
+    """Sum and mean as numbers in place of totals in digits."""
+    return (sums.withColumn("rating_sum", digits_value("rating_digits")).drop("rating_digits")
             .withColumn("mean_rating", F.col("rating_sum") / F.col("rating_count")))
 
 
+def batch_means(messages: DataFrame, batch_start_ms: F.Column | None = None) -> DataFrame:
+    """Sum, count and mean of each film's ratings within each batch (see :func:`batch_sums`)."""
+    return means_of_sums(batch_sums(messages, batch_start_ms))
+
+
 def slide_sums(messages: DataFrame, slide_ms: int = 60_000) -> DataFrame:
-    """Rating sum and count per film and ``slide_ms`` interval of arrival time."""
-    return batch_means(messages, floor_ms("timestamp", slide_ms)).drop("mean_rating")
+    """Rating total and count per film and ``slide_ms`` interval of arrival time."""
+    return batch_sums(messages, floor_ms("timestamp", slide_ms))
 
 
 def sliding_window_means(sums: DataFrame, length_ms: int = 300_000, slide_ms: int = 60_000) -> DataFrame:
     """Valid messages and mean rating per film in sliding windows, whose length is a multiple
     of the slide, from :func:`slide_sums` of any number of batches.  Each interval is added up
     once before it is copied into the windows that hold it."""
-    by_interval = sums.groupBy("batch_start_ms", "movie_id").agg(F.sum("rating_sum").alias("s"), F.sum("rating_count").alias("n"))
+    by_interval = sums.groupBy("batch_start_ms", "movie_id").agg(merge_digits("rating_digits").alias("s"), F.sum("rating_count").alias("n"))
     start = F.explode(F.sequence(F.col("batch_start_ms") - (length_ms - slide_ms), "batch_start_ms", F.lit(slide_ms)))
     return (by_interval.select(start.alias("ms"), "movie_id", "s", "n").groupBy("ms", "movie_id")
-            .agg(F.sum("n").alias("message_count"), (F.sum("s") / F.sum("n")).alias("mean_rating"))
+            .agg(F.sum("n").alias("message_count"), (digits_value(merge_digits("s")) / F.sum("n")).alias("mean_rating"))
             .select(F.timestamp_millis("ms").alias("window_start"), "movie_id", "message_count", "mean_rating"))
 
 
@@ -117,7 +119,7 @@ def windowed_top_n(messages: DataFrame, blocklist: DataFrame, length: str = "10
     decoded = decode_ratings(messages, keep=("timestamp",))
     counts = (drop_blocked(decoded, blocklist)
               .groupBy(F.window("timestamp", length).start.alias("window_start"), "movie_id")
-              .agg(F.count(F.lit(1)).alias("message_count"), F.avg("rating").alias("mean_rating")))
+              .agg(F.count(F.lit(1)).alias("message_count"), exact_mean("rating").alias("mean_rating")))
     w = Window.partitionBy("window_start").orderBy(F.desc("message_count"), F.asc("movie_id"))
     return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
             .select("window_start", F.col("rank").cast("int"), "movie_id", "message_count", "mean_rating"))

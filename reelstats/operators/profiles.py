@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.functions import is_finite, is_valid_rating, utc_date, utc_year, valid_ratings
+from reelstats.functions import exact_mean, is_finite, is_valid_rating, utc_date, utc_year, valid_ratings
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "ts"]
 
@@ -24,7 +24,7 @@ def ratings_by_year(ratings: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rating_count"),
                  F.count_distinct("user_id").alias("distinct_users"),
                  F.count_distinct("movie_id").alias("distinct_movies"),
-                 F.avg("rating").alias("mean_rating")))
+                 exact_mean("rating").alias("mean_rating")))
 
 
 def movie_rating_trend(ratings: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def movie_rating_trend(ratings: DataFrame) -> DataFrame:
     month = F.date_format(utc_date("ts"), "yyyy-MM")
     return (valid_ratings(ratings).where(F.col("ts").isNotNull())
             .groupBy("movie_id", month.alias("month"))
-            .agg(F.count(F.lit(1)).alias("rating_count"), F.avg("rating").alias("mean_rating")))
+            .agg(F.count(F.lit(1)).alias("rating_count"), exact_mean("rating").alias("mean_rating")))
 
 
 def user_activity_stats(ratings: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def user_activity_stats(ratings: DataFrame) -> DataFrame:
     return (valid_ratings(ratings).groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("rating_count"),
                  F.count_distinct("movie_id").alias("distinct_movies"),
-                 F.avg("rating").alias("mean_rating"),
+                 exact_mean("rating").alias("mean_rating"),
                  F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
 
 
@@ -49,7 +49,7 @@ def movie_rating_stats(ratings: DataFrame) -> DataFrame:
     return (valid_ratings(ratings).groupBy("movie_id")
             .agg(F.count(F.lit(1)).alias("rating_count"),
                  F.count_distinct("user_id").alias("distinct_users"),
-                 F.avg("rating").alias("mean_rating"),
+                 exact_mean("rating").alias("mean_rating"),
                  F.stddev_samp("rating").alias("stddev_rating"),
                  F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating"),
                  F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
@@ -58,7 +58,7 @@ def movie_rating_stats(ratings: DataFrame) -> DataFrame:
 def top_rated_min_votes(ratings: DataFrame, n: int = 10, min_votes: int = 50) -> DataFrame:
     """The n best films by mean among films with at least ``min_votes`` valid ratings."""
     scores = (valid_ratings(ratings).groupBy("movie_id")
-              .agg(F.count(F.lit(1)).alias("rating_count"), F.avg("rating").alias("mean_rating"))
+              .agg(F.count(F.lit(1)).alias("rating_count"), exact_mean("rating").alias("mean_rating"))
               .where(F.col("rating_count") >= min_votes))
     return scores.orderBy(F.desc("mean_rating"), F.asc("movie_id")).limit(n)
 
@@ -142,6 +142,6 @@ def blocklist_impact(ratings: DataFrame, blocklist: DataFrame) -> DataFrame:
     rows = valid_ratings(ratings).select("user_id", "movie_id", "rating").join(blocked, "user_id", "left")
     return (rows.groupBy("movie_id")
             .agg(F.count(F.lit(1)).alias("rating_count"), F.count("_blocked").alias("blocked_count"),
-                 F.avg("rating").alias("mean_rating"),
-                 F.avg(F.when(F.col("_blocked").isNull(), F.col("rating"))).alias("clean_mean_rating"))
+                 exact_mean("rating").alias("mean_rating"),
+                 exact_mean(F.when(F.col("_blocked").isNull(), F.col("rating"))).alias("clean_mean_rating"))
             .where("blocked_count > 0"))

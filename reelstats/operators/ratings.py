@@ -9,21 +9,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from reelstats.functions import valid_ratings
+from reelstats.functions import digit_sums, digits_value, exact_mean, exact_sum, merge_digits, valid_ratings
 from reelstats.session import stored
 
 
 def mean_rating(ratings: DataFrame, key: str = "movie_id", value: str = "rating") -> DataFrame:
     """Unrounded mean of the valid ratings per film, no minimum vote count."""
     return (valid_ratings(ratings).groupBy(key)
-            .agg(F.avg(value).alias("mean_rating")))
+            .agg(exact_mean(value).alias("mean_rating")))
 
 
 def rating_counts(ratings: DataFrame, key: str = "movie_id") -> DataFrame:
     """Per film: number and mean of valid ratings."""
     return (valid_ratings(ratings).groupBy(key)
-            .agg(F.count(F.lit(1)).alias("rating_count"), F.avg("rating").alias("mean_rating")))
+            .agg(F.count(F.lit(1)).alias("rating_count"), exact_mean("rating").alias("mean_rating")))
 
 
 def project_rating_pairs(ratings: DataFrame) -> DataFrame:
@@ -33,16 +34,20 @@ def project_rating_pairs(ratings: DataFrame) -> DataFrame:
 
 
 def partial_sum_count(ratings: DataFrame, split: F.Column) -> DataFrame:
-    """Partial (sum, count) pairs per film and per value of ``split``."""
+    """Partial (sum, count) pairs per film and per value of ``split``.  The sums stay in digits,
+    because a sum that is rounded before it is merged would depend on the split."""
     return (valid_ratings(ratings).groupBy("movie_id", split.alias("_split"))
-            .agg(F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("rating_count"))
+            .agg(digit_sums("rating").alias("rating_sum"), F.count(F.lit(1)).alias("rating_count"))
             .drop("_split"))
 
 
 def merge_sum_count(pairs: DataFrame) -> DataFrame:
-    """Merge (sum, count) pairs per film; the mean is 0.0 for a zero count."""
+    """Merge (sum, count) pairs per film, whose sums are numbers or digits; the mean is 0.0 for a
+    zero count."""
+    in_digits = isinstance(pairs.schema["rating_sum"].dataType, T.StructType)
+    total = digits_value(merge_digits("rating_sum")) if in_digits else exact_sum("rating_sum")
     return (pairs.groupBy("movie_id")
-            .agg(F.sum("rating_sum").alias("rating_sum"), F.sum("rating_count").cast("long").alias("rating_count"))
+            .agg(total.alias("rating_sum"), F.sum("rating_count").cast("long").alias("rating_count"))
             .withColumn("mean_rating",
                         F.coalesce(F.try_divide("rating_sum", "rating_count"), F.lit(0.0))))
 
@@ -80,8 +85,9 @@ def weighted_top_rated(ratings: DataFrame, n: int = 10, prior_votes: int = 50) -
     The log is aggregated once into per-film totals (stored once, one row
     per film); C is read from those totals as a single number."""
     per_film = stored(valid_ratings(ratings).groupBy("movie_id")
-                .agg(F.count(F.lit(1)).alias("rating_count"), F.sum("rating").alias("_sum")))
-    overall = per_film.agg((F.sum("_sum") / F.sum("rating_count")).alias("c")).first().c
+                .agg(F.count(F.lit(1)).alias("rating_count"), digit_sums("rating").alias("_digits")))
+    overall = per_film.agg((digits_value(merge_digits("_digits")) / F.sum("rating_count")).alias("c")).first().c
+    per_film = per_film.withColumn("_sum", digits_value("_digits"))
     m = F.lit(float(prior_votes))
     scored = per_film.select(
         "movie_id", "rating_count", (F.col("_sum") / F.col("rating_count")).alias("mean_rating"),

@@ -7,8 +7,6 @@ partitions of one table, so the log is read once and both outputs commit togethe
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ from reelstats.operators import catalog as C
 from reelstats.schemas import RATINGS_DDL, TAGS_DDL
 from reelstats.session import read_table, work_area
 from reelstats.sources import delimited as D
-from reelstats.sources.tables import write_partitions
+from reelstats.sources.tables import read_written, write_partitions
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
@@ -109,49 +107,45 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "log_lines")
 
 
-def write_ingested(parsed: DataFrame, table: str) -> None:
-    """Accepted and quarantined lines in one pass, as ``status`` partitions of ``table``."""
-    (parsed.withColumn("status", F.when(F.col("_valid"), F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINED)))
-     .drop("_valid").write.mode("overwrite").partitionBy("status").parquet(table))
-
-
-def read_ingested(spark: SparkSession, table: str, status: str, columns: Sequence[str]) -> DataFrame:
-    """One status partition (accepted or quarantined) of an ingest table."""
-    return spark.read.parquet(table).where(F.col("status") == status).select(*columns)
+def write_ingested(parsed: DataFrame, table: str) -> DataFrame:
+    """Accepted and quarantined lines in one pass, as ``status`` partitions of ``table``, which is
+    returned."""
+    rows = parsed.withColumn("status", F.when(F.col("_valid"), F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINED))).drop("_valid")
+    rows.write.mode("overwrite").partitionBy("status").parquet(table)
+    return read_written(parsed.sparkSession, table, rows.schema)
 
 
-def _ingest(spark: SparkSession, parsed: DataFrame, table: str, columns: list[str], policy: str, what: str):
+def _ingest(parsed: DataFrame, table: str, columns: list[str], policy: str, what: str):
     if policy == "fail":
         bad = parsed.where(~F.col("_valid"))
         if count := bad.count():  # for inspection; rows accepted earlier stay
             write_partitions(bad.drop("_valid").withColumn("status", F.lit(QUARANTINED)), table, ["status"])
         D.raise_on_malformed(count, what)
-    write_ingested(parsed, table)
+    rows = write_ingested(parsed, table)
     if policy == "keep":
-        every = spark.read.parquet(table)
-        return every.select(*columns, "corrupt_record")
-    return read_ingested(spark, table, ACCEPTED, columns)
+        return rows.select(*columns, "corrupt_record")
+    return rows.where(F.col("status") == ACCEPTED).select(*columns)
 
 
 def ingest_ratings(spark: SparkSession, tables_dir: str, table: str | None = None, policy: str = "drop") -> DataFrame:
     """Typed ratings from the 'ratings/' lines; malformed lines are quarantined with file,
     line number and raw text.  ``policy``: fail, drop (default) or keep."""
     parsed = D.parse_ratings(_lines(spark, tables_dir))
-    return _ingest(spark, parsed, table or work_area(spark, "ratings_ingest"),
+    return _ingest(parsed, table or work_area(spark, "ratings_ingest"),
                    ["file_name", "line_no", "user_id", "movie_id", "rating", "ts"], policy, "ratings")
 
 
 def ingest_tags(spark: SparkSession, tables_dir: str, table: str | None = None, policy: str = "drop") -> DataFrame:
     """Typed tags from the 'tags/' lines, tag text kept byte for byte; malformed lines are quarantined."""
     parsed = D.parse_tags(_lines(spark, tables_dir))
-    return _ingest(spark, parsed, table or work_area(spark, "tags_ingest"),
+    return _ingest(parsed, table or work_area(spark, "tags_ingest"),
                    ["file_name", "line_no", "user_id", "movie_id", "tag", "ts"], policy, "tags")
 
 
 def ingest_movies(spark: SparkSession, tables_dir: str, table: str | None = None, policy: str = "drop") -> DataFrame:
     """The catalog from the 'movies/' lines (id, title, last field as genres); malformed lines are quarantined."""
     parsed = D.parse_movies(_lines(spark, tables_dir))
-    return _ingest(spark, parsed, table or work_area(spark, "movies_ingest"),
+    return _ingest(parsed, table or work_area(spark, "movies_ingest"),
                    ["file_name", "line_no", "movie_id", "raw_title", "genres"], policy, "movies")
 
 

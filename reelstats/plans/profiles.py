@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelstats.functions import utc_year
 from reelstats.operators import profiles as P
 from reelstats.session import read_table, work_area
-from reelstats.sources.tables import merge_into_buckets, read_current, write_partitions, write_version
+from reelstats.sources.tables import merge_into_buckets, read_current, read_written, write_partitions, write_version
 
 VALID = "movie_id IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating) AND NOT isinf(rating)"
 
@@ -138,7 +138,7 @@ def upsert_latest_ratings(spark: SparkSession, tables_dir: str, table: str | Non
     log = _ratings(spark, tables_dir).select(*P.RATING_COLUMNS)
     buckets = buckets or max(8, -(-log.count() // ROWS_PER_BUCKET))
     merge_into_buckets(spark, table, log, "user_id", buckets, P.merge_latest_ratings)
-    return spark.read.parquet(table).select(*P.RATING_COLUMNS)
+    return read_written(spark, table, log.schema)
 
 
 def ratings_yearly_table(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
@@ -147,7 +147,7 @@ def ratings_yearly_table(spark: SparkSession, tables_dir: str, table: str | None
     table = table or work_area(spark, "ratings_by_year_table")
     rows = _ratings(spark, tables_dir).withColumn("year", utc_year("ts"))
     write_partitions(rows, table, ["year"])
-    return spark.read.parquet(table).select("user_id", "movie_id", "rating", "ts", F.col("year").cast("int"))
+    return read_written(spark, table, rows.schema).select("user_id", "movie_id", "rating", "ts", F.col("year").cast("int"))
 
 
 USER_RETENTION_SQL = f"""

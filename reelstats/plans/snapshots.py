@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from reelstats.operators import snapshots as S
 from reelstats.session import read_table, work_area
 from reelstats.plans.messages import DECODED
-from reelstats.sources.snapshots import compact_day
-from reelstats.sources.tables import committed_versions, read_current, write_version
+from reelstats.sources.snapshots import SCHEMA, compact_day
+from reelstats.sources.tables import committed_versions, read_current, read_written, write_version
 
 SNAPSHOT_ROWS_SQL = """
 SELECT lpad(CAST(ts * 1000 AS VARCHAR), 15, '0') || '-01-' || CAST(movie_id AS VARCHAR) AS row_key,
@@ -96,9 +96,10 @@ def _snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ratings as (ts * 1000, film, rating) triples formatted as snapshot rows."""
+    """Ratings as (ts * 1000, film, rating) triples formatted as snapshot rows.  A time too large
+    for 64 bits in milliseconds gives a row whose key and times are NULL."""
     ratings = read_table(spark, tables_dir, "ratings").where(F.col("ts").isNotNull() & F.col("movie_id").isNotNull())
-    return S.snapshot_rows(ratings.select((F.col("ts") * 1000).alias("snapshot_ms"), "movie_id",
+    return S.snapshot_rows(ratings.select(F.try_multiply(F.col("ts"), F.lit(1000)).alias("snapshot_ms"), "movie_id",
                                           F.col("rating").alias("mean_rating")))
 
 
@@ -147,7 +148,7 @@ def snapshot_compaction(spark: SparkSession, tables_dir: str, day: dt.date = dt.
     """Compact one day of the snapshot table into a few files and read that day back."""
     table = table or work_area(spark, "snapshot_table")
     version = compact_day(spark, _snapshots(spark, tables_dir), table, day)
-    rows = spark.read.parquet(version).withColumn("snapshot_date", F.lit(day))
+    rows = read_written(spark, version, SCHEMA).withColumn("snapshot_date", F.lit(day))
     return rows.select(*S.SNAPSHOT_ALL)
 
 

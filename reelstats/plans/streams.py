@@ -16,8 +16,10 @@ from reelstats.plans.messages import (DECODED, STREAM_BATCH_MEAN_SQL, STREAM_BLO
                                       STREAM_DEDUPE_MESSAGES_SQL, STREAM_INSPECT_MESSAGES_SQL, STREAM_RUNNING_MEAN_SQL,
                                       STREAM_SLIDING_HOT_MOVIES_SQL, STREAM_SUBSCRIBE_SQL)
 from reelstats.plans.profiles import upsert_latest_ratings
+from reelstats.schemas import MOVIES_DDL, RATINGS_DDL
 from reelstats.session import read_table, work_area
 from reelstats.sources.snapshots import compact_day, read_snapshots
+from reelstats.sources.tables import read_written
 from reelstats.sources.topic import encode_messages, publish
 from reelstats.streaming import topic_jobs as TJ
 from reelstats.streaming.catalog_jobs import refresh_catalog
@@ -84,15 +86,15 @@ def stream_subscribe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the topic into typed rating rows, undecodable messages set aside, and return the rows."""
     area = work_area(spark, "subscribe")
     TJ.subscribe(spark, topic_source(tables_dir), f"{area}/ratings", f"{area}/checkpoint")
-    return spark.read.parquet(f"{area}/ratings").select("partition", "offset", "user_id", "movie_id", "rating", "ts")
+    return read_written(spark, f"{area}/ratings", TJ.SUBSCRIBED)
 
 
 def archive_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every message, raw and decoded, into a date-partitioned table exactly once."""
     area = work_area(spark, "archive")
     TJ.archive(spark, topic_source(tables_dir), f"{area}/messages", f"{area}/checkpoint")
-    return spark.read.parquet(f"{area}/messages").select(
-        "partition", "offset", "timestamp", "message_date", "raw", "decodable", "user_id", "movie_id", "rating", "ts")
+    rows = read_written(spark, f"{area}/messages", TJ.ARCHIVED)
+    return rows.select("partition", "offset", "timestamp", "message_date", "raw", "decodable", "user_id", "movie_id", "rating", "ts")
 
 
 def stream_running_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,7 +110,7 @@ def stream_event_time_window_mean(spark: SparkSession, tables_dir: str) -> DataF
     area = work_area(spark, "event_time_windows")
     TJ.event_time_window_means(spark, topic_source(tables_dir), f"{area}/windows", f"{area}/checkpoint",
                                state_partitions=spark.sparkContext.defaultParallelism)
-    return spark.read.parquet(f"{area}/windows")
+    return read_written(spark, f"{area}/windows", TJ.WINDOW_MEANS)
 
 
 def stream_publish(spark: SparkSession, tables_dir: str, target: str | None = None, fmt: str = "parquet") -> DataFrame:
@@ -134,7 +136,7 @@ def stream_blocklist_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     area = work_area(spark, "blocklist_filter")
     TJ.blocklist_filtered_stream(spark, topic_source(tables_dir), read_table(spark, tables_dir, "blocklist"),
                                  f"{area}/kept", f"{area}/checkpoint")
-    return spark.read.parquet(f"{area}/kept")
+    return read_written(spark, f"{area}/kept", TJ.SUBSCRIBED)
 
 
 def stream_dedupe_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,7 +150,7 @@ def stream_inspect_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offset, partition, key and film id of every message, written by a streaming query."""
     area = work_area(spark, "inspect")
     TJ.inspect_stream(spark, topic_source(tables_dir), f"{area}/messages", f"{area}/checkpoint")
-    return spark.read.parquet(f"{area}/messages")
+    return read_written(spark, f"{area}/messages", TJ.INSPECTED)
 
 
 def stream_sliding_hot_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,10 +168,11 @@ def hot_movie_history(spark: SparkSession, tables_dir: str, movie_id: int = 17,
     table = table or f"{area}/snapshots"
     TJ.hot_movies_stream(spark, topic_source(tables_dir), table, f"{area}/checkpoint")
     day, last = (dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc).date() for ms in (start_ms, end_ms + slack_ms))
+    first = day
     while day <= last:
-        compact_day(spark, read_snapshots(spark, table), table, day)
+        compact_day(spark, read_snapshots(spark, table, day, day), table, day)
         day += dt.timedelta(days=1)
-    return snapshot_range(read_snapshots(spark, table), start_ms, end_ms, movie_id, slack_ms)
+    return snapshot_range(read_snapshots(spark, table, first, last), start_ms, end_ms, movie_id, slack_ms)
 
 
 def merge_topic_into_ratings(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
@@ -178,7 +181,7 @@ def merge_topic_into_ratings(spark: SparkSession, tables_dir: str, table: str |
     table = table or f"{area}/ratings"
     upsert_latest_ratings(spark, tables_dir, table)
     TJ.merge_ratings(spark, topic_source(tables_dir), table, f"{area}/checkpoint")
-    return spark.read.parquet(table).select(*RATING_COLUMNS)
+    return read_written(spark, table, RATINGS_DDL).select(*RATING_COLUMNS)
 
 
 def stream_catalog_refresh(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
@@ -186,4 +189,4 @@ def stream_catalog_refresh(spark: SparkSession, tables_dir: str, table: str | No
     area = work_area(spark, "catalog_refresh")
     table = table or f"{area}/catalog"
     refresh_catalog(spark, topic_source(tables_dir, "log_lines"), table, f"{area}/checkpoint")
-    return spark.read.parquet(table).select("movie_id", "raw_title", "genres")
+    return read_written(spark, table, MOVIES_DDL)

@@ -17,6 +17,9 @@ TOPIC_SCHEMA = T.StructType([
     T.StructField("value", T.BinaryType()),
 ])
 
+# The column that it adds when headers are asked for.
+HEADERS = T.StructField("headers", T.ArrayType(T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())])))
+
 SNAPSHOT_COLUMNS = ["row_key", "snapshot_ms", "movie_id", "mean_rating", "time"]
 SNAPSHOT_PARTITIONS = ["snapshot_date", "run_id", "batch_id"]
 

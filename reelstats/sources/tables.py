@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelstats.session import checkpoint_root
 
@@ -62,6 +63,14 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(f"{table.rstrip('/')}/{versions[-1]}")
 
 
+def read_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The columns ``schema`` of a table that a job has written.  A write without rows leaves no
+    file, and a stream that found nothing not even a folder; both read as a table without rows."""
+    fs, folder = hadoop_fs(spark, path)
+    none = spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(none.columns) if fs.exists(folder) else none
+
+
 def write_partitions(df: DataFrame, path: str, partition_by: list[str], rebalance: bool = True) -> None:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite).
 

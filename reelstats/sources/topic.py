@@ -12,8 +12,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from reelstats.schemas import MESSAGE_DDL, TOPIC_SCHEMA
+from reelstats.schemas import HEADERS, MESSAGE_DDL, TOPIC_SCHEMA
 
 _CORRUPT = "_corrupt_record"
 STRICT_JSON = {
@@ -26,6 +27,8 @@ STRICT_JSON = {
 }
 # One JSON object, optionally surrounded by JSON white space.
 _ONE_OBJECT = r"\A[ \t\n\r]*\{(?s:.*)\}[ \t\n\r]*\z"
+# Header that carries a message's id.
+MESSAGE_ID = "message-id"
 MESSAGE_FIELDS = ["user_id", "movie_id", "rating", "ts"]
 
 
@@ -74,11 +77,20 @@ def valid_rating_messages(decoded: DataFrame) -> DataFrame:
                          & ~F.isnan(r) & (F.abs(r) != F.lit(float("inf"))))
 
 
-def encode_messages(rows: DataFrame) -> DataFrame:
+def encode_messages(rows: DataFrame, message_id: Column | None = None) -> DataFrame:
     """Keyless messages whose value is a JSON object of user_id, movie_id, rating and ts,
-    in that order; NULL columns are left out of the object."""
+    in that order; NULL columns are left out of the object.  With ``message_id`` each message
+    carries that text in a header, by which subscribers tell a repeat from a new message."""
+    headers = [] if message_id is None else [
+        F.array(F.struct(F.lit(MESSAGE_ID).alias("key"), message_id.cast("binary").alias("value"))).alias("headers")]
     return rows.select(F.lit(None).cast("binary").alias("key"),
-                       F.to_json(F.struct(*MESSAGE_FIELDS)).cast("binary").alias("value"))
+                       F.to_json(F.struct(*MESSAGE_FIELDS)).cast("binary").alias("value"), *headers)
+
+
+def message_id() -> Column:
+    """The id in a message's headers; messages without one are told apart by their place in the topic."""
+    ids = F.filter("headers", lambda x: x["key"] == MESSAGE_ID)
+    return F.coalesce(F.get(ids, 0)["value"].cast("string"), F.concat_ws("/", "partition", "offset"))
 
 
 def topic_rows(messages: DataFrame, topic: str, batch_id: int) -> DataFrame:
@@ -87,7 +99,7 @@ def topic_rows(messages: DataFrame, topic: str, batch_id: int) -> DataFrame:
     in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     return messages.select(F.lit(topic).alias("topic"), F.spark_partition_id().alias("partition"),
                            (F.lit(batch_id << 33) + in_task).alias("offset"), F.current_timestamp().alias("timestamp"),
-                           "key", "value", F.lit(batch_id).cast("long").alias("batch_id"))
+                           *messages.columns, F.lit(batch_id).cast("long").alias("batch_id"))
 
 
 def decode_published(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -105,17 +117,18 @@ MAX_FILE_AGE = "36500d"
 
 
 def read_topic_stream(spark: SparkSession, source: str, fmt: str = "parquet", options: dict | None = None,
-                      max_per_trigger: int | None = None) -> DataFrame:
+                      max_per_trigger: int | None = None, headers: bool = False) -> DataFrame:
     """Stream the topic from its earliest offset.  ``fmt="kafka"`` subscribes to a broker
     (``options`` carry ``kafka.bootstrap.servers``); ``"parquet"`` replays a folder or glob
     of files holding the Kafka source's columns.  A backlog is read in micro-batches of at
-    most ``max_per_trigger`` offsets (Kafka) or files (replay)."""
+    most ``max_per_trigger`` offsets (Kafka) or files (replay).  ``headers`` adds the messages' headers."""
     reader = spark.readStream
     if fmt == "kafka":
         reader = (reader.format("kafka").option("startingOffsets", "earliest").option("subscribe", source)
-                  .option("maxOffsetsPerTrigger", max_per_trigger or MAX_OFFSETS_PER_TRIGGER))
+                  .option("includeHeaders", headers).option("maxOffsetsPerTrigger", max_per_trigger or MAX_OFFSETS_PER_TRIGGER))
         return reader.options(**(options or {})).load()
-    reader = (reader.schema(TOPIC_SCHEMA).format(fmt).option("maxFileAge", MAX_FILE_AGE).options(**(options or {}))
+    schema = T.StructType([*TOPIC_SCHEMA, HEADERS]) if headers else TOPIC_SCHEMA
+    reader = (reader.schema(schema).format(fmt).option("maxFileAge", MAX_FILE_AGE).options(**(options or {}))
               .option("maxFilesPerTrigger", max_per_trigger or MAX_FILES_PER_TRIGGER))
     return reader.load(source)
 

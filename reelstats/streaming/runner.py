@@ -38,6 +38,20 @@ def run(writer: DataStreamWriter, checkpoint: str, trigger: str | None = None) -
     return start(writer, checkpoint, trigger)
 
 
+def follow(writer: DataStreamWriter, checkpoint: str, trigger: str | None = None) -> StreamingQuery | None:
+    """Like :func:`run`, for sources that Spark can't drain by itself: micro-batches follow each
+    other until nothing is left, each within the source's own limit.  If data arrive faster than
+    they are read, draining doesn't end."""
+    if trigger is not None:
+        return start(writer, checkpoint, trigger)
+    query = start(writer, checkpoint, "0 seconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return None
+
+
 def with_state_partitions(spark: SparkSession, partitions: int | None) -> SparkSession:
     """A session for a stateful streaming query with ``partitions`` state-store partitions.
     The count is fixed when a checkpoint is first used, so it is set on a child session

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelstats.operators.snapshots import SNAPSHOT_ALL, run_keyed_state
-from reelstats.sources.tables import write_partitions
+from reelstats.sources.tables import read_written, write_partitions
 from reelstats.sources.topic import MAX_FILE_AGE
 from reelstats.streaming.runner import run
 
@@ -33,4 +33,4 @@ def upsert_run_keyed(spark: SparkSession, source: str, table: str, checkpoint: s
 
 def run_keyed_current(spark: SparkSession, table: str) -> DataFrame:
     """One row per (run, film): a key with the run's start time, and the film's latest batch."""
-    return run_keyed_state(spark.read.parquet(table))
+    return run_keyed_state(read_written(spark, table, SNAPSHOT_SCHEMA))

@@ -6,17 +6,26 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelstats.functions import floor_ms, utc_date
-from reelstats.operators.messages import (BATCH_MS, batch_means, drop_blocked, first_deliveries, inspect_messages,
-                                          slide_sums, sliding_window_means)
+from reelstats.functions import DIGITS, digit_sums, digits_value, exact_mean, floor_ms, merge_digits, utc_date
+from reelstats.operators.messages import (BATCH_MS, batch_sums, drop_blocked, first_deliveries, inspect_messages,
+                                          means_of_sums, slide_sums, sliding_window_means)
 from reelstats.operators.profiles import RATING_COLUMNS, latest_ratings, merge_latest_ratings
 from reelstats.operators.snapshots import snapshot_rows
 from reelstats.sources.snapshots import PART_COLUMNS, write_batch
-from reelstats.sources.tables import merge_into_buckets, write_partitions
-from reelstats.sources.topic import decodable, decode_messages, decode_ratings, read_topic_stream, valid_rating_messages
+from reelstats.sources.tables import merge_into_buckets, read_written, write_partitions
+from reelstats.sources.topic import decodable, decode_messages, decode_ratings, message_id, read_topic_stream, valid_rating_messages
 from reelstats.streaming.runner import run, run_id_for, with_state_partitions
 
 QUARANTINE_COLUMNS = ["partition", "offset", "value"]
+# The tables that the jobs write, for readers.
+SUBSCRIBED = "partition INT, offset BIGINT, user_id BIGINT, movie_id BIGINT, rating DOUBLE, ts BIGINT"
+ARCHIVED = ("partition INT, offset BIGINT, timestamp TIMESTAMP, message_date DATE, raw BINARY, decodable BOOLEAN, user_id BIGINT, "
+            "movie_id BIGINT, rating DOUBLE, ts BIGINT")
+INSPECTED = "offset BIGINT, partition INT, key STRING, movie_id BIGINT"
+WINDOW_MEANS = "window_start TIMESTAMP, window_end TIMESTAMP, movie_id BIGINT, rating_count BIGINT, mean_rating DOUBLE"
+_SUMS = f"movie_id BIGINT, rating_digits {DIGITS}, rating_count BIGINT"
+_INTERVAL_SUMS = f"batch_start_ms BIGINT, {_SUMS}"
+_DELIVERIES = "partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY"
 
 
 def _quarantine(decoded: DataFrame, batch_id: int, path: str) -> None:
@@ -40,7 +49,8 @@ def hot_movies_batch(batch: DataFrame, batch_id: int, table: str, quarantine: st
     batch = batch.persist()
     try:
         _quarantine(decode_messages(batch, keep=QUARANTINE_COLUMNS), batch_id, quarantine)
-        means = batch_means(batch, start_ms)
+        sums = batch_sums(batch, start_ms)
+        means = sums.withColumn("mean_rating", digits_value("rating_digits") / F.col("rating_count"))
         rows = snapshot_rows(means, ms="batch_start_ms", keep=PART_COLUMNS)
         rows = (rows
                 .withColumn("snapshot_date", utc_date(F.floor(F.col("snapshot_ms") / 1000)))
@@ -69,7 +79,7 @@ def hot_movies_stream(spark: SparkSession, source: str, table: str, checkpoint:
 def subscribe_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str) -> None:
     """One micro-batch of the subscriber: quarantine and typed rows, idempotent per batch id.
     Each message is decoded once; both outputs are written from the decoded batch."""
-    decoded = decode_messages(batch, keep=QUARANTINE_COLUMNS).persist()
+    decoded = decode_messages(batch, keep=[*QUARANTINE_COLUMNS, "message_id"]).persist()
     try:
         _quarantine(decoded, batch_id, quarantine)
         rows = (decoded.where("decodable").drop("decodable", "value")
@@ -90,6 +100,23 @@ def subscribe(spark: SparkSession, source: str, table: str, checkpoint: str, fmt
     return run(writer, checkpoint, trigger)
 
 
+def subscribe_once(spark: SparkSession, source: str, table: str, checkpoint: str, fmt: str = "parquet", remember: str = "7 days",
+                   options: dict | None = None, max_per_trigger: int | None = None, trigger: str | None = None,
+                   state_partitions: int | None = None) -> StreamingQuery | None:
+    """:func:`subscribe` for a topic whose publishers may send a message again: a message id that
+    was received in the last ``remember`` is skipped, and rows carry their ``message_id``.
+
+    The state holds the ids of that time only.  It goes by when a message is received, not by its
+    own time, so a message never counts as late."""
+    spark = with_state_partitions(spark, state_partitions)
+    stream = read_topic_stream(spark, source, fmt, options, max_per_trigger, headers=True)
+    received = stream.select("partition", "offset", "value", message_id().alias("message_id"), F.current_timestamp().alias("received"))
+    once = received.withWatermark("received", remember).dropDuplicatesWithinWatermark(["message_id"])
+    quarantine = table.rstrip("/") + "_quarantine"
+    writer = once.writeStream.foreachBatch(lambda df, bid: subscribe_batch(df, bid, table, quarantine))
+    return run(writer, checkpoint, trigger)
+
+
 def archive(spark: SparkSession, source: str, table: str, checkpoint: str, fmt: str = "parquet",
             options: dict | None = None, max_per_trigger: int | None = None,
             trigger: str | None = None) -> StreamingQuery | None:
@@ -113,7 +140,7 @@ def running_mean(spark: SparkSession, source: str, table: str, checkpoint: str,
     store; each micro-batch appends the films it changed, partitioned by batch id."""
     spark = with_state_partitions(spark, state_partitions)
     decoded = decode_ratings(read_topic_stream(spark, source, fmt, options, max_per_trigger), keep=())
-    totals = decoded.groupBy("movie_id").agg(F.sum("rating").alias("rating_sum"),
+    totals = decoded.groupBy("movie_id").agg(digit_sums("rating").alias("rating_digits"),
                                              F.count(F.lit(1)).alias("rating_count"))
 
     def write(df: DataFrame, batch_id: int) -> None:
@@ -124,10 +151,9 @@ def running_mean(spark: SparkSession, source: str, table: str, checkpoint: str,
 
 def read_running_mean(spark: SparkSession, table: str) -> DataFrame:
     """Current totals: each film's row from the latest batch that updated it."""
-    latest = F.max_by(F.struct("rating_sum", "rating_count"), F.col("batch_id")).alias("t")
-    return (spark.read.parquet(table).groupBy("movie_id").agg(latest)
-            .select("movie_id", "t.rating_sum", F.col("t.rating_count").cast("long").alias("rating_count"))
-            .withColumn("mean_rating", F.col("rating_sum") / F.col("rating_count")))
+    latest = F.max_by(F.struct("rating_digits", "rating_count"), F.col("batch_id")).alias("t")
+    totals = read_written(spark, table, f"{_SUMS}, batch_id BIGINT").groupBy("movie_id").agg(latest)
+    return means_of_sums(totals.select("movie_id", "t.*")).select("movie_id", "rating_sum", "rating_count", "mean_rating")
 
 
 def event_time_window_means(spark: SparkSession, source: str, table: str, checkpoint: str, fmt: str = "parquet",
@@ -143,7 +169,7 @@ def event_time_window_means(spark: SparkSession, source: str, table: str, checkp
     events = decoded.where(utc_date("ts").isNotNull()).withColumn("event_time", F.timestamp_seconds("ts"))
     means = (events.withWatermark("event_time", watermark)
              .groupBy(F.window("event_time", window).alias("w"), "movie_id")
-             .agg(F.count(F.lit(1)).alias("rating_count"), F.avg("rating").alias("mean_rating"))
+             .agg(F.count(F.lit(1)).alias("rating_count"), exact_mean("rating").alias("mean_rating"))
              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "movie_id",
                      "rating_count", "mean_rating"))
     return run(means.writeStream.outputMode("append").format("parquet").option("path", table), checkpoint, trigger)
@@ -167,17 +193,15 @@ def batch_mean_stream(spark: SparkSession, source: str, table: str, checkpoint:
     stream = read_topic_stream(spark, source, fmt, options, max_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        means = batch_means(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        write_partitions(means, table, ["batch_id"])
+        write_partitions(batch_sums(batch).withColumn("batch_id", F.lit(batch_id).cast("long")), table, ["batch_id"])
 
     return run(stream.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def read_batch_means(spark: SparkSession, table: str) -> DataFrame:
     """Per-film sum, count and mean of every batch, its parts from all micro-batches added up."""
-    parts = spark.read.parquet(table).groupBy("batch_start_ms", "movie_id")
-    return (parts.agg(F.sum("rating_sum").alias("rating_sum"), F.sum("rating_count").alias("rating_count"))
-            .withColumn("mean_rating", F.col("rating_sum") / F.col("rating_count")))
+    parts = read_written(spark, table, _INTERVAL_SUMS).groupBy("batch_start_ms", "movie_id")
+    return means_of_sums(parts.agg(merge_digits("rating_digits").alias("rating_digits"), F.sum("rating_count").alias("rating_count")))
 
 
 def dedupe_stream(spark: SparkSession, source: str, table: str, checkpoint: str, fmt: str = "parquet",
@@ -198,7 +222,7 @@ def dedupe_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
 
 def read_first_deliveries(spark: SparkSession, table: str) -> DataFrame:
     """Earliest delivery per value over all written micro-batches."""
-    return first_deliveries(spark.read.parquet(table).drop("batch_id"))
+    return first_deliveries(read_written(spark, table, _DELIVERIES))
 
 
 def windowed_top_n_stream(spark: SparkSession, source: str, blocklist: DataFrame, table: str, checkpoint: str,
@@ -215,7 +239,7 @@ def windowed_top_n_stream(spark: SparkSession, source: str, blocklist: DataFrame
     decoded = decode_ratings(read_topic_stream(spark, source, fmt, options, max_per_trigger), keep=("timestamp",))
     counts = (drop_blocked(decoded, blocklist).withWatermark("timestamp", watermark)
               .groupBy(F.window("timestamp", length).alias("w"), "movie_id")
-              .agg(F.count(F.lit(1)).alias("message_count"), F.avg("rating").alias("mean_rating")))
+              .agg(F.count(F.lit(1)).alias("message_count"), exact_mean("rating").alias("mean_rating")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         w = Window.partitionBy("window_start").orderBy(F.desc("message_count"), F.asc("movie_id"))
@@ -250,7 +274,7 @@ def sliding_window_stream(spark: SparkSession, source: str, table: str, checkpoi
 
 def read_sliding_windows(spark: SparkSession, table: str, length_ms: int = 300_000, slide_ms: int = 60_000) -> DataFrame:
     """Volume and mean per film in every sliding window over all written micro-batches."""
-    return sliding_window_means(spark.read.parquet(table), length_ms, slide_ms)
+    return sliding_window_means(read_written(spark, table, _INTERVAL_SUMS), length_ms, slide_ms)
 
 
 def merge_ratings(spark: SparkSession, source: str, table: str, checkpoint: str, buckets: int = 64, fmt: str = "parquet",

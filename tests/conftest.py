@@ -4,6 +4,9 @@ import tempfile
 
 import duckdb
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from reelstats.session import build_session
@@ -34,6 +37,25 @@ def scratch(tmp_path):
     return str(tmp_path)
 
 
+@pytest.fixture(scope="session")
+def bare_tables(data_root, tmp_path_factory):
+    """Folders of tables without rows (``empty``), and of tables with a log that has only bad
+    rating lines and a topic that has only bad messages (``unusable``)."""
+    root = tmp_path_factory.mktemp("bare")
+    for name in TABLES:
+        rows = pq.read_table(f"{data_root}/sf0.001/{name}.parquet")
+        for folder in ("empty", "unusable"):
+            (root / folder).mkdir(exist_ok=True)
+            kept = rows.slice(0, 20 if folder == "unusable" else 0)
+            if name == "log_lines":
+                kept = rows.filter(pc.starts_with(rows["file_name"], "ratings/")).slice(0, len(kept))
+            if name in ("log_lines", "rating_messages"):
+                place = kept.schema.get_field_index("value")
+                kept = kept.set_column(place, kept.schema.field(place), pa.array(["bad"] * len(kept)).cast(kept.schema.field(place).type))
+            pq.write_table(kept, root / folder / f"{name}.parquet")
+    return str(root)
+
+
 def duck_for(tables_dir):
     con = duckdb.connect()
     for t in TABLES:

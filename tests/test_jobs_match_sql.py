@@ -1,5 +1,6 @@
 """Every job that has an SQL statement of its result returns the same rows as DuckDB running that SQL over the
-same tables, on the regular sf0.01 tables and on a copy with nulls, repeats and repeated keys."""
+same tables, on the regular sf0.01 tables, on a copy with nulls, repeats and repeated keys, on tables without rows,
+and on ones that hold nothing usable."""
 
 import os
 
@@ -92,3 +93,17 @@ def test_job_matches_sql(spark, data_root, tables, module, job, sql, ordered):
     got = getattr(module, job)(spark, tables_dir).toPandas()
     expected = duck_for(tables_dir).execute(getattr(module, sql)).df()
     assert_same_rows(got, expected, ordered=ordered)
+
+
+@pytest.mark.parametrize("tables", ["empty", "unusable"])
+@pytest.mark.parametrize("module,job,sql,ordered", CASES, ids=[c[1] for c in CASES])
+def test_nothing_to_report_gives_no_rows(spark, bare_tables, tables, module, job, sql, ordered):
+    got = getattr(module, job)(spark, f"{bare_tables}/{tables}").toPandas()
+    expected = duck_for(f"{bare_tables}/{tables}").execute(getattr(module, sql)).df()
+    assert_same_rows(got, expected, ordered=ordered)
+
+
+@pytest.mark.parametrize("job", [models.als_rating_model, models.recommend_movies, models.rating_baseline_biases,
+                                 streams.stream_event_time_window_mean, streams.stream_publish])
+def test_models_and_streams_without_ratings(spark, bare_tables, job):
+    assert len(job(spark, f"{bare_tables}/empty").collect()) <= 1  # the bias fit reports its global mean

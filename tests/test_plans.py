@@ -32,7 +32,7 @@ def test_top_rated_report_plan(spark, sf001):
 def test_mean_rating_aggregates_partially_before_the_shuffle(spark, sf001):
     plan = plan_of(R.mean_rating(read_table(spark, sf001, "ratings")))
     assert plan.count("HashAggregate") >= 2
-    assert "partial_avg" in plan
+    assert "partial_sum" in plan
 
 
 def test_genre_top_n_limits_each_group_before_the_shuffle(spark, sf001):

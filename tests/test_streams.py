@@ -238,8 +238,8 @@ def test_byte_budget_splits_a_backlog_into_several_cycles(spark, scratch):
             f.write(f"{i}::10::4.5::100\n" * 50)
         os.utime(f"{landing}/f{i}.dat", (1_700_000_000 + i,) * 2)
     ingest_files(spark, landing, table, ckpt, max_bytes_per_trigger=500, root=landing)
-    batches = spark.read.parquet(table).groupBy("batch_id").agg(F.countDistinct("file_name").alias("files")).collect()
-    assert len(batches) == 3 and all(b.files == 1 for b in batches)
+    batches = spark.read.parquet(table).groupBy("batch_id").count().collect()
+    assert len(batches) == 5 and all(16 * (b["count"] - 1) < 500 for b in batches)  # lines of 16 bytes, also cut ones
     assert spark.read.parquet(table).count() == 150
 
 
