@@ -5,8 +5,10 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -16,23 +18,34 @@ from pyspark.sql import types as T
 
 from reelstats.llm.bpe import text_slices
 
+#: Comments and declarations, and tags with their attributes.  A quote opens a value only right
+#: after ``=``.  A tag ends at ``>``, before the next ``<`` or with the page, so that no place is
+#: read twice, however broken the page is.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>
-    |<(?P<raw>script|style|title|textarea|noscript|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
-    |<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']++|"[^"]*"|'[^']*')*+|[^>]*)>""", re.S | re.I | re.X)
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)
+    |<(?P<close>/?)(?P<tag>[a-z][^\s/<>]*+)(?P<attributes>(?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s<>]*+))*+)>?""", re.S | re.I | re.X)
+#: A slash that closes an element at once, and doesn't belong to the value of an attribute.
+CLOSED = re.compile(r"""(?:^|[\s"'])/$""")
+#: Elements whose content is no text, up to their own end tag or that of the page.
+RAW = {x: re.compile(rf"</{x}[\s/>]|\Z", re.I) for x in "script style title textarea noscript iframe".split()}
 #: Elements inside a line of text; every other one starts a new block.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that hold one block and end where the next begins.
 LINES = set("p li h1 h2 h3 h4 h5 h6 dt dd td th".split())
 VOID = set("area base col embed hr input link meta param source track".split())
-#: Elements, and words in a class or id, that surround an article rather than belong to it.
+#: Elements that surround an article rather than belong to it.
 OUTSIDE = set("nav aside footer form button select dialog menu".split())
-OUTSIDE_WORDS = set("""ad ads advert adverts advertisement advertisements advertising banner sponsor sponsored promo promotion
+#: Words that name such surroundings in a class or id, also several joined (``cookie-banner``) or
+#: with a word for their form or place (``footer-links``).  Any other word makes it another name:
+#: ``related-work`` may be a section of the article.
+COMMENTS = set("comment comments disqus reply replies respond".split())
+OUTSIDE_WORDS = COMMENTS | set("""ad ads advert adverts advertisement advertisements advertising banner sponsor sponsored promo promotion
     cookie cookies consent gdpr notice notices alert popup modal overlay sidebar sidebars rail widget widgets menu menus nav navbar
-    navigation breadcrumb breadcrumbs toc pagination pager comment comments disqus reply replies respond share sharing social related
-    recommended newsletter subscribe subscription signup login search footer masthead skip""".split())
-COMMENTS = {"comment", "comments", "disqus", "reply", "replies", "respond"}
-NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+    navigation breadcrumb breadcrumbs toc pagination pager share sharing social related recommended newsletter subscribe subscription
+    signup login search footer masthead skip""".split())
+FORM_WORDS = set("""area bar bottom box button buttons column container content form global header inner item items js left link links list
+    main outer page panel posts primary right secondary section site slot sticky thread top unit wrap wrapper""".split())
+NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 #: The labelled table, a page per row.  +n stands for n words of the article, -n for others.
 LABELLED = """
@@ -49,19 +62,39 @@ LABELLED = """
 <div>+80</div><div><a>-3</a></div>
 <div><a>-2</a> <a>-1</a></div><p>+38
 <td><a>-3</a><td><a>-1</a><td>+55<td>+35<td><a>-2</a><td>-2
+<article><h1>+6</h1><p>+50<p>+20<p>+2</article>
+<main><p>+40<p>+30<p>+1</main><footer><a>-2</a></footer>
+<h1>+5</h1><p>+60<p>+2
+<p>+70<p>+4<p>+3
+<div><p>+50<p>+30<p>+2</div>
+<div><h2>+4</h2><p>+35<p>+4</div><div><a>-2</a></div>
+<h1>+3</h1><p>+1<p>+2
+<p>+2<p>+33<p>+2<p>+1
 """
+#: And marked articles of any three blocks, as short, long and linked ones all belong to them.
+LABELLED += "\n".join(f"<article>{''.join(blocks)}</article>" for blocks in product(["<p>+2", "<p>+40", "<p><a>+3</a>"], repeat=3))
+#: Labelled blocks that a leaf of the tree needs at least, so that no single page makes a rule.
+LEAF_ROWS = 4
+
+
+def surrounds(name: str) -> set[str]:
+    """The words of a class or id if it names surroundings of an article as a whole."""
+    words = {x for x in re.split(r"[-_\d]+", name) if x}
+    return words if words & OUTSIDE_WORDS and words <= OUTSIDE_WORDS | FORM_WORDS else set()
 
 
 def place(tag: str, attributes: str, outer: tuple[int, bool]) -> tuple[int, bool]:
     """Where an element's text stands: 1 in an article, -1 in its surroundings, 0 if nothing
     tells; and whether an article inside of it would still belong to the surroundings."""
-    names = {x for found in NAMES.findall(attributes) for x in "".join(found).lower().split() if not x.startswith(("has-", "with-", "no-"))}
-    words = {part for x in names for part in re.split(r"[-_\d]+", x)} if names and tag not in ("html", "body") else set()
+    names = {x for found in NAMES.findall(attributes) for x in "".join(found).lower().split()} if tag not in ("html", "body") else set()
+    words = set().union(*map(surrounds, names))
     if tag in OUTSIDE or words & COMMENTS or tag == "header" and outer[0] < 1:
         return -1, True
-    if tag in ("article", "main") or words & {"main", "article"} and not words & OUTSIDE_WORDS:
+    if words:
+        return -1, outer[1]
+    if tag in ("article", "main") or names & {"article", "main"}:
         return (-1, True) if outer[1] else (1, False)
-    return (-1, outer[1]) if words & OUTSIDE_WORDS else outer
+    return outer
 
 
 def text_blocks(page: str) -> tuple[list[str], list[tuple[int, float, int]]]:
@@ -69,8 +102,9 @@ def text_blocks(page: str) -> tuple[list[str], list[tuple[int, float, int]]]:
     blocks: list[str] = []
     facts: list[tuple[int, float, int]] = []
     parts: list[str] = []
-    linked, link_depth, at = 0, 0, 0
+    linked, in_link, at = 0, False, 0
     open_elements: list[tuple[str, tuple[int, bool]]] = [("", (0, False))]
+    open_count: Counter[str] = Counter()
 
     def end_block() -> None:
         nonlocal parts, linked
@@ -82,31 +116,38 @@ def text_blocks(page: str) -> tuple[list[str], list[tuple[int, float, int]]]:
     def add(text: str) -> None:
         nonlocal linked
         parts.append(text)
-        if link_depth:
+        if in_link:
             linked += len(text.split())
 
-    for found in MARKUP.finditer(page):
+    while found := MARKUP.search(page, at):
         if found.start() > at:
             add(page[at : found.start()])
         at = found.end()
-        if not (tag := (found["tag"] or "").lower()):
+        tag = (found["tag"] or "").lower()
+        if tag in RAW and not found["close"]:
+            at = RAW[tag].search(page, at).start()
+            continue
+        if not tag or tag in RAW:
             continue
         if tag in INLINE:
             if tag == "a":
-                link_depth = 0 if found["close"] else 1
+                in_link = not found["close"]
             elif tag == "br":
                 parts.append(" ")
             continue
         end_block()
-        link_depth = 0
+        in_link = False
         if open_elements[-1][0] in LINES:
-            open_elements.pop()
+            open_count[open_elements.pop()[0]] -= 1
         if found["close"]:
-            if any(tag == x for x, _ in open_elements):
-                while open_elements.pop()[0] != tag:
-                    pass
-        elif tag not in VOID and not found["attributes"].endswith("/"):
+            while open_count[tag]:
+                last, _ = open_elements.pop()
+                open_count[last] -= 1
+                if last == tag:
+                    break
+        elif tag not in VOID and not CLOSED.search(found["attributes"]):
             open_elements.append((tag, place(tag, found["attributes"], open_elements[-1][1])))
+            open_count[tag] += 1
     add(page[at:])
     end_block()
     return blocks, facts
@@ -120,7 +161,7 @@ def features(facts: list[tuple[int, float, int]]) -> np.ndarray:
 
 def grow(rows: np.ndarray, labels: np.ndarray, depth: int) -> tuple | bool:
     """A decision tree of (column, threshold, below, above), split where the two sides' labels
-    are purest; a leaf is the label of most of its rows."""
+    are purest; a leaf is the label of most of its ``LEAF_ROWS`` or more rows."""
     majority = bool(2 * labels.sum() >= len(labels))
     if not depth or labels.all() or not labels.any():
         return majority
@@ -129,6 +170,8 @@ def grow(rows: np.ndarray, labels: np.ndarray, depth: int) -> tuple | bool:
         values = np.unique(rows[:, column])
         for threshold in (values[1:] + values[:-1]) / 2:
             below = rows[:, column] < threshold
+            if min(below.sum(), len(rows) - below.sum()) < LEAF_ROWS:
+                continue
             impurity = sum(side.sum() * labels[side].mean() * (1 - labels[side].mean()) for side in (below, ~below))
             if best is None or impurity < best[0] - 1e-12:
                 best = impurity, column, threshold, below
