@@ -61,6 +61,17 @@ k AS (SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY file_mtime DES
 SELECT movie_id, raw_title, genres FROM k WHERE k = 1
 """
 
+# Sessions end where more than 1800 seconds lie between a user's rating and the one before it.
+STREAM_USER_SESSIONS_SQL = f"""
+WITH {DECODED},
+u AS (SELECT DISTINCT ON (value) user_id, movie_id, rating, ts FROM v WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+g AS (SELECT *, ts::HUGEINT - lag(ts) OVER w > 1800 AS new FROM u WINDOW w AS (PARTITION BY user_id ORDER BY ts)),
+s AS (SELECT *, count(*) FILTER (new) OVER (PARTITION BY user_id ORDER BY ts) AS session FROM g)
+SELECT user_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS rating_count, count(DISTINCT movie_id) AS distinct_movies,
+       avg(rating) AS mean_rating
+FROM s GROUP BY user_id, session
+"""
+
 
 __all__ = ["STREAM_RUNNING_MEAN_SQL", "STREAM_SUBSCRIBE_SQL", "HOT_MOVIES_STREAM_SQL", "ARCHIVE_MESSAGES_SQL",
            "STREAM_BATCH_MEAN_SQL", "STREAM_BLOCKLIST_FILTER_SQL", "STREAM_DEDUPE_MESSAGES_SQL",
@@ -160,6 +171,13 @@ def stream_sliding_hot_movies(spark: SparkSession, tables_dir: str) -> DataFrame
     return TJ.read_sliding_windows(spark, f"{area}/windows")
 
 
+def stream_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users' sittings of live ratings, which end after 30 minutes without one."""
+    area = work_area(spark, "user_sessions")
+    TJ.session_stream(spark, topic_source(tables_dir), f"{area}/ratings", f"{area}/checkpoint")
+    return TJ.read_sessions(spark, f"{area}/ratings")
+
+
 def hot_movie_history(spark: SparkSession, tables_dir: str, movie_id: int = 17, start_ms: int = 1777878000000,
                       end_ms: int = 1777881600000, slack_ms: int = 1000, table: str | None = None) -> DataFrame:
     """Stream the topic into a snapshot table, compact the days that the range touches, and

@@ -10,7 +10,9 @@ from reelstats.functions import DIGITS, digit_sums, digits_value, exact_mean, fl
 from reelstats.operators.messages import (BATCH_MS, batch_sums, drop_blocked, first_deliveries, inspect_messages,
                                           means_of_sums, slide_sums, sliding_window_means)
 from reelstats.operators.profiles import RATING_COLUMNS, latest_ratings, merge_latest_ratings
+from reelstats.operators.sessions import rating_sessions
 from reelstats.operators.snapshots import snapshot_rows
+from reelstats.schemas import RATINGS_DDL
 from reelstats.sources.snapshots import PART_COLUMNS, write_batch
 from reelstats.sources.tables import merge_into_buckets, read_written, write_partitions
 from reelstats.sources.topic import decodable, decode_messages, decode_ratings, message_id, read_topic_stream, valid_rating_messages
@@ -225,6 +227,24 @@ def read_first_deliveries(spark: SparkSession, table: str) -> DataFrame:
     return first_deliveries(read_written(spark, table, _DELIVERIES))
 
 
+def session_stream(spark: SparkSession, source: str, table: str, checkpoint: str, fmt: str = "parquet", options: dict | None = None,
+                   max_per_trigger: int | None = None, trigger: str | None = None) -> StreamingQuery | None:
+    """Keep the topic's timed ratings, one for each distinct message of a micro-batch, for
+    :func:`read_sessions`.  A late rating can join two sessions, so none is closed in the stream."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rated = valid_rating_messages(decode_messages(batch.dropDuplicates(["value"]), keep=("value",)))
+        timed = rated.where("user_id IS NOT NULL AND ts IS NOT NULL").select("value", *RATING_COLUMNS)
+        write_partitions(timed.withColumn("batch_id", F.lit(batch_id).cast("long")), table, ["batch_id"])
+
+    return run(read_topic_stream(spark, source, fmt, options, max_per_trigger).writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def read_sessions(spark: SparkSession, table: str, gap: int = 1800) -> DataFrame:
+    """Users' sessions over all messages so far; one that was delivered again counts once."""
+    rows = read_written(spark, table, f"value BINARY, {RATINGS_DDL}").dropDuplicates(["value"])
+    return rating_sessions(rows, gap)
+
+
 def windowed_top_n_stream(spark: SparkSession, source: str, blocklist: DataFrame, table: str, checkpoint: str,
                           length: str = "10 minutes", watermark: str = "1 minute", n: int = 3, fmt: str = "parquet",
                           options: dict | None = None, max_per_trigger: int | None = None,

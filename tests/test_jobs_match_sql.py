@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from reelstats.plans import catalog, logs, messages, models, profiles, reports, snapshots, streams
+from reelstats.plans import catalog, films, logs, messages, models, profiles, reports, snapshots, streams
 from tests.conftest import assert_same_rows, duck_for
 
 CASES = [
@@ -76,6 +76,9 @@ CASES = [
     (streams, "stream_dedupe_messages", "STREAM_DEDUPE_MESSAGES_SQL", False),
     (streams, "stream_inspect_messages", "STREAM_INSPECT_MESSAGES_SQL", False),
     (streams, "stream_sliding_hot_movies", "STREAM_SLIDING_HOT_MOVIES_SQL", False),
+    (streams, "stream_user_sessions", "STREAM_USER_SESSIONS_SQL", False),
+    (films, "merge_duplicate_films", "MERGE_DUPLICATE_FILMS_SQL", False),
+    (films, "film_directory", "FILM_DIRECTORY_SQL", False),
     (models, "movie_pair_similarity", "MOVIE_PAIR_SIMILARITY_SQL", False),
     (models, "similar_movies_top_k", "SIMILAR_MOVIES_TOP_K_SQL", False),
     (profiles, "movie_rating_trend", "MOVIE_RATING_TREND_SQL", False),

@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from reelstats.plans.files import load_log_files
+from reelstats.plans.files import load_log_files, top_rated_from_lines, top_rated_from_logs
 from reelstats.sources.topic import decode_published
 from reelstats.streaming.catalog_jobs import refresh_catalog
 from reelstats.streaming.files import count_landing_tags, publish_files, read_tag_counts
@@ -20,6 +20,28 @@ def land(path, text, mtime=NOW):
     os.utime(path, (mtime, mtime))
 
 
+def test_the_report_reads_each_line_once(spark, scratch):
+    """Lines pass a counter on their way; the malformed ones are counted without another read."""
+    passed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            passed.add(batch.num_rows)
+            yield batch
+
+    schema = "file_name STRING, value STRING"
+    ratings = spark.createDataFrame([("r", x) for x in ["1::10::4.5::100", "bad", "", "1::11::2::100", "1::10::x::1"]], schema)
+    movies = spark.createDataFrame([("m", "10::Heat (1995)::Crime"), ("m", "bad")], schema)
+    report, skipped = top_rated_from_lines(ratings.mapInArrow(count, schema), movies, f"{scratch}/report")
+    assert [tuple(r) for r in report.collect()] == [(10, 4.5, "Heat (1995)", "Crime")]
+    assert skipped == 3 and passed.value == 5
+
+
+def test_the_report_without_a_catalog_is_empty(spark, scratch):
+    land(f"{scratch}/ratings/r.dat", "1::10::4.5::100\n")
+    assert top_rated_from_logs(spark, scratch).collect() == []
+
+
 def test_loads_three_kinds_and_sets_bad_lines_aside(spark, scratch):
     root, out = f"{scratch}/logs", f"{scratch}/tables"
     land(f"{root}/ratings/a b%+é.dat", "﻿1::10::4.5::100\r\n1::10::4.5::100\r\n\n1::10::x::100\n")
