@@ -22,37 +22,47 @@ DIGITS = "STRUCT<" + ", ".join(f"d{i}: BIGINT" for i in range(FRACTION_DIGITS +
 LARGE = float(2**DIGIT_BITS)
 
 
+_NAMES = [*(f"d{i}" for i in range(FRACTION_DIGITS + 1)), "large"]
+
+
+def _totals(value: Column) -> list[Column]:
+    """Aggregates: the totals of each digit, the whole number first, and that of large values."""
+    value = value.cast("double")
+    small = F.abs(value) < LARGE
+    rest, digits = F.when(small, value).when(value.isNotNull(), 0.0), []
+    for _ in range(FRACTION_DIGITS + 1):
+        digits.append(rest.cast("long"))
+        rest = (rest - digits[-1]) * LARGE
+    return [*map(F.sum, digits), F.sum(F.when(~small, value))]
+
+
+def _value(totals: list[Column]) -> Column:
+    *digits, large = totals
+    total = digits.pop().cast("double")
+    while digits:
+        total = total / LARGE + digits.pop()
+    return total + F.coalesce(large, F.lit(0.0))
+
+
 def digit_sums(value: str | Column) -> Column:
     """Aggregate: the total of ``value`` as a struct of whole numbers, to be added up further by
     :func:`merge_digits` or turned into a number by :func:`digits_value`."""
-    value = col_of(value).cast("double")
-    small = F.abs(value) < LARGE
-    rest, digits = F.when(small, value), []
-    for _ in range(FRACTION_DIGITS + 1):
-        digit = rest.cast("long")
-        digits.append(digit)
-        rest = (rest - digit) * LARGE
-    return F.struct(*[F.sum(x).alias(f"d{i}") for i, x in enumerate(digits)], F.sum(F.when(~small, value)).alias("large"))
+    return F.struct(*[x.alias(name) for name, x in zip(_NAMES, _totals(col_of(value)), strict=True)])
 
 
 def merge_digits(sums: str | Column) -> Column:
     """Aggregate: the total of the results of :func:`digit_sums` over parts of the rows."""
-    sums = col_of(sums)
-    return F.struct(*[F.sum(sums[x]).alias(x) for x in [*(f"d{i}" for i in range(FRACTION_DIGITS + 1)), "large"]])
+    return F.struct(*[F.sum(col_of(sums)[x]).alias(x) for x in _NAMES])
 
 
 def digits_value(sums: str | Column) -> Column:
     """The double that a struct of digit sums stands for; NULL if no value was added."""
-    sums = col_of(sums)
-    total = sums[f"d{FRACTION_DIGITS}"].cast("double")
-    for i in reversed(range(FRACTION_DIGITS)):
-        total = total / LARGE + sums[f"d{i}"]
-    return F.coalesce(total + sums["large"], total, sums["large"])
+    return _value([col_of(sums)[x] for x in _NAMES])
 
 
 def exact_sum(value: str | Column) -> Column:
     """Aggregate: the sum of the values that aren't NULL, the same in any order of the rows."""
-    return digits_value(digit_sums(value))
+    return _value(_totals(col_of(value)))
 
 
 def exact_mean(value: str | Column) -> Column:
