@@ -76,10 +76,12 @@ def test_published_messages_decode_back_to_the_rows(spark):
     assert rows_of(decode_published(encoded)) == rows_of(df)
 
 
-def test_pair_similarity_is_the_same_on_any_grid(spark, sf001):
+def test_pair_similarity_is_the_same_in_any_blocks(spark, sf001, monkeypatch):
     current = RC.current_ratings(read_table(spark, sf001, "ratings"))
-    coarse = RC.pair_similarity(current, 20, cell_films=100_000).toPandas()
-    fine = RC.pair_similarity(current, 20, cell_films=7).toPandas()
+    coarse = RC.pair_similarity(current, 20).toPandas()
+    monkeypatch.setattr(RC, "FILMS_PER_BLOCK", 25)
+    monkeypatch.setattr(RC, "RATINGS_PER_TASK", 2_000)  # splits the users of a block
+    fine = RC.pair_similarity(current, 20).toPandas()
     key = ["movie_a", "movie_b"]
     pd.testing.assert_frame_equal(coarse.sort_values(key).reset_index(drop=True),
                                   fine.sort_values(key).reset_index(drop=True), check_exact=False, rtol=1e-12)
