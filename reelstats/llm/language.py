@@ -21,6 +21,8 @@ from reelstats.llm.bpe import text_slices
 WINDOW, WIDTHS, FILTERS = 256, (2, 3, 4), 8
 #: Training texts of each language, about, and passes over them.
 TEXTS_PER_LANGUAGE, PASSES, BATCH = 1_500, 12, 64
+#: Languages that are learned, the most frequent ones, and training texts of all of them, about.
+MOST_LANGUAGES, MOST_TEXTS = 200, 60_000
 #: Windows that go through the network at once.
 WINDOWS_AT_ONCE = 128
 UNKNOWN = "und"
@@ -115,13 +117,15 @@ def has_letter(text: Column) -> Column:
 def train_network(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> Network:
     """Learn from documents with a language that aren't held out: a passage from anywhere in
     about ``TEXTS_PER_LANGUAGE`` texts of each language, every fourth one cut short so that
-    short texts are known too.  Only these passages reach the driver."""
+    short texts are known too.  Only these passages reach the driver, about ``MOST_TEXTS`` at
+    most: a column with more than ``MOST_LANGUAGES`` values teaches the most frequent ones."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     usable = rows.filter(F.col("lang").isNotNull() & ~held_out("id") & has_letter(F.col("text")))
-    counts = {x["lang"]: x["count"] for x in usable.groupBy("lang").count().collect()}
+    counts = {x["lang"]: x["count"] for x in usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()}
     if not counts:
         return train([], [])
-    share = F.create_map(*map(F.lit, chain(*((x, min(1.0, TEXTS_PER_LANGUAGE / n)) for x, n in counts.items()))))
+    wanted = min(TEXTS_PER_LANGUAGE, MOST_TEXTS / len(counts))
+    share = F.create_map(*map(F.lit, chain(*((x, min(1.0, wanted / n)) for x, n in counts.items()))))
     draw = F.pmod(F.xxhash64("id"), F.lit(1 << 20))
     start = F.pmod(F.xxhash64("id", F.lit(1)), F.greatest(F.length("text") - WINDOW // 2, F.lit(1))) + 1
     length = F.when(draw % 4 == 0, 20 + draw % 100).otherwise(WINDOW)

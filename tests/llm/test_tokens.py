@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from reelstats.llm import packing
 from reelstats.llm.bpe import Encoder, LibraryEncoder, default_vocabulary, encode_documents
 from reelstats.llm.packing import CAPACITY, choose_cuts, pack_documents
 
@@ -47,7 +48,8 @@ def test_pieces_hold_every_token_once_with_little_padding(spark):
     assert sum(CAPACITY - n for n in lengths if n & (n - 1)) < 0.02 * sum(lengths)
 
 
-def test_cuts_cost_as_little_as_an_exhaustive_search():
+def test_cuts_cost_as_little_as_an_exhaustive_search(monkeypatch):
+    monkeypatch.setattr(packing, "LEAST_POWER", 1)  # any power of two may stand without padding
     draw = np.random.default_rng(4)
     for _ in range(50):
         cuts = np.r_[0, np.cumsum(draw.integers(1, 9, 12))]
@@ -62,8 +64,7 @@ def test_cuts_cost_as_little_as_an_exhaustive_search():
             best.append(min(best[i] + price(i, j) for i in range(j)))
         chosen = [0, *np.searchsorted(cuts, choose_cuts(cuts, cost, 16))]
         total = sum(price(i, j) for i, j in zip(chosen, chosen[1:], strict=False))
-        # powers of two below the shortest unpadded sequence only count near the end
-        assert total >= best[-1] and (cuts[-1] > 16 or total == best[-1])
+        assert total == best[-1]
 
 
 def test_empty_tables_and_clashing_columns(spark):
