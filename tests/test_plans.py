@@ -8,6 +8,7 @@ import io
 
 from reelstats.operators import breakdowns as B
 from reelstats.operators import ratings as R
+from reelstats.operators import recommend as RC
 from reelstats.operators import snapshots as S
 from reelstats.session import read_table
 
@@ -83,3 +84,9 @@ def test_stream_then_range_read_prunes_by_day(spark, sf001, scratch):
     rows = ranged.collect()
     assert rows and all(r.movie_id == 17 and 1777878000000 <= r.snapshot_ms <= 1777881601000 for r in rows)
     assert [r.row_key for r in rows] == sorted(r.row_key for r in rows)
+
+
+def test_film_pairs_are_added_up_without_a_shuffle(spark, sf001):
+    current = RC.current_ratings(read_table(spark, sf001, "ratings"))
+    plan = plan_of(RC.pair_similarity(current))
+    assert "CartesianProduct" in plan and "Exchange" not in plan

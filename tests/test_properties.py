@@ -80,7 +80,7 @@ def test_pair_similarity_is_the_same_in_any_blocks(spark, sf001, monkeypatch):
     current = RC.current_ratings(read_table(spark, sf001, "ratings"))
     coarse = RC.pair_similarity(current, 20).toPandas()
     monkeypatch.setattr(RC, "FILMS_PER_BLOCK", 25)
-    monkeypatch.setattr(RC, "RATINGS_PER_TASK", 2_000)  # splits the users of a block
+    monkeypatch.setattr(RC, "RATINGS_PER_TASK", 2_000)  # fewer films in a block than that
     fine = RC.pair_similarity(current, 20).toPandas()
     key = ["movie_a", "movie_b"]
     pd.testing.assert_frame_equal(coarse.sort_values(key).reset_index(drop=True),
