@@ -20,6 +20,11 @@ def plan_of(df) -> str:
     return out.getvalue()
 
 
+def tree_of(df) -> str:
+    """The operators of the plan, without their details."""
+    return plan_of(df).split("\n\n")[0]
+
+
 def test_top_rated_report_plan(spark, sf001):
     ratings = read_table(spark, sf001, "ratings")
     plan = plan_of(R.top_rated_report(ratings, read_table(spark, sf001, "movies")))
@@ -90,3 +95,8 @@ def test_film_pairs_are_added_up_without_a_shuffle(spark, sf001):
     current = RC.current_ratings(read_table(spark, sf001, "ratings"))
     plan = plan_of(RC.pair_similarity(current))
     assert "CartesianProduct" in plan and "Exchange" not in plan
+
+
+def test_film_pairs_are_computed_once_for_both_directions(spark, sf001):
+    current = RC.current_ratings(read_table(spark, sf001, "ratings"))
+    assert tree_of(RC.similar_films(RC.pair_similarity(current))).count("CartesianProduct") == 1
