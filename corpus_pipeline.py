@@ -45,9 +45,13 @@ def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the secrets in all texts, whatever the other columns hold."""
+    """Mask the secrets in all texts, whatever the other columns hold.  Each distinct text is
+    scanned once, and what was found in it is masked in every row that holds it."""
+    rows = docs.select(F.struct("*").alias("doc"), "text")
+    found = secret_scan.find_secrets(rows, work_area(spark, "secret-ledger"), id_col="doc")
+    clean = found.select("doc.*", "spans").withColumn("text", secret_scan.masked_text(F.col("text"), F.col("spans")))
     length = F.coalesce(F.length("text").cast("long"), "n_chars")
-    return secret_scan.redact(docs).withColumn("n_chars", length).select(docs.columns)
+    return clean.withColumn("n_chars", length).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -85,6 +85,30 @@ def count_of(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda x: x["kind"] == list(RULES).index(kind))).cast("long")
 
 
+def masked_text(text: Column, spans: Column) -> Column:
+    """``text`` with the secrets at ``spans``, as :func:`find_secrets` returns them, replaced by
+    ``MASK``; the name that a secret was assigned to stays.  Overlapping secrets get one mask."""
+
+    def place(span: Column) -> Column:
+        hit = F.substring(text, span["start"] + 1, span["end"] - span["start"])
+        value = F.when(span["kind"] == list(RULES).index("assign"), value_of(hit, "assign")).otherwise(hit)
+        return F.struct((span["end"] - F.length(value)).alias("start"), span["end"].alias("end"))
+
+    def state(clean: Column, at: Column) -> Column:
+        return F.struct(clean.alias("clean"), at.alias("at"))
+
+    def add(done: Column, secret: Column) -> Column:
+        before = F.substring(text, done["at"] + 1, secret["start"] - done["at"])
+        return F.when(secret["start"] < done["at"], state(done["clean"], F.greatest(done["at"], secret["end"]))).otherwise(
+            state(F.concat(done["clean"], before, F.lit(MASK)), secret["end"]))
+
+    def finish(done: Column) -> Column:
+        return F.concat(done["clean"], F.substring(text, done["at"] + 1, F.length(text)))
+
+    places = F.array_sort(F.transform(spans, place))
+    return F.when(F.size(spans) > 0, F.aggregate(places, state(F.lit(""), F.lit(0)), add, finish)).otherwise(text)
+
+
 def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The same rows with every secret in their texts replaced by ``MASK``; the name that a
     secret was assigned to stays.  Null texts stay null."""

@@ -35,6 +35,17 @@ def test_secrets_are_masked_in_documents_without_an_id(spark, scratch):
     assert left == sorted([(None, masked, 21), (None, "no secret", 9), (1, masked, 21), (1, None, 0)], key=str)
 
 
+def test_every_secret_that_the_scan_finds_is_masked_whole(spark, scratch, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "work_area", lambda spark, name: f"{scratch}/{name}")
+    key = "AKIA" + "0" * 16 + "abcdef"  # made up for the test: its digits belong to two secrets
+    texts = [f"é {key} é", f"token={key}/{'1' * 16}-x, {'2' * 16}", f"token={key}/{'1' * 16}-x, {'2' * 16}", "no secret", None]
+    docs = spark.createDataFrame([(i, x, 0) for i, x in enumerate(texts)], "doc_id long, text string, n_chars long")
+    left = {r.doc_id: r.text for r in corpus_pipeline.mask_secrets(spark, docs, scratch).collect()}
+    twice = "token=[REDACTED], [REDACTED]"
+    assert left == {0: "é [REDACTED] é", 1: twice, 2: twice, 3: "no secret", 4: None}
+    assert spark.read.parquet(f"{scratch}/secret-ledger").count() == 4  # each distinct text was scanned once
+
+
 def test_one_document_of_each_group_stays_whatever_its_id(spark, scratch):
     one, two, three = ("the owner of the house went to town", "le chat est dans une maison", "seven boats left the harbour at dawn")
     rows = [(1, one), (1, one), (None, one), (2, one), (None, two), (None, two), (2, three), (5, None), (4, None)]
