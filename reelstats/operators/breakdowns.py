@@ -67,14 +67,16 @@ def tagged_movie_report(ratings: DataFrame, tags: DataFrame, movies: DataFrame)
 def user_genre_affinity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per user and vocabulary genre: valid ratings given, their mean, and affinity = that
     mean minus the user's mean over all of their valid ratings (catalogued or not).
-    Ratings are first reduced to one (sum, count) row per (user, film), so the genre join
-    moves per-pair totals; a film listed with a genre on several catalog rows counts once."""
-    cells = (valid_ratings(ratings).groupBy("user_id", "movie_id")
-             .agg(digit_sums("rating").alias("s"), F.count(F.lit(1)).alias("n")))
-    overall = cells.groupBy("user_id").agg((digits_value(merge_digits("s")) / F.sum("n")).alias("_user_mean"))
-    per_genre = (cells.join(film_genres(movies), "movie_id")
-                 .groupBy("user_id", "genre")
-                 .agg(F.sum("n").alias("rating_count"), (digits_value(merge_digits("s")) / F.sum("n")).alias("mean_rating")))
-    return (per_genre.join(overall, "user_id")
-            .select("user_id", "genre", F.col("rating_count").cast("long"), "mean_rating",
-                    (F.col("mean_rating") - F.col("_user_mean")).alias("affinity")))
+    A film listed with a genre on several catalog rows counts once.
+
+    Each rating takes its film's genres along to its user's task, which only keeps totals per user
+    and genre; the total over all ratings has no genre."""
+    films = film_genres(movies).groupBy("movie_id").agg(F.collect_set("genre").alias("genres"))
+    rated = (valid_ratings(ratings).where("user_id IS NOT NULL").join(films, "movie_id", "left")
+             .select("user_id", "rating", "genres").repartition("user_id"))
+    groups = F.concat(F.array(F.lit(None).cast("string")), F.coalesce("genres", F.array().cast("array<string>")))
+    totals = (rated.select("user_id", "rating", F.explode(groups).alias("genre")).groupBy("user_id", "genre")
+              .agg(F.count(F.lit(1)).alias("rating_count"), exact_mean("rating").alias("mean_rating")))
+    user_mean = F.max(F.when(F.col("genre").isNull(), F.col("mean_rating"))).over(Window.partitionBy("user_id"))
+    return (totals.withColumn("affinity", F.col("mean_rating") - user_mean).where("genre IS NOT NULL")
+            .select("user_id", "genre", "rating_count", "mean_rating", "affinity"))

@@ -100,3 +100,9 @@ def test_film_pairs_are_added_up_without_a_shuffle(spark, sf001):
 def test_film_pairs_are_computed_once_for_both_directions(spark, sf001):
     current = RC.current_ratings(read_table(spark, sf001, "ratings"))
     assert tree_of(RC.similar_films(RC.pair_similarity(current))).count("CartesianProduct") == 1
+
+
+def test_genre_affinity_keeps_totals_of_users_and_genres_only(spark, sf001):
+    plan = plan_of(B.user_genre_affinity(read_table(spark, sf001, "ratings"), read_table(spark, sf001, "movies")))
+    keys = [line for line in plan.splitlines() if line.startswith("Keys") and "user_id" in line]
+    assert keys and all("genre" in line and "movie_id" not in line for line in keys)
