@@ -11,14 +11,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstats.functions import valid_ratings
-from reelstats.session import checkpoint_root
+from reelstats.session import checkpoint_root, stored, tasks_for
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ per film; sketches merge map-side, so a hot film costs one sketch per
-    task.  The estimate depends only on the set of hashed ids, so it is deterministic."""
-    return (valid_ratings(ratings).groupBy("movie_id")
-            .agg(F.approx_count_distinct("user_id", rsd=rsd).cast("long").alias("approx_users")))
+#: Films whose sketches one task holds (12 kB each), and ratings from which on a film's are not read by one task alone.
+FILMS_PER_TASK, BUSY_FILM = 10_000, 1_000_000
+
+
+def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01, busy_film: int = BUSY_FILM) -> DataFrame:
+    """HyperLogLog++ per film.  The ratings are dealt out by film, to more tasks the more films
+    there are, so each task only holds the sketches of its own films.  The few films with more
+    than ``busy_film`` ratings are sketched where their ratings are read, and these sketches merged.
+    The estimate depends only on the set of hashed ids, so it is deterministic."""
+    rows = valid_ratings(ratings).select("movie_id", "user_id")
+    sizes = stored(rows.groupBy("movie_id").agg(F.count(F.lit(1)).alias("size")))
+    busy = F.broadcast(sizes.where(F.col("size") > busy_film).select("movie_id"))
+    tasks = tasks_for(ratings.sparkSession, sizes.count(), FILMS_PER_TASK)
+    parts = rows.join(busy, "movie_id", "left_anti").repartition(tasks, "movie_id"), rows.join(busy, "movie_id", "left_semi")
+    few, many = (x.groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd=rsd).cast("long").alias("approx_users")) for x in parts)
+    return few.unionByName(many)
 
 
 def approx_median_rating(ratings: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -5,10 +5,14 @@ and no row-at-a-time Python in the rating pipelines."""
 import contextlib
 import datetime as dt
 import io
+import re
+
+from pyspark.sql import functions as F
 
 from reelstats.operators import breakdowns as B
 from reelstats.operators import ratings as R
 from reelstats.operators import recommend as RC
+from reelstats.operators import sketches as SK
 from reelstats.operators import snapshots as S
 from reelstats.session import read_table
 
@@ -106,3 +110,12 @@ def test_genre_affinity_keeps_totals_of_users_and_genres_only(spark, sf001):
     plan = plan_of(B.user_genre_affinity(read_table(spark, sf001, "ratings"), read_table(spark, sf001, "movies")))
     keys = [line for line in plan.splitlines() if line.startswith("Keys") and "user_id" in line]
     assert keys and all("genre" in line and "movie_id" not in line for line in keys)
+
+
+def test_more_films_are_dealt_to_more_tasks_for_sketches(spark, monkeypatch):
+    ratings = spark.range(3000).selectExpr("id AS user_id", "IF(id < 1000, 0, id % 500) AS movie_id", "3.5D AS rating")
+    monkeypatch.setattr(SK, "FILMS_PER_TASK", 5)
+    raters = SK.approx_distinct_raters(ratings, busy_film=500)
+    assert re.search(r"hashpartitioning\(movie_id#\d+L?, 100\)", plan_of(raters))
+    plain = ratings.groupBy("movie_id").agg(F.approx_count_distinct("user_id", 0.01).alias("approx_users"))
+    assert sorted(raters.collect()) == sorted(plain.collect())
