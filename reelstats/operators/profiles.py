@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions import exact_mean, is_finite, is_valid_rating, utc_date, utc_year, valid_ratings
+from reelstats.session import tasks_for
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "ts"]
+#: Ratings whose raters one task tells apart.
+ROWS_PER_TASK = 1_000_000
 
 
 def rating_histogram(ratings: DataFrame) -> DataFrame:
@@ -45,8 +48,12 @@ def user_activity_stats(ratings: DataFrame) -> DataFrame:
 
 
 def movie_rating_stats(ratings: DataFrame) -> DataFrame:
-    """Per film: valid ratings, distinct raters, mean, sample deviation, extremes and time span."""
-    return (valid_ratings(ratings).groupBy("movie_id")
+    """Per film: valid ratings, distinct raters, mean, sample deviation, extremes and time span.
+
+    Raters are told apart in memory, so the rows are first dealt out in ranges of films, to more
+    tasks the more rows there are.  A film with very many ratings is split between tasks by user."""
+    tasks = tasks_for(ratings.sparkSession, ratings.count(), ROWS_PER_TASK)
+    return (valid_ratings(ratings).repartitionByRange(tasks, "movie_id", "user_id").groupBy("movie_id")
             .agg(F.count(F.lit(1)).alias("rating_count"),
                  F.count_distinct("user_id").alias("distinct_users"),
                  exact_mean("rating").alias("mean_rating"),

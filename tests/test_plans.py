@@ -10,6 +10,7 @@ import re
 from pyspark.sql import functions as F
 
 from reelstats.operators import breakdowns as B
+from reelstats.operators import profiles as P
 from reelstats.operators import ratings as R
 from reelstats.operators import recommend as RC
 from reelstats.operators import sketches as SK
@@ -112,6 +113,15 @@ def test_genre_affinity_keeps_totals_of_users_and_genres_only(spark, sf001):
     assert keys and all("genre" in line and "movie_id" not in line for line in keys)
 
 
+def test_more_ratings_are_dealt_to_more_tasks_for_film_statistics(spark, monkeypatch):
+    ratings = spark.range(1000).selectExpr("id % 90 AS user_id", "id % 7 AS movie_id", "3.5D AS rating", "id AS ts")
+    monkeypatch.setattr(P, "ROWS_PER_TASK", 10)
+    stats = P.movie_rating_stats(ratings)
+    assert re.search(r"rangepartitioning\(movie_id#\d+L? ASC NULLS FIRST, user_id#\d+L? ASC NULLS FIRST, 100\)", plan_of(stats))
+    assert {(r.movie_id, r.rating_count, r.distinct_users) for r in stats.collect()} == {
+        (m, len(range(m, 1000, 7)), len({i % 90 for i in range(m, 1000, 7)})) for m in range(7)}
+
+
 def test_more_films_are_dealt_to_more_tasks_for_sketches(spark, monkeypatch):
     ratings = spark.range(3000).selectExpr("id AS user_id", "IF(id < 1000, 0, id % 500) AS movie_id", "3.5D AS rating")
     monkeypatch.setattr(SK, "FILMS_PER_TASK", 5)
