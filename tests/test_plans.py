@@ -7,6 +7,7 @@ import datetime as dt
 import io
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelstats.operators import breakdowns as B
@@ -113,7 +114,16 @@ def test_genre_affinity_keeps_totals_of_users_and_genres_only(spark, sf001):
     assert keys and all("genre" in line and "movie_id" not in line for line in keys)
 
 
-def test_more_ratings_are_dealt_to_more_tasks_for_film_statistics(spark, monkeypatch):
+@pytest.fixture
+def few_partitions(spark):
+    """Other shuffles get 8 partitions, whatever the session was set to."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_more_ratings_are_dealt_to_more_tasks_for_film_statistics(spark, few_partitions, monkeypatch):
     ratings = spark.range(1000).selectExpr("id % 90 AS user_id", "id % 7 AS movie_id", "3.5D AS rating", "id AS ts")
     monkeypatch.setattr(P, "ROWS_PER_TASK", 10)
     stats = P.movie_rating_stats(ratings)
@@ -122,7 +132,7 @@ def test_more_ratings_are_dealt_to_more_tasks_for_film_statistics(spark, monkeyp
         (m, len(range(m, 1000, 7)), len({i % 90 for i in range(m, 1000, 7)})) for m in range(7)}
 
 
-def test_more_films_are_dealt_to_more_tasks_for_sketches(spark, monkeypatch):
+def test_more_films_are_dealt_to_more_tasks_for_sketches(spark, few_partitions, monkeypatch):
     ratings = spark.range(3000).selectExpr("id AS user_id", "IF(id < 1000, 0, id % 500) AS movie_id", "3.5D AS rating")
     monkeypatch.setattr(SK, "FILMS_PER_TASK", 5)
     raters = SK.approx_distinct_raters(ratings, busy_film=500)
