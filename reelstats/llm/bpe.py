@@ -19,6 +19,8 @@ from tokenizers import Tokenizer
 
 #: Distinct words a worker remembers before it starts afresh, and the longest one it keeps.
 CACHED_WORDS, CACHED_LENGTH = 1_000_000, 48
+#: The same where merges are cheap, so that memory matters more than a word worked out again.
+CACHED_CHEAP_WORDS = 150_000
 #: Characters handled at once, which bounds a worker's memory.
 CHARS_AT_ONCE = 4_000_000
 VOCABULARY = "word_bpe_49k.json"
@@ -38,6 +40,16 @@ def byte_letters() -> list[str]:
 
 LETTERS = byte_letters()
 BYTES = {x: i for i, x in enumerate(LETTERS)}
+LATIN = "".join(map(chr, range(256)))
+BEYOND_LATIN = re.compile(r"[^\x00-\xff]")
+
+
+def latin_pattern(pattern: regex.Pattern) -> re.Pattern | regex.Pattern:
+    """A pattern with the same matches in Latin-1 texts, where ``re`` takes half the time if
+    Unicode's classes are written out.  Returns ``pattern`` itself if that changes a match."""
+    plain = re.compile(re.sub(r"\\[pP]\{\w+\}|\\s", lambda name: re.escape("".join(regex.findall(name[0], LATIN))), pattern.pattern))
+    pairs = "".join(a + b for a in LATIN for b in LATIN)
+    return plain if plain.findall(pairs) == pattern.findall(pairs) else pattern
 
 
 class Encoder(dict):
@@ -46,6 +58,8 @@ class Encoder(dict):
     The vocabulary file says how words are normalized and split.  A token never spans white
     space, so a text is the sequence of its words."""
 
+    most_words = CACHED_WORDS
+
     def __init__(self, path: str) -> None:
         super().__init__()
         with open(path, encoding="utf-8") as file:
@@ -103,7 +117,7 @@ class Encoder(dict):
         if (found := self.pieces.get(piece)) is None:
             found = array("I", self.merged_ids(piece)).tobytes()
             if len(piece) <= CACHED_LENGTH:
-                if len(self.pieces) >= CACHED_WORDS:
+                if len(self.pieces) >= self.most_words:
                     self.pieces.clear()
                 self.pieces[piece] = found
         return found
@@ -123,7 +137,7 @@ class Encoder(dict):
             elif part:
                 found += b"".join(map(self.piece, self.split_word(part)))
         if len(word) <= CACHED_LENGTH:
-            if len(self) >= CACHED_WORDS:
+            if len(self) >= self.most_words:
                 self.clear()
             self[word] = found
         return found
@@ -139,10 +153,29 @@ class Encoder(dict):
         return " ".join(map(self.strings.__getitem__, memoryview(ids).cast("I")))
 
 
+class LatinPieces(dict):
+    """Token ids of pieces of words as they stand in lower-cased Latin-1 texts."""
+
+    def __init__(self, library: tiktoken.Encoding) -> None:
+        super().__init__()
+        self.library = library
+
+    def __missing__(self, piece: str) -> bytes:
+        found = array("I", self.library.encode_ordinary(piece + "\n")).tobytes()
+        if len(piece) <= CACHED_LENGTH:
+            if len(self) >= CACHED_CHEAP_WORDS:
+                self.clear()
+            self[piece] = found
+        return found
+
+
 class LibraryEncoder(Encoder):
     """The same ids with the merges done by ``tiktoken``, several times faster.
 
-    It knows no word ends, so a line feed, which no word holds, stands for them."""
+    It knows no word ends, so a line feed, which no word holds, stands for them.  Latin-1 texts
+    are split into pieces at once: far fewer of these differ than words with their punctuation."""
+
+    most_words = CACHED_CHEAP_WORDS
 
     def __init__(self, path: str) -> None:
         super().__init__(path)
@@ -150,11 +183,17 @@ class LibraryEncoder(Encoder):
         if len(ranks) < len(self.vocabulary) or self.merged != sorted(self.merged):
             raise ValueError(f"{path}: its ids must follow the order of its merges")
         self.library = tiktoken.Encoding(path, pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+        self.latin_pieces, self.latin_pattern = LatinPieces(self.library), latin_pattern(self.pattern)
 
     def merged_ids(self, piece: str) -> list[int]:
         text = piece if piece.isascii() else bytes(map(BYTES.__getitem__, piece)).decode()
         return self.library.encode_ordinary(text + "\n")
 
+    def encode(self, text: str) -> bytes:
+        if BEYOND_LATIN.search(text) or any(x in text for x in self.special):
+            return super().encode(text)
+        return b"".join(map(self.latin_pieces.__getitem__, self.latin_pattern.findall(text.lower())))
+
 
 @lru_cache(maxsize=2)
 def encoder(path: str, kind: type[Encoder] = Encoder) -> Encoder:

@@ -1,6 +1,7 @@
 """Encoding against the tokenizers library, and packing as an exact round trip."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -25,6 +26,21 @@ def test_ids_and_decoded_texts_equal_the_librarys(kind):
         assert own.decode(own.encode(text)) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_memory_stays_small_however_many_words_there_are():
+    words = LibraryEncoder(default_vocabulary())
+    texts = [" ".join(f"{''.join(chr(97 + int(x)) for x in str(i))}, " for i in range(at, at + 1_000)) for at in range(0, 400_000, 1_000)]
+    tracemalloc.start()
+    try:
+        first = words.encode(texts[0])
+        for text in texts:
+            words.encode(text)
+        assert tracemalloc.get_traced_memory()[1] < 60_000_000
+    finally:
+        tracemalloc.stop()
+    assert words.encode(texts[0]) == first
+    assert np.frombuffer(first, "<u4").tolist() == Tokenizer.from_file(default_vocabulary()).encode(texts[0], add_special_tokens=False).ids
+
+
 def documents(spark):
     return spark.createDataFrame([(i, x, "clash", 7) for i, x in enumerate(TEXTS)], "doc_id long, text string, id string, token_ids int")
 
