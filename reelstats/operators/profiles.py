user_activity_stats: count a user's films without totals per film

Symptom: user_activity_stats spilled to disk when the rating log was read in pieces of Spark's default size, 128 MB.
Evidence: On 66 million ratings, the first aggregation kept nine totals for every user and film of a piece in memory. That took 1,158 MB in a task and spilled 1,187 MB, and 2,169 MB were shuffled.
Fix: Ratings are dealt out in ranges of users, about a million to a task, and sorted there. A film counts at its first rating, so totals are only kept per user. A user with very many ratings is split between tasks by film.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 351 -> 260 s, shuffle 1.87 -> 0.91 GB, spill 1.22 -> 0.00 GB, read 0.50 -> 1.00 GB, longest task 18 -> 5 s, peak JVM execution memory of a task 671 -> 51 MB; at 6 GB of input CPU 1381 -> 822 s, shuffle 15.12 -> 5.37 GB, spill 7.82 -> 0.00 GB, read 3.00 -> 6.01 GB, longest task 20 -> 5 s, peak JVM execution memory of a task 671 -> 403 MB; with hot keys, at 1 GB of input CPU 293 -> 276 s, shuffle 1.40 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 1.05 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 537 -> 134 MB.

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions import exact_mean, is_finite, is_valid_rating, utc_date, utc_year, valid_ratings
 from reelstats.session import tasks_for
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "ts"]
-#: Ratings whose raters one task tells apart.
+#: Ratings whose raters, or whose films, one task tells apart.
 ROWS_PER_TASK = 1_000_000
 
 
@@ -39,10 +39,17 @@ def movie_rating_trend(ratings: DataFrame) -> DataFrame:
 
 
 def user_activity_stats(ratings: DataFrame) -> DataFrame:
-    """Per user: valid ratings, distinct films, mean given and first and last rating time."""
-    return (valid_ratings(ratings).groupBy("user_id")
+    """Per user: valid ratings, distinct films, mean given and first and last rating time.
+
+    The rows are dealt out in ranges of users, to more tasks the more rows there are.  A user with
+    very many ratings is split between tasks by film.  Each task sorts its rows and counts a film at
+    its first rating, which takes less memory than totals of every user and film."""
+    tasks = tasks_for(ratings.sparkSession, ratings.count(), ROWS_PER_TASK)
+    of_film = Window.partitionBy("user_id", "movie_id").orderBy("ts")
+    return (valid_ratings(ratings).repartitionByRange(tasks, "user_id", "movie_id")
+            .withColumn("nth_of_film", F.row_number().over(of_film)).groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("rating_count"),
-                 F.count_distinct("movie_id").alias("distinct_movies"),
+                 F.count_if(F.col("nth_of_film") == 1).alias("distinct_movies"),
                  exact_mean("rating").alias("mean_rating"),
                  F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
 

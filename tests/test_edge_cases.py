@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelstats.functions import utc_datetime_text
 from reelstats.operators import catalog as C
+from reelstats.operators import profiles as P
 from reelstats.operators import ratings as R
 from reelstats.operators import snapshots as S
 from reelstats.operators.messages import batch_means
@@ -129,6 +130,15 @@ def test_tsv_scores_round_trip_keeps_null_and_nan(spark, scratch):
     assert got == sorted([(1, 2.5), (2, None), (-1, "nan"), (3, 1e-7)], key=lambda t: (t[0], str(t[1])))
 
 
+def test_user_activity_with_missing_values_and_repeated_rows(spark):
+    nan, inf = float("nan"), float("inf")
+    rows = [(1, 10, 4.0, 100), (1, 10, 4.0, 100), (1, 11, 1.0, None), (1, None, 5.0, 7), (1, 12, None, 8), (1, 13, nan, 9),
+            (None, 10, 2.0, 5), (None, 11, 3.0, -5), (2, 10, inf, 1), (3, 10, 0.5, None)]
+    got = P.user_activity_stats(spark.createDataFrame(rows, RATINGS))
+    assert {tuple(r) for r in got.collect()} == {(1, 3, 2, 3.0, 100, 100), (None, 2, 2, 2.5, -5, 5), (3, 1, 1, 0.5, None, None)}
+    assert P.user_activity_stats(spark.createDataFrame([], RATINGS)).count() == 0
+
+
 def test_merge_of_partial_pairs(spark):
     pairs = spark.createDataFrame([(7, 2.0, 1), (7, 10.0, 3)], "movie_id BIGINT, rating_sum DOUBLE, rating_count BIGINT")
     assert [tuple(r) for r in R.merge_sum_count(pairs).collect()] == [(7, 12.0, 4, 3.0)]

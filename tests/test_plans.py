@@ -132,6 +132,18 @@ def test_more_ratings_are_dealt_to_more_tasks_for_film_statistics(spark, few_par
         (m, len(range(m, 1000, 7)), len({i % 90 for i in range(m, 1000, 7)})) for m in range(7)}
 
 
+def test_more_ratings_are_dealt_to_more_tasks_for_user_statistics(spark, few_partitions, monkeypatch):
+    ratings = spark.range(1000).selectExpr("IF(id < 300, 0, id % 7) AS user_id", "id % 90 AS movie_id", "3.5D AS rating", "id AS ts")
+    monkeypatch.setattr(P, "ROWS_PER_TASK", 10)
+    stats = P.user_activity_stats(ratings)
+    plan = plan_of(stats)
+    assert re.search(r"rangepartitioning\(user_id#\d+L? ASC NULLS FIRST, movie_id#\d+L? ASC NULLS FIRST, 100\)", plan)
+    keys = [line for line in plan.splitlines() if line.startswith("Keys")]
+    assert keys and not any("movie_id" in line for line in keys)
+    films = {u: [i % 90 for i in range(1000) if (0 if i < 300 else i % 7) == u] for u in range(7)}
+    assert {(r.user_id, r.rating_count, r.distinct_movies) for r in stats.collect()} == {(u, len(x), len({*x})) for u, x in films.items()}
+
+
 def test_more_films_are_dealt_to_more_tasks_for_sketches(spark, few_partitions, monkeypatch):
     ratings = spark.range(3000).selectExpr("id AS user_id", "IF(id < 1000, 0, id % 500) AS movie_id", "3.5D AS rating")
     monkeypatch.setattr(SK, "FILMS_PER_TASK", 5)
