rating_quality_report: shuffle the ratings once

Symptom: rating_quality_report shuffled the whole rating log twice, several times as much as it read.
Evidence: It grouped by all four columns and then by user and film, and each grouping dealt the rows out anew. On 6.6 million ratings that was 179 MB of shuffle for 50 MB of input.
Fix: Ratings are dealt out once, by user and film, and each task sorts its own. Repeated rows and changed ratings then show in the ranks of a user's ratings of a film.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 341 -> 194 s, shuffle 1.99 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 940 -> 42 MB; at 6 GB of input CPU 1388 -> 651 s, shuffle 12.89 -> 5.96 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 3.01 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 671 -> 403 MB; with hot keys, at 1 GB of input CPU 324 -> 219 s, shuffle 1.81 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 839 -> 134 MB.

@@ -97,33 +97,28 @@ def merge_latest_ratings(current: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def rating_quality_report(ratings: DataFrame) -> DataFrame:
-    """One-row summary.  Repeats are counted by first collapsing identical rows (with their
-    multiplicity), then (user, film) pairs, then the whole table: three aggregations in a
-    row, each combining partial results before its shuffle."""
+    """One-row summary.  The ratings are dealt out once by user and film, to more tasks the more
+    there are, and each task sorts its own.  Equal rows then share a rank, so every row after the
+    first of a rank is a repeat, and a second rank means that the user rated the film anew."""
     r = F.col("rating")
     half_steps = r * F.lit(2.0)
     on_scale = (r >= 0.5) & (r <= 5.0) & (half_steps == F.floor(half_steps))
-    distinct_rows = ratings.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("m"))
-
-    def weighted(cond):
-        return F.sum(F.when(cond, F.col("m")).otherwise(F.lit(0)))
-
-    per_pair = distinct_rows.groupBy("user_id", "movie_id").agg(
-        F.sum("m").alias("rows"),
-        F.count(F.lit(1)).alias("variants"),
-        weighted(F.col("movie_id").isNull()).alias("null_movie"),
-        weighted(r.isNull()).alias("null_rating"),
-        weighted(r.isNotNull() & ~is_finite(r)).alias("nonfinite_rating"),
-        weighted(is_finite(r) & ~on_scale).alias("off_scale_rating"),
-        weighted(F.col("ts").isNull()).alias("null_ts"),
-        weighted(F.col("ts") == 0).alias("zero_ts"),
-    )
-    return per_pair.agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("total_rows"),
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
-          for c in ["null_movie", "null_rating", "nonfinite_rating", "off_scale_rating", "null_ts", "zero_ts"]],
-        F.coalesce(F.sum("rows") - F.sum("variants"), F.lit(0)).cast("long").alias("repeated_rows"),
-        F.count(F.when(F.col("movie_id").isNotNull() & (F.col("variants") >= 2), F.lit(1))).alias("rerated_pairs"),
+    tasks = tasks_for(ratings.sparkSession, ratings.count(), ROWS_PER_TASK)
+    of_pair = Window.partitionBy("user_id", "movie_id").orderBy("rating", "ts")
+    rows = (ratings.select("user_id", "movie_id", (r + F.lit(0.0)).alias("rating"), "ts")  # -0.0 becomes 0.0
+            .repartition(tasks, "user_id", "movie_id")
+            .withColumn("repeat", F.row_number().over(of_pair) > F.rank().over(of_pair))
+            .withColumn("variant", F.dense_rank().over(of_pair)))
+    return rows.agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count_if(F.col("movie_id").isNull()).alias("null_movie"),
+        F.count_if(r.isNull()).alias("null_rating"),
+        F.count_if(r.isNotNull() & ~is_finite(r)).alias("nonfinite_rating"),
+        F.count_if(is_finite(r) & ~on_scale).alias("off_scale_rating"),
+        F.count_if(F.col("ts").isNull()).alias("null_ts"),
+        F.count_if(F.col("ts") == 0).alias("zero_ts"),
+        F.count_if("repeat").alias("repeated_rows"),
+        F.count_if(F.col("movie_id").isNotNull() & (F.col("variant") == 2) & ~F.col("repeat")).alias("rerated_pairs"),
     )
 
 

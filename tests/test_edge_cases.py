@@ -3,6 +3,7 @@
 import bz2
 import gzip
 import os
+import random
 
 import pytest
 from pyspark.sql import Row
@@ -139,6 +140,19 @@ def test_user_activity_with_missing_values_and_repeated_rows(spark):
     assert P.user_activity_stats(spark.createDataFrame([], RATINGS)).count() == 0
 
 
+def test_quality_report_on_repeats_of_missing_and_odd_values(spark):
+    nan = float("nan")
+    rows = [(1, 10, 0.0, 5), (1, 10, -0.0, 5), (1, 10, 0.0, 6), (1, 10, -0.0, 6), (1, 10, 0.0, None),  # 3 distinct rows
+            (1, 11, nan, 0), (1, 11, nan, 0), (1, 11, float("inf"), 0), (2, 11, None, None), (2, 11, None, None),
+            (3, None, 4.0, 1), (3, None, 4.5, 1), (3, None, 4.5, 1), (None, 12, 4.0, 1), (None, 12, 4.0, 2), (4, 12, 4.2, 1)]
+    draw = random.Random(1)
+    draw.shuffle(rows)
+    got = P.rating_quality_report(spark.createDataFrame(rows, RATINGS)).first().asDict()
+    assert got == {"total_rows": 16, "null_movie": 3, "null_rating": 2, "nonfinite_rating": 3, "off_scale_rating": 6,
+                   "null_ts": 3, "zero_ts": 3, "repeated_rows": 5, "rerated_pairs": 3}
+    assert set(P.rating_quality_report(spark.createDataFrame([], RATINGS)).first()) == {0}
+
+
 def test_merge_of_partial_pairs(spark):
     pairs = spark.createDataFrame([(7, 2.0, 1), (7, 10.0, 3)], "movie_id BIGINT, rating_sum DOUBLE, rating_count BIGINT")
     assert [tuple(r) for r in R.merge_sum_count(pairs).collect()] == [(7, 12.0, 4, 3.0)]

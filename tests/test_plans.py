@@ -144,6 +144,15 @@ def test_more_ratings_are_dealt_to_more_tasks_for_user_statistics(spark, few_par
     assert {(r.user_id, r.rating_count, r.distinct_movies) for r in stats.collect()} == {(u, len(x), len({*x})) for u, x in films.items()}
 
 
+def test_the_quality_report_deals_out_ratings_once(spark, few_partitions, monkeypatch):
+    ratings = spark.range(1000).selectExpr("id % 7 AS user_id", "id % 90 AS movie_id", "3.5D AS rating", "id % 500 AS ts")
+    monkeypatch.setattr(P, "ROWS_PER_TASK", 10)
+    report = P.rating_quality_report(ratings)
+    assert tree_of(report).count("Exchange") == 2  # the last one moves a single row of each task
+    dealt = re.findall(r"hashpartitioning\((\w+)#\d+L?, (\w+)#\d+L?, (\d+)\)", plan_of(report))
+    assert {*dealt} == {("user_id", "movie_id", "100")}
+
+
 def test_more_films_are_dealt_to_more_tasks_for_sketches(spark, few_partitions, monkeypatch):
     ratings = spark.range(3000).selectExpr("id AS user_id", "IF(id < 1000, 0, id % 500) AS movie_id", "3.5D AS rating")
     monkeypatch.setattr(SK, "FILMS_PER_TASK", 5)
