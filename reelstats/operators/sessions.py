stream_user_sessions: tell redelivered messages apart in one shuffle

Symptom: stream_user_sessions shuffled many times as much as it read.
Evidence: The stored messages were shuffled by their bytes twice, once to find when users were active and once for the ratings themselves. Each micro-batch was also shuffled a second time just before it was written. Over 560,000 messages that made 135 MB of shuffle for about 10 MB of input.
Fix: Redelivered messages don't change when a user was active, so only the ratings are freed of them. A micro-batch is written as the search for repeated messages left it, spread evenly over the tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 403 -> 387 s, shuffle 1.40 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.33 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 336 -> 176 MB; at 6 GB of input CPU 1377 -> 1327 s, shuffle 8.49 -> 5.90 GB, spill 0.00 -> 0.00 GB, read 2.75 -> 2.00 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 397 -> 390 s, shuffle 1.40 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.33 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 336 -> 176 MB.

@@ -18,15 +18,19 @@ def _starts(*group: str, before: str, gap: int) -> F.Column:
     return last.isNull() | F.coalesce(F.try_subtract("first_ts", last) > gap, F.lit(True))
 
 
-def rating_sessions(ratings: DataFrame, gap: int = 1800) -> DataFrame:
+def rating_sessions(ratings: DataFrame, gap: int = 1800, once_per: str | None = None) -> DataFrame:
     """The sessions of each user, which end after more than ``gap`` seconds without a rating:
     first and last time, ratings, distinct films and mean.  ``ts`` is in seconds and not NULL.
+    Rows with the same ``once_per``, if that names a column, are copies of one rating.
 
     A user's ratings are never sorted in one place.  The seconds of each hour are cut into runs
     by themselves, and only the runs, of which an hour has few, are put in order and joined to
-    sessions.  The ratings then find their session through the hour."""
-    rows = ratings.select("user_id", "movie_id", "rating", "ts", F.floor(F.col("ts") / HOUR).alias("hour"))
-    times = rows.select("user_id", "hour", F.col("ts").alias("first_ts")).distinct()
+    sessions.  The ratings then find their session through the hour.  Copies don't change when a
+    user was active, so they are only left out of the ratings."""
+    hour = F.floor(F.col("ts") / HOUR).alias("hour")
+    once = ratings.dropDuplicates([once_per]) if once_per else ratings
+    rows = once.select("user_id", "movie_id", "rating", "ts", hour)
+    times = ratings.select("user_id", hour, F.col("ts").alias("first_ts")).distinct()
     in_hour = Window.partitionBy("user_id", "hour").orderBy("first_ts")
     run = F.max(F.when(F.col("new"), F.col("first_ts"))).over(in_hour)
     runs = (times.withColumn("new", _starts("user_id", "hour", before="first_ts", gap=gap)).withColumn("run", run)

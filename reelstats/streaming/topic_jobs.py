@@ -234,15 +234,15 @@ def session_stream(spark: SparkSession, source: str, table: str, checkpoint: str
     def write(batch: DataFrame, batch_id: int) -> None:
         rated = valid_rating_messages(decode_messages(batch.dropDuplicates(["value"]), keep=("value",)))
         timed = rated.where("user_id IS NOT NULL AND ts IS NOT NULL").select("value", *RATING_COLUMNS)
-        write_partitions(timed.withColumn("batch_id", F.lit(batch_id).cast("long")), table, ["batch_id"])
+        # Telling messages apart has just spread the rows evenly, so they are written as they are.
+        write_partitions(timed.withColumn("batch_id", F.lit(batch_id).cast("long")), table, ["batch_id"], rebalance=False)
 
     return run(read_topic_stream(spark, source, fmt, options, max_per_trigger).writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def read_sessions(spark: SparkSession, table: str, gap: int = 1800) -> DataFrame:
     """Users' sessions over all messages so far; one that was delivered again counts once."""
-    rows = read_written(spark, table, f"value BINARY, {RATINGS_DDL}").dropDuplicates(["value"])
-    return rating_sessions(rows, gap)
+    return rating_sessions(read_written(spark, table, f"value BINARY, {RATINGS_DDL}"), gap, once_per="value")
 
 
 def windowed_top_n_stream(spark: SparkSession, source: str, blocklist: DataFrame, table: str, checkpoint: str,
